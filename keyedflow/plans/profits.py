@@ -28,9 +28,10 @@ def arrival_bucket() -> Column:
 # ----------------------------------------------------------------------------------------------- parsing
 
 
-def with_fields(feed: DataFrame) -> DataFrame:
-    """Deliveries with the split fields (``__f``) and the parsed profit (null when invalid)."""
-    d = one_per_key(feed, ["seq"])
+def with_fields(feed: DataFrame, dedup: bool = True) -> DataFrame:
+    """Deliveries with the split fields (``__f``) and the parsed profit (null when invalid). ``dedup=False`` is
+    for input already reduced to one row per delivery (a stream deduplicates under its watermark instead)."""
+    d = one_per_key(feed, ["seq"]) if dedup else feed
     clean = drop_trailing_cr("line")
     return d.withColumn("__clean", clean).withColumn("__f", fields("__clean")).withColumn(
         "profit", F.when(F.size("__f") >= 5, strict_int(field(F.col("__f"), 5), 32))
@@ -48,9 +49,9 @@ def outcome() -> Column:
     )
 
 
-def parse(feed: DataFrame) -> DataFrame:
+def parse(feed: DataFrame, dedup: bool = True) -> DataFrame:
     """Valid deliveries: seq, arrived_at, month, product, category, profit."""
-    f = with_fields(feed).filter(F.col("profit").isNotNull())
+    f = with_fields(feed, dedup).filter(F.col("profit").isNotNull())
     return f.select(
         "seq",
         "arrived_at",
@@ -61,9 +62,9 @@ def parse(feed: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(feed: DataFrame) -> DataFrame:
+def quarantine(feed: DataFrame, dedup: bool = True) -> DataFrame:
     """Invalid deliveries with seq, arrival, raw line and reason."""
-    f = with_fields(feed).withColumn("reason", outcome())
+    f = with_fields(feed, dedup).withColumn("reason", outcome())
     return f.filter(F.col("reason") != "valid").select("seq", "arrived_at", "line", "reason")
 
 

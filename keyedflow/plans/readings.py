@@ -38,9 +38,10 @@ def deliveries(raw: DataFrame) -> DataFrame:
     return one_per_key(raw, ["seq"])
 
 
-def typed(raw: DataFrame) -> DataFrame:
-    """Deliveries with the parsed reading as ``value`` (null when unusable)."""
-    return deliveries(raw).withColumn("value", strict_int("reading", 64))
+def typed(raw: DataFrame, dedup: bool = True) -> DataFrame:
+    """Deliveries with the parsed reading as ``value`` (null when unusable). ``dedup=False`` is for input already
+    reduced to one row per delivery (a stream deduplicates under its watermark instead)."""
+    return (deliveries(raw) if dedup else raw).withColumn("value", strict_int("reading", 64))
 
 
 def reading_problem() -> F.Column:
@@ -52,26 +53,26 @@ def reading_problem() -> F.Column:
     )
 
 
-def valid(raw: DataFrame) -> DataFrame:
-    t = typed(raw)
+def valid(raw: DataFrame, dedup: bool = True) -> DataFrame:
+    t = typed(raw, dedup)
     return t.filter(F.col("sensor_id").isNotNull() & F.col("event_ms").isNotNull() & F.col("value").isNotNull())
 
 
-def timed(raw: DataFrame) -> DataFrame:
-    return typed(raw).filter(F.col("event_ms").isNotNull() & F.col("value").isNotNull())
+def timed(raw: DataFrame, dedup: bool = True) -> DataFrame:
+    return typed(raw, dedup).filter(F.col("event_ms").isNotNull() & F.col("value").isNotNull())
 
 
-def counted(raw: DataFrame) -> DataFrame:
-    return typed(raw).filter(F.col("sensor_id").isNotNull() & F.col("value").isNotNull())
+def counted(raw: DataFrame, dedup: bool = True) -> DataFrame:
+    return typed(raw, dedup).filter(F.col("sensor_id").isNotNull() & F.col("value").isNotNull())
 
 
-def valued(raw: DataFrame) -> DataFrame:
-    return typed(raw).filter(F.col("value").isNotNull())
+def valued(raw: DataFrame, dedup: bool = True) -> DataFrame:
+    return typed(raw, dedup).filter(F.col("value").isNotNull())
 
 
-def parse(raw: DataFrame) -> DataFrame:
+def parse(raw: DataFrame, dedup: bool = True) -> DataFrame:
     """Typed valid readings: seq, arrived_at, sensor_id, event_time, value."""
-    return valid(raw).select(
+    return valid(raw, dedup).select(
         "seq", "arrived_at", "sensor_id", ms_to_timestamp("event_ms").alias("event_time"), "value"
     )
 
