@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from keyedflow.functions import before_first, drop_trailing_cr, field, fields
 from keyedflow.operators.exclusion import exclude, exclude_as_of
 from keyedflow.operators.running import r_count, running, time_bucket
+from keyedflow.session import fresh_dir
 from keyedflow.sources.tables import read_table
+from keyedflow.streaming.runner import read_batches, write_batch
 
 ARRIVAL = ["arrived_at", "seq"]
 ARRIVAL_BUCKET_SECONDS = 60.0
@@ -199,3 +201,31 @@ SELECT emp_id, arg_max(record, (arrived_at, seq)) AS record, arg_max(seq, (arriv
        arg_max(arrived_at, (arrived_at, seq)) AS arrived_at
 FROM q GROUP BY emp_id
 """
+
+
+RESIGNATION_LIST_SCHEMA = "emp_id string, record string, seq bigint, arrived_at timestamp"
+
+
+def stored_list(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current version of a list kept by :func:`upsert_resignations`."""
+    versions = read_batches(spark, table_path, RESIGNATION_LIST_SCHEMA)
+    return versions.filter(versions.batch_id == versions.agg(F.max("batch_id")).scalar()).drop("batch_id")
+
+
+def upsert_resignations(spark: SparkSession, table_path: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge one batch of raw resignations into the stored list: an id's later resignation (in arrival order)
+    replaces the earlier one, new ids are added. Version ``batch_id`` is built from version ``batch_id - 1``
+    and written to its own folder, so a retried batch rewrites the same version. Usable as ``foreachBatch``."""
+    earlier = read_batches(spark, table_path, RESIGNATION_LIST_SCHEMA, before=batch_id)
+    if batch_id > 0:
+        earlier = earlier.filter(earlier.batch_id == batch_id - 1)
+    merged = latest_per_id(earlier.drop("batch_id").unionByName(resignation_ids(batch)))
+    write_batch(merged, table_path, batch_id)
+
+
+def resignation_list_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """The resignation list keyed by employee id, merged into a stored table (a new one unless given)."""
+    path = table_path or fresh_dir(spark, "resignation_list")
+    resignations = read_table(spark, data_dir, "resignations")
+    upsert_resignations(spark, path, resignations, 0)
+    return stored_list(spark, path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keyedflow.functions import code_point_length
 from keyedflow.operators.running import number_bucket, r_count, running
 from keyedflow.operators.sketches import frequent_items
+from keyedflow.session import fresh_dir
 from keyedflow.sinks.text import delimited_line, write_lines
 from keyedflow.sources.tables import read_table
 
@@ -28,11 +29,10 @@ def line_frequencies(lines: DataFrame) -> DataFrame:
 
 
 def line_frequency_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Count each whole line longer than one character; when ``output_path`` is given, write ``line count`` text
-    lines there (unquoted, replacing earlier output)."""
+    """Count each whole line longer than one character and write ``line count`` text lines to ``output_path``
+    (unquoted, replacing earlier output; a new folder under the checkpoint root when not given)."""
     counts = line_frequencies(read_table(spark, data_dir, "text_lines"))
-    if output_path:
-        write_lines(counts, delimited_line(["line", "count"], " "), output_path)
+    write_lines(counts, delimited_line(["line", "count"], " "), output_path or fresh_dir(spark, "line_frequency"))
     return counts
 
 

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.operators.joins import equi_join
+from keyedflow.operators.joins import STRATEGIES, equi_join
+from keyedflow.session import fresh_dir
 from keyedflow.sinks.text import delimited_line, write_lines
 from keyedflow.sources.tables import read_table
 
@@ -19,11 +20,12 @@ def person_locations(people: DataFrame, locations: DataFrame, strategy: str | No
 def person_location_join_job(
     spark: SparkSession, data_dir: str, output_path: str | None = None, strategy: str | None = None
 ) -> DataFrame:
-    """Join persons to their locations; when ``output_path`` is given, write ``id name location`` lines there
-    (one space, unquoted, a null written empty), replacing earlier output."""
+    """Join persons to their locations and write ``id name location`` lines to ``output_path`` (one space,
+    unquoted, a null written empty; replacing earlier output; a new folder under the checkpoint root when not
+    given). Both inputs are read with explicit schemas."""
     out = person_locations(read_table(spark, data_dir, "people"), read_table(spark, data_dir, "locations"), strategy)
-    if output_path:
-        write_lines(out, delimited_line(["person_id", "name", "location"], " "), output_path)
+    path = output_path or fresh_dir(spark, "person_locations")
+    write_lines(out, delimited_line(["person_id", "name", "location"], " "), path)
     return out
 
 
@@ -59,3 +61,15 @@ LOCATION_ORPHANS_SQL = """
 SELECT person_id, count(*) AS rows FROM locations WHERE person_id NOT IN (SELECT person_id FROM people)
 GROUP BY person_id
 """
+
+
+def join_hints(spark: SparkSession, data_dir: str, strategies: list[str | None] | None = None) -> DataFrame:
+    """The person-location join under each requested strategy (None: the planner's choice), tagged with the
+    strategy name; every strategy gives the same rows."""
+    names = strategies if strategies is not None else [None, *STRATEGIES]
+    people, locations = read_table(spark, data_dir, "people"), read_table(spark, data_dir, "locations")
+    out = None
+    for name in names:
+        part = person_locations(people, locations, name).withColumn("strategy", F.lit(name or "auto"))
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -15,6 +15,8 @@ from keyedflow.functions import drop_trailing_cr, field, fields, strict_int
 from keyedflow.operators.dedup import one_per_key
 from keyedflow.operators.running import r_count, r_first, r_max, r_min, r_sum, running, time_bucket
 from keyedflow.operators.sessions import session_bounds
+from keyedflow.session import fresh_dir
+from keyedflow.sinks.text import delimited_line, file_row_counts, write_chunked
 from keyedflow.sources.tables import read_table
 
 ARRIVAL = ["arrived_at", "seq"]
@@ -69,10 +71,10 @@ def quarantine(feed: DataFrame, dedup: bool = True) -> DataFrame:
 
 
 def profit_line_parse(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Typed valid records; invalid deliveries are written to ``quarantine_path`` (replaced) when given."""
+    """Typed valid records; invalid deliveries, with seq, raw line and reason, are written to ``quarantine_path``
+    (replaced; a new folder under the checkpoint root when not given). A bad line never fails the job."""
     feed = read_table(spark, data_dir, "profit_feed")
-    if quarantine_path:
-        quarantine(feed).write.mode("overwrite").parquet(quarantine_path)
+    quarantine(feed).write.mode("overwrite").parquet(quarantine_path or fresh_dir(spark, "profit_quarantine"))
     return parse(feed)
 
 
@@ -332,3 +334,17 @@ FROM k GROUP BY month, ws
 EVERY_FIFTH_SQL = f"""
 SELECT seq, month, product, category, profit_sum, row_count FROM ({RUNNING_REDUCE_SQL}) WHERE row_count % 5 = 0
 """
+
+
+# ---------------------------------------------------------------------------------------- chunked sink
+
+
+def chunked_sink(spark: SparkSession, data_dir: str, output_path: str | None = None, n: int = 1000) -> DataFrame:
+    """Write valid records as comma-separated text files of at most ``n`` lines each (short last chunks
+    included) and list the files written: file_path and row_count."""
+    path = output_path or fresh_dir(spark, "chunked_sink")
+    rows = parse(read_table(spark, data_dir, "profit_feed"))
+    line = delimited_line(["seq", F.date_format("arrived_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), "month", "product",
+                           "category", "profit"], ",")
+    write_chunked(rows, line, path, n)
+    return file_row_counts(spark, path)

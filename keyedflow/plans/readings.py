@@ -18,7 +18,11 @@ from keyedflow.functions import ms_to_timestamp, strict_int, window_start_ms
 from keyedflow.operators.dedup import one_per_key
 from keyedflow.operators.running import r_count, r_max, r_min, r_sum, running, time_bucket
 from keyedflow.operators.sessions import session_bounds
-from keyedflow.sources.tables import read_table
+from keyedflow.session import fresh_dir
+from keyedflow.sinks.fanout import fan_out
+from keyedflow.sinks.text import tuple_line
+from keyedflow.sources.tables import SCHEMAS, read_table
+from keyedflow.streaming.runner import batch_path, read_batches, write_batch
 
 ARRIVAL = ["arrived_at", "seq"]
 
@@ -88,10 +92,10 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def reading_parse(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Valid readings; invalid deliveries go to ``quarantine_path`` (parquet, replaced) when one is given."""
+    """Valid readings; invalid deliveries, with their reason, are written to ``quarantine_path`` (parquet,
+    replaced; a new folder under the checkpoint root when not given)."""
     raw = read_table(spark, data_dir, "readings")
-    if quarantine_path:
-        quarantine(raw).write.mode("overwrite").parquet(quarantine_path)
+    quarantine(raw).write.mode("overwrite").parquet(quarantine_path or fresh_dir(spark, "reading_quarantine"))
     return parse(raw)
 
 
@@ -105,13 +109,11 @@ FROM t WHERE sensor_id IS NOT NULL AND event_ms IS NOT NULL AND value IS NOT NUL
 
 
 def reading_redelivery_dedup(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Each delivery once with all columns unchanged; written to ``table_path`` (replaced) when given, so a rerun
-    on the same input leaves the same table."""
-    out = deliveries(read_table(spark, data_dir, "readings"))
-    if table_path:
-        out.write.mode("overwrite").parquet(table_path)
-        return spark.read.parquet(table_path)
-    return out
+    """Each delivery once with all columns unchanged, written to the table at ``table_path`` (replaced, so a rerun
+    on the same input leaves the same table; a new folder under the checkpoint root when not given)."""
+    path = table_path or fresh_dir(spark, "reading_deliveries")
+    deliveries(read_table(spark, data_dir, "readings")).write.mode("overwrite").parquet(path)
+    return spark.read.schema(SCHEMAS["readings"]).parquet(path)
 
 
 READING_REDELIVERY_DEDUP_SQL = "SELECT DISTINCT seq, arrived_at, sensor_id, event_ms, reading FROM readings"
@@ -496,10 +498,67 @@ FROM w WHERE sensor_id IS NOT NULL GROUP BY sensor_id
 """
 
 
-def watermark_kept_window_sums(rows: DataFrame, size_ms: int) -> DataFrame:
-    """Window sums of the rows that the ascending watermark did not drop (the exact per-row rule)."""
-    flagged = late_flags(rows, size_ms).filter(~F.col("late"))
-    agg = flagged.groupBy("ws").agg(F.sum("value").alias("sum"))
+def watermark_kept_window_sums(
+    rows: DataFrame, size_ms: int, delay_ms: int = 1, keys: list[str] | None = None
+) -> DataFrame:
+    """Window sums of the rows that the watermark (largest earlier event time minus ``delay_ms``) did not drop,
+    by the exact per-row rule; the batch form of the streaming window jobs."""
+    keys = keys or []
+    traced = watermark_trace(rows, delay_ms)
+    ws = window_start_ms("event_ms", size_ms)
+    late = F.coalesce((ws + F.lit(size_ms - 1)) <= F.col("watermark_ms"), F.lit(False))
+    kept = traced.withColumn("ws", ws).filter(~late)
+    agg = kept.groupBy(*keys, "ws").agg(F.sum("value").alias("sum"))
     return agg.select(
-        ms_to_timestamp("ws").alias("window_start"), ms_to_timestamp(F.col("ws") + size_ms).alias("window_end"), "sum"
+        *keys,
+        ms_to_timestamp("ws").alias("window_start"),
+        ms_to_timestamp(F.col("ws") + size_ms).alias("window_end"),
+        "sum",
     )
+
+
+WATERMARK_WINDOW_SUMS_SQL = _TIMED_SQL + """
+, w AS (SELECT value, event_ms - ((event_ms % 3000) + 3000) % 3000 AS ws,
+               max(event_ms) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1
+                 AS wm FROM u)
+SELECT epoch_ms(ws) AS window_start, epoch_ms(ws + 3000) AS window_end, CAST(sum(value) AS BIGINT) AS sum
+FROM w WHERE NOT coalesce(ws + 2999 <= wm, false) GROUP BY ws
+"""
+
+SENSOR_WATERMARK_WINDOW_SUMS_SQL = _VALID_SQL + """
+, w AS (SELECT sensor_id, value, event_ms - ((event_ms % 3000) + 3000) % 3000 AS ws,
+               max(event_ms) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3500
+                 AS wm FROM v)
+SELECT sensor_id, epoch_ms(ws) AS window_start, epoch_ms(ws + 3000) AS window_end, CAST(sum(value) AS BIGINT) AS sum
+FROM w WHERE NOT coalesce(ws + 2999 <= wm, false) GROUP BY sensor_id, ws
+"""
+
+OPEN_SUMS_SQL = _COUNTED_SQL + """
+, k AS (SELECT sensor_id, value,
+               (row_number() OVER (PARTITION BY sensor_id ORDER BY arrived_at, seq) - 1) // 10 AS b FROM c),
+g AS (SELECT sensor_id, b, count(*) AS open_count, CAST(sum(value) AS BIGINT) AS open_sum FROM k GROUP BY sensor_id, b)
+SELECT sensor_id, open_count, open_sum FROM g WHERE open_count < 10
+"""
+
+
+# ------------------------------------------------------------------------------------------- fan-out
+
+
+def fan_out_window_sums(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, size_ms: int = 3000, batch_id: int = 0
+) -> DataFrame:
+    """Tumbling window sums computed once and written to two outputs: ``<root>/text`` as ``(start_ms,sum)`` lines
+    and ``<root>/table`` as a parquet table, both under their batch id so a retry leaves no duplicates. Returns
+    the rows of the table output."""
+    root = output_root or fresh_dir(spark, "fan_out_window_sums")
+    sums = tumbling_sums(timed(read_table(spark, data_dir, "readings")), size_ms)
+    text_path, table_path = f"{root}/text", f"{root}/table"
+
+    def to_text(df: DataFrame, bid: int) -> None:
+        df.select(tuple_line([F.unix_millis("window_start"), "sum"]).alias("value")).write.mode("overwrite").text(
+            batch_path(text_path, bid)
+        )
+
+    fan_out(sums, {"text": to_text, "table": lambda df, bid: write_batch(df, table_path, bid)}, batch_id)
+    schema = "window_start timestamp, window_end timestamp, sum bigint, row_count bigint"
+    return read_batches(spark, table_path, schema).drop("batch_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.operators.iterate import iterate_until
 from keyedflow.operators.routing import even_odd, route
+from keyedflow.session import fresh_dir
 from keyedflow.sources.tables import read_table
 
 
@@ -22,10 +23,10 @@ def route_even_odd(
     output_path: str | None = None,
     routes: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Seeds routed by named predicates (default even and odd); one folder per route under ``output_path``."""
+    """Seeds routed by named predicates (default even and odd), written with one folder per route under
+    ``output_path`` (a new folder under the checkpoint root when not given)."""
     out = routed(read_table(spark, data_dir, "seeds"), routes)
-    if output_path:
-        out.write.mode("overwrite").partitionBy("route").parquet(output_path)
+    out.write.mode("overwrite").partitionBy("route").parquet(output_path or fresh_dir(spark, "routes"))
     return out
 
 
