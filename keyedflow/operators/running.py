@@ -103,7 +103,9 @@ def running(
         {f"__kf_l_{name}": _AGG[a.kind](values[name]).over(local_w) for name, a in aggs.items()}
     )
 
-    totals = bucketed.groupBy(*keys, _BUCKET).agg(
+    # Totals come from the windowed rows, which are already partitioned by (keys, bucket): no extra shuffle, and
+    # both sides of the join below read the same exchange.
+    totals = local.groupBy(*keys, _BUCKET).agg(
         *[_AGG[a.kind](values[name]).alias(f"__kf_t_{name}") for name, a in aggs.items()]
     )
     carry_w = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyedflow.functions import code_point_length
+from keyedflow.operators.exclusion import exclude_as_of
 from keyedflow.operators.running import r_count, r_max, running, time_bucket
 from keyedflow.plans import employees, profits, readings, seeds
 from keyedflow.sources.tables import stream_table
@@ -145,37 +146,47 @@ def open_sums_from_state(spark: SparkSession, checkpoint: str, sensor_ids: list[
 # ------------------------------------------------------------------------------------ department counts
 
 
-def kept_employee_records(spark: SparkSession, records_source: str, resignations_source: str) -> DataFrame:
-    """Employee records of two merged streams, minus those arriving after a resignation of their id."""
+def _tagged_feeds(spark: SparkSession, records_source: str, resignations_source: str) -> DataFrame:
+    """Employee records and resignations of two watched folders as one stream: kind 1 is a record (with its
+    department), kind 0 a resignation."""
     recs = employees.keyed_records(stream_table(spark, records_source, "employee_records")).select(
         F.lit(1).alias("kind"), "seq", "arrived_at", "emp_id", "department"
     )
     ids = employees.resignation_ids(stream_table(spark, resignations_source, "resignations")).select(
         F.lit(0).alias("kind"), "seq", "arrived_at", "emp_id", F.lit(None).cast("string").alias("department")
     )
-    merged = recs.unionByName(ids)
-    return _keyed(merged, "emp_id", P.exclusion_step, P.KEPT_OUTPUT, P.RESIGNED_STATE)
+    return recs.unionByName(ids)
 
 
-def _count_departments(output: str, counts: str):
-    """Per micro-batch: number the batch's kept records per department in arrival order, continue from the
-    totals of earlier batches, and store this batch's totals. Both writes are keyed by batch id."""
+RESIGNED_SCHEMA = "emp_id string, arrived_at timestamp"
+COUNTS_SCHEMA = "department string, n bigint"
+
+
+def _count_departments(output: str, counts: str, resigned: str):
+    """Per micro-batch: drop records whose id resigned earlier (in an earlier batch, or earlier in this one; a
+    resignation wins a tie), number the rest per department in arrival order continuing from the totals of
+    earlier batches, and store this batch's new resignations and department totals. Every write is keyed by
+    batch id, so a replayed batch rewrites exactly its own rows."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         try:
-            earlier = read_batches(spark, counts, "department string, n bigint", before=batch_id)
+            records = batch.filter(F.col("kind") == 1).drop("kind")
+            new_ids = batch.filter(F.col("kind") == 0).select("emp_id", "arrived_at")
+            earlier_ids = read_batches(spark, resigned, RESIGNED_SCHEMA, before=batch_id).drop("batch_id")
+            kept = exclude_as_of(records, earlier_ids.unionByName(new_ids), "emp_id", "arrived_at")
+            earlier = read_batches(spark, counts, COUNTS_SCHEMA, before=batch_id)
             carry = earlier.groupBy("department").agg(F.sum("n").alias("carry"))
             numbered = running(
-                batch, ["department"], employees.ARRIVAL, {"local": r_count()}, bucket=employees.arrival_bucket()
+                kept, ["department"], employees.ARRIVAL, {"local": r_count()}, bucket=employees.arrival_bucket()
             )
             rows = numbered.join(carry, "department", "left").select(
                 "seq", "department", (F.coalesce(F.col("carry"), F.lit(0)) + F.col("local")).alias("count")
             )
             write_batch(rows, output, batch_id)
-            totals = batch.groupBy("department").agg(F.count(F.lit(1)).alias("n"))
-            write_batch(totals, counts, batch_id)
+            write_batch(kept.groupBy("department").agg(F.count(F.lit(1)).alias("n")), counts, batch_id)
+            write_batch(new_ids.groupBy("emp_id").agg(F.min("arrived_at").alias("arrived_at")), resigned, batch_id)
         finally:
             batch.unpersist()
 
@@ -183,15 +194,21 @@ def _count_departments(output: str, counts: str):
 
 
 def headcount_job(
-    spark: SparkSession, records_source: str, resignations_source: str, output: str, counts: str, checkpoint: str
+    spark: SparkSession,
+    records_source: str,
+    resignations_source: str,
+    output: str,
+    state_dir: str,
+    checkpoint: str,
 ) -> None:
     """Running count per department of records that arrive while their employee has not resigned.
 
-    Records and resignations are merged in arrival order (a resignation first at equal times). The resignation
-    list is state of the per-id step; the department totals live in ``counts`` keyed by micro-batch."""
-    kept = kept_employee_records(spark, records_source, resignations_source)
-    writer = kept.writeStream.outputMode("append").foreachBatch(_count_departments(output, counts))
-    run_available(writer, checkpoint)
+    Records and resignations are merged in arrival order (a resignation first at equal times); resignations
+    never expire. The resignation list and the department totals are kept in ``state_dir`` keyed by micro-batch,
+    next to the stream's checkpoint, and every step runs as parallel DataFrame operations."""
+    merged = _tagged_feeds(spark, records_source, resignations_source)
+    process = _count_departments(output, f"{state_dir}/counts", f"{state_dir}/resigned")
+    run_available(merged.writeStream.outputMode("append").foreachBatch(process), checkpoint)
 
 
 def headcounts(spark: SparkSession, output: str) -> DataFrame:

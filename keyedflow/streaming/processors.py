@@ -98,32 +98,6 @@ def count_batch_step(n: int):
     return step
 
 
-# ----------------------------------------------------------------------------- exclusion as of arrival
-
-RESIGNED_STATE = "resigned boolean"
-KEPT_OUTPUT = "seq long, arrived_at timestamp, emp_id string, department string"
-
-
-def exclusion_step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per employee id: drop records that arrive after a resignation for the id (a resignation counts as earlier
-    at equal arrival time). Only resigned ids are kept in state; they never expire."""
-    pdf = _rows(pdfs, ["arrived_at", "kind", "seq"])
-    is_resignation = (pdf["kind"] == 0).to_numpy()
-    resigned = bool(state.get[0]) if state.exists else False
-    excluded = resigned | (np.cumsum(is_resignation) > 0)
-    if excluded[-1] and not resigned:
-        state.update((True,))
-    kept = pdf[(~is_resignation) & (~excluded)]
-    yield pd.DataFrame(
-        {
-            "seq": kept["seq"].astype("int64"),
-            "arrived_at": kept["arrived_at"],
-            "emp_id": key[0],
-            "department": kept["department"],
-        }
-    )
-
-
 # ------------------------------------------------------------------------------- event-time sessions
 
 SESSION_STATE = "max_event long, starts array<long>, lasts array<long>, sums array<long>"
