@@ -85,6 +85,7 @@ def running(
     *,
     bucket: Column,
     inclusive: bool = True,
+    copies_of: str | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``aggs``: the aggregate over the key's rows up to this row in ``order``.
 
@@ -92,10 +93,22 @@ def running(
     the rows one task scans for one key. With ``inclusive=False`` the current row is left out, so the first row
     of a key gets null. ``keys`` may be empty for one running aggregate over all rows; it still runs in parallel.
     Key columns are matched null-safely.
+
+    ``copies_of`` names a column (part of ``order``) whose equal values mark whole-row copies of one delivery;
+    only the first is kept. Copies fall into the same slice and sit next to each other in its sort, so they are
+    removed inside the scan's own shuffle and sort instead of by a separate deduplication shuffle.
     """
     keys, order = list(keys), list(order)
     values = {name: f"__kf_v_{name}" for name in aggs}
     bucketed = df.withColumns({values[name]: a.expr for name, a in aggs.items()}).withColumn(_BUCKET, bucket)
+    if copies_of is not None:
+        slice_w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+        before = F.lag(copies_of).over(slice_w)
+        bucketed = (
+            bucketed.withColumn("__kf_before", before)
+            .filter(F.col("__kf_before").isNull() | (F.col("__kf_before") != F.col(copies_of)))
+            .drop("__kf_before")
+        )
 
     end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)

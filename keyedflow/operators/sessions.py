@@ -18,6 +18,7 @@ def session_bounds(
     *,
     tiebreak: Sequence[str] = (),
     bucket_width: int = 60_000,
+    copies_of: str | None = None,
 ) -> DataFrame:
     """Add ``session_ms``: the start time of the session each row falls in.
 
@@ -25,11 +26,14 @@ def session_bounds(
     where a row's time exceeds the previous row's by more than ``gap``; rows exactly ``gap`` apart share one.
     Both steps are parallel prefix scans (previous time = running max before the row; session start = running
     max of start times), so the result can then be grouped by ``(keys, session_ms)``. ``time_col`` is an integer
-    time; ``bucket_width`` (same unit) is the slice of time one task scans per key.
+    time; ``bucket_width`` (same unit) is the slice of time one task scans per key. ``copies_of`` drops
+    whole-row copies inside the first scan (see :func:`running`).
     """
     order = [time_col, *tiebreak]
     bucket = number_bucket(time_col, bucket_width)
-    prev = running(df, keys, order, {"__kf_prev": r_max(time_col)}, bucket=bucket, inclusive=False)
+    prev = running(
+        df, keys, order, {"__kf_prev": r_max(time_col)}, bucket=bucket, inclusive=False, copies_of=copies_of
+    )
     start = F.col("__kf_prev").isNull() | ((F.col(time_col) - F.col("__kf_prev")) > gap)
     marked = prev.withColumn("__kf_start", F.when(start, F.col(time_col)))
     out = running(marked, keys, order, {"session_ms": r_max("__kf_start")}, bucket=bucket)

@@ -90,6 +90,11 @@ v AS (SELECT * FROM p WHERE profit IS NOT NULL)
 PROFIT_LINE_PARSE_SQL = _PARSED_SQL + "SELECT seq, arrived_at, month, product, category, profit FROM v"
 
 
+def profit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid profit deliveries: seq, arrived_at, the raw line and the first reason it is invalid."""
+    return quarantine(read_table(spark, data_dir, "profit_feed"))
+
+
 def line_validation(feed: DataFrame) -> DataFrame:
     f = with_fields(feed).withColumn("outcome", outcome())
     month = F.when(F.col("__clean").contains(","), field(F.col("__f"), 1))
@@ -115,6 +120,20 @@ o AS (SELECT CASE WHEN contains(c, ',') THEN f[1] END AS month,
 SELECT month, outcome, count(*) AS deliveries FROM o GROUP BY month, outcome
 """
 
+PROFIT_QUARANTINE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM profit_feed),
+s AS (SELECT *, regexp_replace(line, '\\r$', '') AS c FROM d),
+f AS (SELECT *, string_split(c, ',') AS f FROM s),
+o AS (SELECT seq, arrived_at, line,
+             CASE WHEN line IS NULL THEN 'null'
+                  WHEN c = '' THEN 'empty'
+                  WHEN len(f) < 5 THEN 'short'
+                  WHEN NOT regexp_full_match(trim(f[5]), '-?[0-9]+') OR TRY_CAST(trim(f[5]) AS INTEGER) IS NULL
+                    THEN 'bad_profit'
+                  ELSE 'valid' END AS reason FROM f)
+SELECT seq, arrived_at, line, reason FROM o WHERE reason <> 'valid'
+"""
+
 
 # ------------------------------------------------------------------------------------------- summaries
 
@@ -165,7 +184,7 @@ FROM v GROUP BY month, category
 # ------------------------------------------------------------------------------------ running, by month
 
 
-def running_reduction(rows: DataFrame) -> DataFrame:
+def running_reduction(rows: DataFrame, copies_of: str | None = None) -> DataFrame:
     """Per month in arrival order: first product and category, running profit sum and record count."""
     first = r_first(F.struct("product", "category"), ARRIVAL)
     out = running(
@@ -174,6 +193,7 @@ def running_reduction(rows: DataFrame) -> DataFrame:
         ARRIVAL,
         {"__first": first, "profit_sum": r_sum(F.col("profit").cast("bigint")), "row_count": r_count()},
         bucket=arrival_bucket(),
+        copies_of=copies_of,
     )
     return out.select(
         "seq",
@@ -188,7 +208,8 @@ def running_reduction(rows: DataFrame) -> DataFrame:
 
 def running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every valid record, its month's running reduction."""
-    return running_reduction(parse(read_table(spark, data_dir, "profit_feed"))).drop("arrived_at")
+    rows = parse(read_table(spark, data_dir, "profit_feed"), dedup=False)
+    return running_reduction(rows, copies_of="seq").drop("arrived_at")
 
 
 RUNNING_REDUCE_SQL = _PARSED_SQL + """
@@ -199,20 +220,21 @@ FROM v WINDOW w AS (PARTITION BY month ORDER BY arrived_at, seq ROWS UNBOUNDED P
 """
 
 
-def running_average_of(rows: DataFrame) -> DataFrame:
+def running_average_of(rows: DataFrame, copies_of: str | None = None) -> DataFrame:
     out = running(
         rows,
         ["month"],
         ARRIVAL,
         {"s": r_sum(F.col("profit").cast("bigint")), "c": r_count()},
         bucket=arrival_bucket(),
+        copies_of=copies_of,
     )
     return out.select("seq", "month", (F.col("s") / F.col("c")).alias("avg_profit"))
 
 
 def running_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every valid record, its month's average profit so far."""
-    return running_average_of(parse(read_table(spark, data_dir, "profit_feed")))
+    return running_average_of(parse(read_table(spark, data_dir, "profit_feed"), dedup=False), copies_of="seq")
 
 
 RUNNING_AVERAGE_SQL = _PARSED_SQL + """
@@ -231,7 +253,7 @@ def every_nth(rows: DataFrame, n: int = 5) -> DataFrame:
 
 def running_min_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every valid record, the month's lowest and highest profit records so far (earlier arrival wins ties)."""
-    rows = parse(read_table(spark, data_dir, "profit_feed"))
+    rows = parse(read_table(spark, data_dir, "profit_feed"), dedup=False)
     neg_arrival = -F.unix_micros("arrived_at")
     lowest = F.struct(
         F.col("profit").alias("p"), F.col("arrived_at").alias("a"), F.col("seq").alias("s"), F.col("product").alias("v")
@@ -240,7 +262,7 @@ def running_min_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("profit").alias("p"), neg_arrival.alias("a"), (-F.col("seq")).alias("s"), F.col("product").alias("v")
     )
     out = running(
-        rows, ["month"], ARRIVAL, {"lo": r_min(lowest), "hi": r_max(highest)}, bucket=arrival_bucket()
+        rows, ["month"], ARRIVAL, {"lo": r_min(lowest), "hi": r_max(highest)}, bucket=arrival_bucket(), copies_of="seq"
     )
     return out.select(
         "seq",
@@ -272,9 +294,10 @@ FROM v WINDOW w AS (PARTITION BY month ORDER BY arrived_at, seq ROWS UNBOUNDED P
 def arrival_session(spark: SparkSession, data_dir: str, gap_seconds: float = 3.0) -> DataFrame:
     """Sessions of valid records by arrival time over all months: a new one starts after a gap above
     ``gap_seconds``; each session's end is its last arrival plus the gap."""
-    rows = parse(read_table(spark, data_dir, "profit_feed")).withColumn("__us", F.unix_micros("arrived_at"))
+    rows = parse(read_table(spark, data_dir, "profit_feed"), dedup=False)
+    rows = rows.withColumn("__us", F.unix_micros("arrived_at"))
     gap_us = int(gap_seconds * 1_000_000)
-    s = session_bounds(rows, [], "__us", gap_us, tiebreak=["seq"], bucket_width=60_000_000)
+    s = session_bounds(rows, [], "__us", gap_us, tiebreak=["seq"], bucket_width=60_000_000, copies_of="seq")
     agg = s.groupBy("session_ms").agg(
         F.max("__us").alias("last_us"),
         F.sum("profit").alias("profit_sum"),

@@ -165,7 +165,9 @@ FROM w GROUP BY sensor_id
 
 
 def running_totals(raw: DataFrame) -> DataFrame:
-    return running(counted(raw), ["sensor_id"], ARRIVAL, {"total": r_sum("value"), "row_count": r_count()}, bucket=arrival_bucket())
+    """Counted readings in arrival order with the sensor's running total and count (copies dropped in the scan)."""
+    aggs = {"total": r_sum("value"), "row_count": r_count()}
+    return running(counted(raw, dedup=False), ["sensor_id"], ARRIVAL, aggs, bucket=arrival_bucket(), copies_of="seq")
 
 
 def sensor_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,8 +191,9 @@ FROM c WINDOW w AS (PARTITION BY sensor_id ORDER BY arrived_at, seq ROWS UNBOUND
 
 def running_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every counted reading, the sensor's smallest and largest reading so far."""
-    rows = counted(read_table(spark, data_dir, "readings"))
-    out = running(rows, ["sensor_id"], ARRIVAL, {"min_value": r_min("value"), "max_value": r_max("value")}, bucket=arrival_bucket())
+    rows = counted(read_table(spark, data_dir, "readings"), dedup=False)
+    aggs = {"min_value": r_min("value"), "max_value": r_max("value")}
+    out = running(rows, ["sensor_id"], ARRIVAL, aggs, bucket=arrival_bucket(), copies_of="seq")
     return out.select("seq", "sensor_id", "min_value", "max_value")
 
 
@@ -209,16 +212,16 @@ def sensor_count_trigger(spark: SparkSession, data_dir: str, n: int = 5) -> Data
 SENSOR_COUNT_TRIGGER_SQL = f"SELECT * FROM ({SENSOR_RUNNING_TOTAL_SQL}) WHERE row_count % 5 = 0"
 
 
-def ten_sums(rows: DataFrame, n: int = 10) -> DataFrame:
+def ten_sums(rows: DataFrame, n: int = 10, copies_of: str | None = None) -> DataFrame:
     """Sum of each complete group of ``n`` rows per sensor in arrival order; short last groups give nothing."""
-    numbered = running(rows, ["sensor_id"], ARRIVAL, {"k": r_count()}, bucket=arrival_bucket())
+    numbered = running(rows, ["sensor_id"], ARRIVAL, {"k": r_count()}, bucket=arrival_bucket(), copies_of=copies_of)
     grouped = numbered.withColumn("batch_no", F.floor((F.col("k") - 1) / n).cast("bigint") + 1)
     sums = grouped.groupBy("sensor_id", "batch_no").agg(F.sum("value").alias("sum"), F.count(F.lit(1)).alias("c"))
     return sums.filter(F.col("c") == n).select("sensor_id", "batch_no", "sum")
 
 
 def sensor_ten_sum(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return ten_sums(counted(read_table(spark, data_dir, "readings")), n)
+    return ten_sums(counted(read_table(spark, data_dir, "readings"), dedup=False), n, copies_of="seq")
 
 
 SENSOR_TEN_SUM_SQL = _COUNTED_SQL + """
@@ -229,9 +232,9 @@ FROM k GROUP BY sensor_id, batch_no HAVING count(*) = 10
 """
 
 
-def open_sums(rows: DataFrame, n: int = 10) -> DataFrame:
+def open_sums(rows: DataFrame, n: int = 10, copies_of: str | None = None) -> DataFrame:
     """The rows after each sensor's last complete group of ``n``: open_count (1 to n-1) and open_sum."""
-    numbered = running(rows, ["sensor_id"], ARRIVAL, {"k": r_count()}, bucket=arrival_bucket())
+    numbered = running(rows, ["sensor_id"], ARRIVAL, {"k": r_count()}, bucket=arrival_bucket(), copies_of=copies_of)
     grouped = numbered.withColumn("batch_no", F.floor((F.col("k") - 1) / n).cast("bigint") + 1)
     sums = grouped.groupBy("sensor_id", "batch_no").agg(
         F.count(F.lit(1)).alias("open_count"), F.sum("value").alias("open_sum")
@@ -353,8 +356,8 @@ def approx_distinct_sensors_per_window(
 
 def session_sum(spark: SparkSession, data_dir: str, gap_ms: int = 10000) -> DataFrame:
     """Sessions over all timed readings: a new one starts after a gap of more than ``gap_ms`` in event time."""
-    rows = timed(read_table(spark, data_dir, "readings"))
-    s = session_bounds(rows, [], "event_ms", gap_ms, tiebreak=["seq"])
+    rows = timed(read_table(spark, data_dir, "readings"), dedup=False)
+    s = session_bounds(rows, [], "event_ms", gap_ms, tiebreak=["seq"], copies_of="seq")
     agg = s.groupBy("session_ms").agg(
         F.max("event_ms").alias("last_ms"), F.sum("value").alias("sum"), F.count(F.lit(1)).alias("row_count")
     )
@@ -378,8 +381,8 @@ FROM n GROUP BY sid
 
 def sensor_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 10000) -> DataFrame:
     """Per sensor, sessions of valid readings split where event time jumps by more than ``gap_ms``."""
-    rows = valid(read_table(spark, data_dir, "readings"))
-    s = session_bounds(rows, ["sensor_id"], "event_ms", gap_ms, tiebreak=["seq"])
+    rows = valid(read_table(spark, data_dir, "readings"), dedup=False)
+    s = session_bounds(rows, ["sensor_id"], "event_ms", gap_ms, tiebreak=["seq"], copies_of="seq")
     agg = s.groupBy("sensor_id", "session_ms").agg(
         F.max("event_ms").alias("last_ms"), F.count(F.lit(1)).alias("row_count"), F.sum("value").alias("sum")
     )
@@ -429,16 +432,19 @@ FROM k GROUP BY ws
 # ---------------------------------------------------------------------------------------- watermarks
 
 
-def watermark_trace(rows: DataFrame, delay_ms: int) -> DataFrame:
+def watermark_trace(rows: DataFrame, delay_ms: int, copies_of: str | None = None) -> DataFrame:
     """Add ``watermark_ms``: the largest event_ms among earlier rows in arrival order minus ``delay_ms``
     (null for the first row). Runs as a parallel prefix scan, not on one task."""
-    out = running(rows, [], ARRIVAL, {"prev_max": r_max("event_ms")}, bucket=arrival_bucket(), inclusive=False)
+    out = running(
+        rows, [], ARRIVAL, {"prev_max": r_max("event_ms")}, bucket=arrival_bucket(), inclusive=False,
+        copies_of=copies_of,
+    )
     return out.withColumn("watermark_ms", F.col("prev_max") - F.lit(delay_ms)).drop("prev_max")
 
 
 def reading_watermark_trace(spark: SparkSession, data_dir: str, delay_ms: int = 3500) -> DataFrame:
     """For every timed reading, the bounded-disorder watermark in force when it arrived and whether it is behind."""
-    out = watermark_trace(timed(read_table(spark, data_dir, "readings")), delay_ms)
+    out = watermark_trace(timed(read_table(spark, data_dir, "readings"), dedup=False), delay_ms, copies_of="seq")
     behind = F.coalesce(F.col("event_ms") <= F.col("watermark_ms"), F.lit(False))
     return out.select("seq", "event_ms", "watermark_ms", behind.alias("behind"))
 
@@ -451,17 +457,17 @@ SELECT seq, event_ms, watermark_ms, coalesce(event_ms <= watermark_ms, false) AS
 """
 
 
-def late_flags(rows: DataFrame, size_ms: int) -> DataFrame:
+def late_flags(rows: DataFrame, size_ms: int, copies_of: str | None = None) -> DataFrame:
     """Flag rows whose epoch-aligned window of ``size_ms`` was closed by the ascending watermark (largest earlier
     event time minus 1 ms) when they arrived."""
-    out = watermark_trace(rows, 1)
+    out = watermark_trace(rows, 1, copies_of)
     ws = window_start_ms("event_ms", size_ms)
     late = F.coalesce((ws + F.lit(size_ms - 1)) <= F.col("watermark_ms"), F.lit(False))
     return out.withColumn("ws", ws).withColumn("late", late)
 
 
 def late_readings(spark: SparkSession, data_dir: str, size_ms: int = 3000) -> DataFrame:
-    out = late_flags(timed(read_table(spark, data_dir, "readings")), size_ms)
+    out = late_flags(timed(read_table(spark, data_dir, "readings"), dedup=False), size_ms, copies_of="seq")
     return out.select("seq", ms_to_timestamp("ws").alias("window_start"), "late")
 
 
@@ -475,7 +481,7 @@ SELECT seq, epoch_ms(ws) AS window_start, coalesce(ws + 2999 <= wm, false) AS la
 
 def late_readings_by_sensor(spark: SparkSession, data_dir: str, delay_ms: int = 3500) -> DataFrame:
     """Per sensor: used deliveries, how many were behind the bounded-disorder watermark, and the worst lag."""
-    out = watermark_trace(timed(read_table(spark, data_dir, "readings")), delay_ms)
+    out = watermark_trace(timed(read_table(spark, data_dir, "readings"), dedup=False), delay_ms, copies_of="seq")
     behind = F.coalesce(F.col("event_ms") <= F.col("watermark_ms"), F.lit(False))
     return (
         out.filter(F.col("sensor_id").isNotNull())
@@ -499,12 +505,12 @@ FROM w WHERE sensor_id IS NOT NULL GROUP BY sensor_id
 
 
 def watermark_kept_window_sums(
-    rows: DataFrame, size_ms: int, delay_ms: int = 1, keys: list[str] | None = None
+    rows: DataFrame, size_ms: int, delay_ms: int = 1, keys: list[str] | None = None, copies_of: str | None = None
 ) -> DataFrame:
     """Window sums of the rows that the watermark (largest earlier event time minus ``delay_ms``) did not drop,
     by the exact per-row rule; the batch form of the streaming window jobs."""
     keys = keys or []
-    traced = watermark_trace(rows, delay_ms)
+    traced = watermark_trace(rows, delay_ms, copies_of)
     ws = window_start_ms("event_ms", size_ms)
     late = F.coalesce((ws + F.lit(size_ms - 1)) <= F.col("watermark_ms"), F.lit(False))
     kept = traced.withColumn("ws", ws).filter(~late)
@@ -517,6 +523,37 @@ def watermark_kept_window_sums(
     )
 
 
+def watermark_window_sums(spark: SparkSession, data_dir: str, size_ms: int = 3000) -> DataFrame:
+    """Batch twin of the all-sensor window stream: window sums of timed readings that the ascending watermark
+    (largest earlier event time minus 1 ms) did not drop when they arrived."""
+    rows = timed(read_table(spark, data_dir, "readings"), dedup=False)
+    return watermark_kept_window_sums(rows, size_ms, 1, copies_of="seq")
+
+
+def sensor_watermark_window_sums(
+    spark: SparkSession, data_dir: str, size_ms: int = 3000, delay_ms: int = 3500
+) -> DataFrame:
+    """Batch twin of the per-sensor window stream: per sensor and window, the sum of valid readings not behind the
+    bounded-disorder watermark of all sensors (largest earlier event time minus ``delay_ms``)."""
+    rows = valid(read_table(spark, data_dir, "readings"), dedup=False)
+    return watermark_kept_window_sums(rows, size_ms, delay_ms, ["sensor_id"], copies_of="seq")
+
+
+def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that cannot be used as valid readings, with the raw fields and the first reason."""
+    return quarantine(read_table(spark, data_dir, "readings"))
+
+
+READING_QUARANTINE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM readings),
+r AS (SELECT *, CASE WHEN sensor_id IS NULL THEN 'no_sensor' WHEN event_ms IS NULL THEN 'no_event_time'
+                     WHEN NOT coalesce(regexp_full_match(trim(reading), '-?[0-9]+')
+                                       AND TRY_CAST(trim(reading) AS BIGINT) IS NOT NULL, false) THEN 'bad_reading'
+                END AS reason FROM d)
+SELECT seq, arrived_at, sensor_id, event_ms, reading, reason FROM r WHERE reason IS NOT NULL
+"""
+
+
 WATERMARK_WINDOW_SUMS_SQL = _TIMED_SQL + """
 , w AS (SELECT value, event_ms - ((event_ms % 3000) + 3000) % 3000 AS ws,
                max(event_ms) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1

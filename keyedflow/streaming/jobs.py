@@ -129,10 +129,20 @@ def ten_sum_job(spark: SparkSession, source: str, output: str, checkpoint: str,
     run_available(_file_sink(out, output), checkpoint)
 
 
+def keyed_state(spark: SparkSession, checkpoint: str, operator: str = "applyInPandasWithState") -> DataFrame:
+    """The state of a query's stateful step as a table (key, value), as of its last committed micro-batch. The
+    step is looked up by name in the checkpoint's state metadata (one row per stateful operator)."""
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    ids = [r.operatorId for r in meta.filter(F.col("operatorName") == operator).select("operatorId").collect()]
+    if len(ids) != 1:
+        raise ValueError(f"expected one {operator} step in {checkpoint}, found {len(ids)}")
+    return spark.read.format("statestore").option("operatorId", ids[0]).load(checkpoint)
+
+
 def open_sums_from_state(spark: SparkSession, checkpoint: str, sensor_ids: list[int] | None = None) -> DataFrame:
     """The open group of every sensor as of the last committed micro-batch, read from the job's state store:
     sensor_id, open_count (1 to n-1) and open_sum. Sensors at an exact multiple of n have no row."""
-    state = spark.read.format("statestore").load(checkpoint)
+    state = keyed_state(spark, checkpoint)
     out = state.select(
         F.col("key.sensor_id").alias("sensor_id"),
         F.col("value.groupState.open_count").alias("open_count"),
@@ -323,7 +333,7 @@ def session_job(
 def sessions(spark: SparkSession, output: str, checkpoint: str, gap_ms: int = 10000) -> DataFrame:
     """Sessions of :func:`session_job` with the input ended: those written plus those still open in the state."""
     closed = spark.read.schema(P.SESSION_OUTPUT).parquet(output)
-    state = spark.read.format("statestore").load(checkpoint)
+    state = keyed_state(spark, checkpoint)
     still_open = state.select(
         F.explode(
             F.arrays_zip(

@@ -68,3 +68,9 @@ def test_frequent_lines_meet_guarantees(spark, data):
     assert must <= set(got.index)
     assert all(truth[line] >= 0.009 * n for line in got.index)
     assert all(abs(got[line] - truth[line]) <= 0.001 * n for line in got.index)
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_profit_quarantine_matches_sql(spark, data):
+    d = sf_dir(data)
+    assert_same_rows(PF.profit_quarantine(spark, d).toPandas(), duck(d, PF.PROFIT_QUARANTINE_SQL))

@@ -29,3 +29,18 @@ def test_matches_reference_sql(spark, name, data):
     fn, sql = CASES[name]
     d = sf_dir(data)
     assert_same_rows(fn(spark, d).toPandas(), duck(d, sql))
+
+
+EXTRA = {
+    "watermark_window_sums": (R.watermark_window_sums, R.WATERMARK_WINDOW_SUMS_SQL),
+    "sensor_watermark_window_sums": (R.sensor_watermark_window_sums, R.SENSOR_WATERMARK_WINDOW_SUMS_SQL),
+    "reading_quarantine": (R.reading_quarantine, R.READING_QUARANTINE_SQL),
+}
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(EXTRA))
+def test_twins_and_quarantine_match_sql(spark, name, data):
+    fn, sql = EXTRA[name]
+    d = sf_dir(data)
+    assert_same_rows(fn(spark, d).toPandas(), duck(d, sql))
