@@ -36,7 +36,9 @@ def _summaries(k: int, column: str):
             total += len(values)
             counts = values.value_counts(dropna=True)
             summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"item": summary.index.astype(object), "n": summary.values.astype("int64"), "is_total": False})
+        out = pd.DataFrame(
+            {"item": summary.index.astype(object), "n": summary.values.astype("int64"), "is_total": False}
+        )
         yield pd.concat(
             [out, pd.DataFrame({"item": [None], "n": [total], "is_total": [True]})], ignore_index=True
         )

@@ -51,7 +51,8 @@ SELECT file_name, line, count(*) AS count FROM text_lines WHERE length(line) > 1
 
 
 def running_line_counts(lines: DataFrame) -> DataFrame:
-    out = running(kept(lines), ["line"], ["line_id"], {"count": r_count()}, bucket=number_bucket("line_id", LINE_ID_BUCKET))
+    bucket = number_bucket("line_id", LINE_ID_BUCKET)
+    out = running(kept(lines), ["line"], ["line_id"], {"count": r_count()}, bucket=bucket)
     return out.select("line_id", "line", "count")
 
 

@@ -85,7 +85,9 @@ def test_sessions_match_sequential_rule(spark):
 
 def test_exclusion_fixed_and_as_of(spark):
     # Made-up records (seq, id, time) and control rows (id, time).
-    rows = spark.createDataFrame([(1, "A", 1), (3, "A", 3), (5, "B", 5), (6, "B", 6), (7, "C", 7)], "seq long, id string, t long")
+    rows = spark.createDataFrame(
+        [(1, "A", 1), (3, "A", 3), (5, "B", 5), (6, "B", 6), (7, "C", 7)], "seq long, id string, t long"
+    )
     ctl = spark.createDataFrame([("A", 2), ("C", 4), ("C", 9), ("Z", 0)], "id string, t long")
     assert sorted(r.seq for r in exclude(rows, ctl, "id").collect()) == [5, 6]
     assert sorted(r.seq for r in exclude_as_of(rows, ctl, "id", "t").collect()) == [1, 5, 6]
@@ -138,7 +140,9 @@ def test_frequent_items_guarantee_on_skewed_data(spark):
 )
 def test_join_strategies_pick_the_named_plan(spark, strategy, node):
     a = spark.createDataFrame([(1, "Ada"), (2, "Bo"), (3, "Cy")], "person_id long, name string")
-    b = spark.createDataFrame([(1, "San Jose"), (1, "Lima"), (2, "Oslo"), (9, "Rome")], "person_id long, location string")
+    b = spark.createDataFrame(
+        [(1, "San Jose"), (1, "Lima"), (2, "Oslo"), (9, "Rome")], "person_id long, location string"
+    )
     joined = equi_join(a, b, "person_id", strategy=strategy)
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):

@@ -49,7 +49,8 @@ def test_arrival_windows_include_the_last_open_window(spark, work):
     J.arrival_window_job(spark, src, out, ck)
     land(spark, src, "profit_feed", [(3, at(1999), "Jan,tv,home,x,20"), (4, at(2000), "Jan,mug,home,x,-3")])
     J.arrival_window_job(spark, src, out, ck)
-    got = {(r.month, r.window_start, r.product, r.profit_sum, r.row_count) for r in J.arrival_windows(spark, out).collect()}
+    rows = J.arrival_windows(spark, out).collect()
+    got = {(r.month, r.window_start, r.product, r.profit_sum, r.row_count) for r in rows}
     assert got == {("Jan", at(0), "bat", 30, 2), ("Feb", at(0), "pen", 7, 1), ("Jan", at(2000), "mug", -3, 1)}
 
 
