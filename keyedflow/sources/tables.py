@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "readings": "seq BIGINT, arrived_at TIMESTAMP, sensor_id BIGINT, event_ms BIGINT, reading STRING",
@@ -53,3 +54,15 @@ def stream_table(
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)
+
+
+def sequence(spark: SparkSession, first: int, last: int, num_partitions: int | None = None) -> DataFrame:
+    """Integers from ``first`` to ``last``, both included, as column ``value`` (generated in parallel)."""
+    return spark.range(first, last + 1, 1, num_partitions).select(F.col("id").alias("value"))
+
+
+def with_ingestion_time(df: DataFrame, name: str = "ingested_at") -> DataFrame:
+    """Stamp rows with the time they were read (one value per query, or per micro-batch on a stream), for
+    processing-time windows when a feed carries no arrival time of its own."""
+    stamp: Column = F.current_timestamp()
+    return df.withColumn(name, stamp)

@@ -185,3 +185,23 @@ def test_read_lines_numbers_lines_per_file(spark):
     got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in read_lines(spark, work).collect())
     assert got == [("a.txt", 1, "one"), ("a.txt", 2, "two"), ("a.txt", 3, "three"),
                    ("b.txt", 1, "x"), ("b.txt", 2, ""), ("b.txt", 3, "y")]
+
+
+def test_sequence_includes_both_ends_and_ingestion_stamp(spark):
+    from keyedflow.sources.tables import sequence, with_ingestion_time
+
+    got = with_ingestion_time(sequence(spark, 0, 5)).collect()
+    assert sorted(r.value for r in got) == [0, 1, 2, 3, 4, 5]
+    assert len({r.ingested_at for r in got}) == 1
+
+
+def test_scalar_rules(spark):
+    from keyedflow.functions import code_point_length, field, fields
+
+    df = spark.createDataFrame([("a,,b,",), ("x",), ("\U0001f600",)], "s string")
+    out = df.select(
+        F.size(fields("s")).alias("n"), field(fields("s"), 4).alias("f4"), code_point_length("s").alias("len")
+    ).collect()
+    assert [(r.n, r.f4, r.len) for r in out] == [(4, "", 5), (1, None, 1), (1, None, 1)]
+    mod = spark.createDataFrame([(-3,), (-2,)], "v long").select((F.col("v") % 2).alias("m")).collect()
+    assert [r.m for r in mod] == [-1, 0]
