@@ -39,7 +39,7 @@ CASES = {
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, data):
+def test_matches_duckdb_sql(spark, name, data):
     fn, sql = CASES[name]
     d = sf_dir(data)
     assert_same_rows(fn(spark, d).toPandas(), duck(d, sql))
