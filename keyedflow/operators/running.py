@@ -8,7 +8,8 @@ back (a two-level parallel prefix scan). Every aggregate used here (sum, min, ma
 written as min/max over structs) is associative, so the two-level result equals the one-pass one.
 
 The bucket is an expression rather than a range partition on purpose: both branches of the plan recompute it and
-must agree, and a sampled range partitioning can differ between two scans of the same input.
+must agree, and a sampled range partitioning can differ between two scans of the same input. The carry join
+matches on the very columns the slices are partitioned by, so it adds no shuffle of the rows themselves.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _BUCKET = "__kf_bucket"
 
@@ -77,6 +79,16 @@ def number_bucket(c: Column | str, width: int) -> Column:
     return F.floor(c / F.lit(width))
 
 
+def _default_for(dtype: T.DataType) -> Column | None:
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, T.NumericType):
+        return F.lit(0).cast(dtype)
+    return None
+
+
 def running(
     df: DataFrame,
     keys: Sequence[str],
@@ -100,34 +112,46 @@ def running(
     """
     keys, order = list(keys), list(order)
     values = {name: f"__kf_v_{name}" for name in aggs}
-    bucketed = df.withColumns({values[name]: a.expr for name, a in aggs.items()}).withColumn(_BUCKET, bucket)
+    staged = df.withColumns({values[name]: a.expr for name, a in aggs.items()}).withColumn(_BUCKET, bucket)
+    # Slice columns: the bucket, then per key its value with nulls replaced and a null flag. Windows partition on
+    # them and the carry join matches on them with plain equality, so the join reuses the windows' shuffle.
+    slice_cols, null_safe = [_BUCKET], []
+    for i, k in enumerate(keys):
+        default = _default_for(df.schema[k].dataType)
+        if default is None:
+            slice_cols.append(k)
+            null_safe.append(k)
+            continue
+        staged = staged.withColumns({f"__kf_p{i}": F.coalesce(F.col(k), default), f"__kf_n{i}": F.col(k).isNull()})
+        slice_cols += [f"__kf_p{i}", f"__kf_n{i}"]
     if copies_of is not None:
-        slice_w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+        slice_w = Window.partitionBy(*slice_cols).orderBy(*order)
         before = F.lag(copies_of).over(slice_w)
-        bucketed = (
-            bucketed.withColumn("__kf_before", before)
+        staged = (
+            staged.withColumn("__kf_before", before)
             .filter(F.col("__kf_before").isNull() | (F.col("__kf_before") != F.col(copies_of)))
             .drop("__kf_before")
         )
 
     end = Window.currentRow if inclusive else -1
-    local_w = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    local = bucketed.withColumns(
+    local_w = Window.partitionBy(*slice_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    local = staged.withColumns(
         {f"__kf_l_{name}": _AGG[a.kind](values[name]).over(local_w) for name, a in aggs.items()}
     )
 
-    # Totals come from the windowed rows, which are already partitioned by (keys, bucket): no extra shuffle, and
-    # both sides of the join below read the same exchange.
-    totals = local.groupBy(*keys, _BUCKET).agg(
+    totals = staged.groupBy(*slice_cols).agg(
         *[_AGG[a.kind](values[name]).alias(f"__kf_t_{name}") for name, a in aggs.items()]
     )
-    carry_w = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    key_cols = [c for c in slice_cols if c != _BUCKET]
+    carry_w = Window.partitionBy(*key_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
-        *[F.col(k).alias(f"__kf_k_{k}") for k in keys],
-        F.col(_BUCKET).alias("__kf_kb"),
+        *[F.col(c).alias(f"__kf_c{j}") for j, c in enumerate(slice_cols)],
         *[_AGG[a.kind](f"__kf_t_{name}").over(carry_w).alias(f"__kf_c_{name}") for name, a in aggs.items()],
     )
-    cond = [F.col(_BUCKET) == F.col("__kf_kb")] + [F.col(k).eqNullSafe(F.col(f"__kf_k_{k}")) for k in keys]
+    cond = [
+        F.col(c).eqNullSafe(F.col(f"__kf_c{j}")) if c in null_safe else F.col(c) == F.col(f"__kf_c{j}")
+        for j, c in enumerate(slice_cols)
+    ]
     joined = local.join(carry, on=cond, how="left")
     out = joined.withColumns(
         {name: _combine(a.kind, F.col(f"__kf_c_{name}"), F.col(f"__kf_l_{name}")) for name, a in aggs.items()}

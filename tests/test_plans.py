@@ -65,3 +65,15 @@ def test_filters_reach_the_scan(spark):
     text = plan_text(R.sensor_running_total(spark, sf_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(sensor_id)]" in text
     assert "ReadSchema: struct<seq:bigint,arrived_at:timestamp,sensor_id:bigint" in text
+
+
+def test_carry_join_reuses_the_slice_shuffle(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(R.sensor_running_total(spark, sf_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", text)
+    # One shuffle of the rows themselves (by slice); the others move per-slice totals only.
+    assert "SortMergeJoin" in text
+    assert sum(1 for e in exchanges if "__kf_bucket" in e) == 2
