@@ -89,6 +89,41 @@ def _default_for(dtype: T.DataType) -> Column | None:
     return None
 
 
+def slices(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, copies_of: str | None = None
+) -> tuple[DataFrame, list[str], list[str]]:
+    """Add the slice columns of a two-level scan: the bucket, then per key its value with nulls replaced and a
+    null flag. Windows partition on them and the carry join matches on them with plain equality, so the join
+    reuses the windows' shuffle. Returns the frame, the slice columns and the keys that stay null-safe (types
+    without a default value). With ``copies_of``, whole-row copies are dropped inside the slices."""
+    staged = df.withColumn(_BUCKET, bucket)
+    slice_cols, null_safe = [_BUCKET], []
+    for i, k in enumerate(keys):
+        default = _default_for(df.schema[k].dataType)
+        if default is None:
+            slice_cols.append(k)
+            null_safe.append(k)
+            continue
+        staged = staged.withColumns({f"__kf_p{i}": F.coalesce(F.col(k), default), f"__kf_n{i}": F.col(k).isNull()})
+        slice_cols += [f"__kf_p{i}", f"__kf_n{i}"]
+    if copies_of is not None:
+        before = F.lag(copies_of).over(Window.partitionBy(*slice_cols).orderBy(*order))
+        staged = (
+            staged.withColumn("__kf_before", before)
+            .filter(F.col("__kf_before").isNull() | (F.col("__kf_before") != F.col(copies_of)))
+            .drop("__kf_before")
+        )
+    return staged, slice_cols, null_safe
+
+
+def slice_join(slice_cols: Sequence[str], null_safe: Sequence[str], prefix: str = "__kf_c") -> list[Column]:
+    """Join condition between slice columns and their copies renamed ``<prefix><position>``."""
+    return [
+        F.col(c).eqNullSafe(F.col(f"{prefix}{j}")) if c in null_safe else F.col(c) == F.col(f"{prefix}{j}")
+        for j, c in enumerate(slice_cols)
+    ]
+
+
 def running(
     df: DataFrame,
     keys: Sequence[str],
@@ -112,26 +147,8 @@ def running(
     """
     keys, order = list(keys), list(order)
     values = {name: f"__kf_v_{name}" for name in aggs}
-    staged = df.withColumns({values[name]: a.expr for name, a in aggs.items()}).withColumn(_BUCKET, bucket)
-    # Slice columns: the bucket, then per key its value with nulls replaced and a null flag. Windows partition on
-    # them and the carry join matches on them with plain equality, so the join reuses the windows' shuffle.
-    slice_cols, null_safe = [_BUCKET], []
-    for i, k in enumerate(keys):
-        default = _default_for(df.schema[k].dataType)
-        if default is None:
-            slice_cols.append(k)
-            null_safe.append(k)
-            continue
-        staged = staged.withColumns({f"__kf_p{i}": F.coalesce(F.col(k), default), f"__kf_n{i}": F.col(k).isNull()})
-        slice_cols += [f"__kf_p{i}", f"__kf_n{i}"]
-    if copies_of is not None:
-        slice_w = Window.partitionBy(*slice_cols).orderBy(*order)
-        before = F.lag(copies_of).over(slice_w)
-        staged = (
-            staged.withColumn("__kf_before", before)
-            .filter(F.col("__kf_before").isNull() | (F.col("__kf_before") != F.col(copies_of)))
-            .drop("__kf_before")
-        )
+    staged = df.withColumns({values[name]: a.expr for name, a in aggs.items()})
+    staged, slice_cols, null_safe = slices(staged, keys, order, bucket, copies_of)
 
     end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*slice_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
@@ -148,11 +165,7 @@ def running(
         *[F.col(c).alias(f"__kf_c{j}") for j, c in enumerate(slice_cols)],
         *[_AGG[a.kind](f"__kf_t_{name}").over(carry_w).alias(f"__kf_c_{name}") for name, a in aggs.items()],
     )
-    cond = [
-        F.col(c).eqNullSafe(F.col(f"__kf_c{j}")) if c in null_safe else F.col(c) == F.col(f"__kf_c{j}")
-        for j, c in enumerate(slice_cols)
-    ]
-    joined = local.join(carry, on=cond, how="left")
+    joined = local.join(carry, on=slice_join(slice_cols, null_safe), how="left")
     out = joined.withColumns(
         {name: _combine(a.kind, F.col(f"__kf_c_{name}"), F.col(f"__kf_l_{name}")) for name, a in aggs.items()}
     )
