@@ -242,6 +242,12 @@ def open_sums(rows: DataFrame, n: int = 10, copies_of: str | None = None) -> Dat
     return sums.filter(F.col("open_count") < n).select("sensor_id", "open_count", "open_sum")
 
 
+def sensor_open_sums(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Batch twin of the open-group lookup: per sensor, the counted readings after its last complete group of
+    ``n`` (open_count 1 to n-1 and open_sum); sensors at an exact multiple of ``n`` have no row."""
+    return open_sums(counted(read_table(spark, data_dir, "readings"), dedup=False), n, copies_of="seq")
+
+
 # ------------------------------------------------------------------------------------ event-time windows
 
 

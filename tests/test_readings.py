@@ -35,6 +35,7 @@ EXTRA = {
     "watermark_window_sums": (R.watermark_window_sums, R.WATERMARK_WINDOW_SUMS_SQL),
     "sensor_watermark_window_sums": (R.sensor_watermark_window_sums, R.SENSOR_WATERMARK_WINDOW_SUMS_SQL),
     "reading_quarantine": (R.reading_quarantine, R.READING_QUARANTINE_SQL),
+    "sensor_open_sums": (R.sensor_open_sums, R.OPEN_SUMS_SQL),
 }
 
 
