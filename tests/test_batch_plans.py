@@ -74,3 +74,41 @@ def test_frequent_lines_meet_guarantees(spark, data):
 def test_profit_quarantine_matches_sql(spark, data):
     d = sf_dir(data)
     assert_same_rows(PF.profit_quarantine(spark, d).toPandas(), duck(d, PF.PROFIT_QUARANTINE_SQL))
+
+
+def test_chunked_sink_round_trip(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    d = sf_dir("sf0.01")
+    path = tempfile.mkdtemp(prefix="kf-chunks-") + "/out"
+    files = PF.chunked_sink(spark, d, path, n=1000).collect()
+    assert files and all(0 < f.row_count <= 1000 for f in files)
+    written = spark.read.text(path).select(F.split("value", ",")[0].cast("long").alias("seq"))
+    seqs = [r.seq for r in written.collect()]
+    expected = {r.seq for r in PF.profit_line_parse(spark, d).select("seq").collect()}
+    assert len(seqs) == len(set(seqs)) == len(expected) and set(seqs) == expected
+
+
+def test_resignation_list_merges_in_any_ordered_split(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from keyedflow.sources.tables import read_table
+
+    d = sf_dir("sf0.01")
+    feed = read_table(spark, d, "resignations")
+    cuts = feed.agg(F.percentile_approx("arrived_at", [0.3, 0.7])).first()[0]
+    bounds = [None, *cuts, None]
+    path = tempfile.mkdtemp(prefix="kf-list-") + "/list"
+    for i, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
+        part = feed
+        if lo is not None:
+            part = part.filter(F.col("arrived_at") >= lo)
+        if hi is not None:
+            part = part.filter(F.col("arrived_at") < hi)
+        E.upsert_resignations(spark, path, part, i)
+    merged = E.stored_list(spark, path).toPandas()
+    assert_same_rows(merged, E.resignation_list(spark, d).toPandas())
