@@ -19,6 +19,7 @@ from keyedflow.functions import code_point_length
 from keyedflow.operators.exclusion import exclude_as_of
 from keyedflow.operators.running import r_count, r_max, running, time_bucket
 from keyedflow.plans import employees, profits, readings, seeds
+from keyedflow.plans import lines as lines_plan
 from keyedflow.sources.tables import stream_table
 from keyedflow.streaming import processors as P
 from keyedflow.streaming.runner import read_batches, run_available, write_batch
@@ -117,6 +118,24 @@ def line_count_job(spark: SparkSession, source: str, output: str, checkpoint: st
     run_available(_file_sink(out, output), checkpoint)
 
 
+def line_frequency_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
+    """Whole-line counts (lines longer than one character) kept up to date as text lines arrive.
+
+    A built-in streaming aggregation in update mode: counts combine map-side before the shuffle, so a line
+    holding a large share of all lines is not gathered on one task. Each micro-batch writes the lines it changed,
+    with their new totals, under its batch id; :func:`line_frequencies` reads the latest total per line. The state
+    holds one count per distinct line."""
+    counts = lines_plan.line_frequencies(stream_table(spark, source, "text_lines"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, output, bid))
+    run_available(writer, checkpoint)
+
+
+def line_frequencies(spark: SparkSession, output: str) -> DataFrame:
+    """The current count of every line written by :func:`line_frequency_stream_job`."""
+    rows = read_batches(spark, output, "line string, count bigint")
+    return rows.groupBy("line").agg(F.max_by("count", "batch_id").alias("count"))
+
+
 # ------------------------------------------------------------------------------------------- ten sums
 
 

@@ -157,3 +157,13 @@ def test_replayed_batch_leaves_no_duplicates(spark, work):
     write_batch(df, os.path.join(work, "t"), 0)
     write_batch(df.filter(F.col("k") == 1), os.path.join(work, "t"), 1)
     assert read_batches(spark, os.path.join(work, "t"), "k long, v string").count() == 3
+
+
+def test_line_frequencies_update_across_runs(spark, work):
+    src, out, ck = (os.path.join(work, p) for p in ("in", "out", "ck"))
+    land(spark, src, "text_lines", [(1, "f", 1, "oak"), (2, "f", 2, "a"), (3, "f", 3, "elm")])
+    J.line_frequency_stream_job(spark, src, out, ck)
+    land(spark, src, "text_lines", [(4, "g", 1, "oak"), (5, "g", 2, "oak "), (6, "g", 3, "oak")])
+    J.line_frequency_stream_job(spark, src, out, ck)
+    got = sorted(tuple(r) for r in J.line_frequencies(spark, out).collect())
+    assert got == [("elm", 1), ("oak", 3), ("oak ", 1)]
