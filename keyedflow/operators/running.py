@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -165,6 +166,10 @@ def running(
         *[F.col(c).alias(f"__kf_c{j}") for j, c in enumerate(slice_cols)],
         *[_AGG[a.kind](f"__kf_t_{name}").over(carry_w).alias(f"__kf_c_{name}") for name, a in aggs.items()],
     )
+    # A slice with nothing carried (a key's first slice, so every key seen in one slice only) needs no carry row:
+    # the left join leaves its carries null, which the combine treats as nothing carried.
+    anything = [F.col(f"__kf_c_{name}").isNotNull() for name in aggs]
+    carry = carry.filter(reduce(lambda a, b: a | b, anything))
     joined = local.join(carry, on=slice_join(slice_cols, null_safe), how="left")
     out = joined.withColumns(
         {name: _combine(a.kind, F.col(f"__kf_c_{name}"), F.col(f"__kf_l_{name}")) for name, a in aggs.items()}
