@@ -147,6 +147,40 @@ SELECT department, count(*) AS employees FROM l WHERE emp_id NOT IN (SELECT emp_
 """
 
 
+def department_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department (exact text): records received, records excluded by the whole resignation list, and
+    distinct employees resigned whose latest record is in that department."""
+    recs = keyed_records(read_table(spark, data_dir, "employee_records"))
+    ids = resignation_ids(read_table(spark, data_dir, "resignations")).select("emp_id").distinct()
+    flagged = recs.join(ids.withColumn("resigned", F.lit(True)), "emp_id", "left").fillna(False, ["resigned"])
+    per_record = flagged.groupBy("department").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("resigned").alias("excluded_records")
+    )
+    latest = flagged.groupBy("emp_id").agg(
+        F.max_by(F.struct("department", "resigned"), F.struct(*ARRIVAL)).alias("l")
+    )
+    resigned = (
+        latest.filter(F.col("l.resigned"))
+        .groupBy(F.col("l.department").alias("department"))
+        .agg(F.count(F.lit(1)).alias("resigned_employees"))
+    )
+    out = per_record.join(resigned, "department", "left").fillna(0, ["resigned_employees"])
+    return out.select("department", "records", "excluded_records", "resigned_employees")
+
+
+DEPARTMENT_TURNOVER_SQL = _RECORDS_SQL + """
+, ids AS (SELECT DISTINCT emp_id FROM q),
+f AS (SELECT e.*, e.emp_id IN (SELECT emp_id FROM ids) AS resigned FROM e),
+per_dept AS (SELECT department, count(*) AS records, count(*) FILTER (WHERE resigned) AS excluded_records
+             FROM f GROUP BY department),
+l AS (SELECT emp_id, arg_max(department, (arrived_at, seq)) AS department, bool_or(resigned) AS resigned
+      FROM f GROUP BY emp_id),
+g AS (SELECT department, count(*) AS resigned_employees FROM l WHERE resigned GROUP BY department)
+SELECT p.department, p.records, p.excluded_records, coalesce(g.resigned_employees, 0) AS resigned_employees
+FROM per_dept p LEFT JOIN g ON p.department = g.department
+"""
+
+
 # ------------------------------------------------------------------------------------------- follow-ups
 
 

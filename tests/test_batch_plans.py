@@ -26,6 +26,7 @@ CASES = {
     "repeated_employee_records": (E.repeated_employee_records, E.REPEATED_EMPLOYEE_RECORDS_SQL),
     "unmatched_resignations": (E.unmatched_resignations, E.UNMATCHED_RESIGNATIONS_SQL),
     "resignation_list": (E.resignation_list, E.RESIGNATION_LIST_UPSERT_SQL),
+    "department_turnover": (E.department_turnover, E.DEPARTMENT_TURNOVER_SQL),
     "line_frequency_job": (L.line_frequency_job, L.LINE_FREQUENCY_SQL),
     "line_frequency_per_file": (L.line_frequency_per_file, L.LINE_FREQUENCY_PER_FILE_SQL),
     "line_running_count": (L.line_running_count, L.LINE_RUNNING_COUNT_SQL),
