@@ -349,6 +349,41 @@ def session_job(
     run_available(_file_sink(out, output), checkpoint)
 
 
+def sensor_session_job(
+    spark: SparkSession, source: str, output: str, checkpoint: str, gap_ms: int = 10000, delay_ms: int = 3500
+) -> None:
+    """Per-sensor event-time sessions of valid readings; each sensor's watermark trails its own largest event time
+    by ``delay_ms``, and its late rows are dropped silently. Sensors are independent, so they run in parallel."""
+    feed = deduplicated(stream_table(spark, source, "readings"))
+    rows = readings.valid(feed, dedup=False).select("sensor_id", "seq", "arrived_at", "event_ms", "value")
+    step = P.session_step(gap_ms, delay_ms, key_column="sensor_id")
+    out = _keyed(rows, "sensor_id", step, P.KEYED_SESSION_OUTPUT, P.SESSION_STATE)
+    run_available(_file_sink(out, output), checkpoint)
+
+
+def sensor_sessions_of(spark: SparkSession, output: str, checkpoint: str, gap_ms: int = 10000) -> DataFrame:
+    """Sessions of :func:`sensor_session_job` with the input ended: written ones plus those open in the state."""
+    closed = spark.read.schema(P.KEYED_SESSION_OUTPUT).parquet(output)
+    state = keyed_state(spark, checkpoint)
+    still_open = state.select(
+        F.col("key.sensor_id").alias("sensor_id"),
+        F.explode(
+            F.arrays_zip(
+                F.col("value.groupState.starts").alias("session_start_ms"),
+                F.col("value.groupState.lasts").alias("session_last_ms"),
+                F.col("value.groupState.sums").alias("sum"),
+            )
+        ).alias("s"),
+    ).select("sensor_id", "s.*")
+    both = closed.unionByName(still_open)
+    return both.select(
+        "sensor_id",
+        F.timestamp_millis("session_start_ms").alias("session_start"),
+        F.timestamp_millis(F.col("session_last_ms") + gap_ms).alias("session_end"),
+        "sum",
+    )
+
+
 def sessions(spark: SparkSession, output: str, checkpoint: str, gap_ms: int = 10000) -> DataFrame:
     """Sessions of :func:`session_job` with the input ended: those written plus those still open in the state."""
     closed = spark.read.schema(P.SESSION_OUTPUT).parquet(output)

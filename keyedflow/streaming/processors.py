@@ -102,14 +102,16 @@ def count_batch_step(n: int):
 
 SESSION_STATE = "max_event long, starts array<long>, lasts array<long>, sums array<long>"
 SESSION_OUTPUT = "session_start_ms long, session_last_ms long, sum long"
+KEYED_SESSION_OUTPUT = "sensor_id long, session_start_ms long, session_last_ms long, sum long"
 
 
-def session_step(gap_ms: int, delay_ms: int):
+def session_step(gap_ms: int, delay_ms: int, key_column: str | None = None):
     """Sessions of event time over all rows of the group, under a watermark that trails the largest event time
     seen by ``delay_ms``. Each row opens ``[event, event + gap)``; touching intervals merge. A row is dropped if,
     merged with the open sessions, its session would already be closed; a session closes (and is emitted) once
-    the watermark reaches its end minus 1 ms. The rule is sequential in arrival order, so all rows of the group
-    are handled by one task: state stays small (open sessions only), but throughput is that of one core."""
+    the watermark reaches its end minus 1 ms. The rule is sequential in arrival order, so all rows of a group are
+    handled by one task: state stays small (open sessions only). Grouped by a key (``key_column`` names it in the
+    output), every key has its own watermark and the groups run in parallel."""
 
     def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _rows(pdfs, ["arrived_at", "seq"])
@@ -145,6 +147,9 @@ def session_step(gap_ms: int, delay_ms: int):
                 [s[2] for s in open_sessions],
             )
         )
-        yield pd.DataFrame(closed, columns=["session_start_ms", "session_last_ms", "sum"], dtype="int64")
+        out = pd.DataFrame(closed, columns=["session_start_ms", "session_last_ms", "sum"], dtype="int64")
+        if key_column is not None:
+            out.insert(0, key_column, pd.Series([key[0]] * len(out), dtype="int64"))
+        yield out
 
     return step

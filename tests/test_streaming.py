@@ -167,3 +167,19 @@ def test_line_frequencies_update_across_runs(spark, work):
     J.line_frequency_stream_job(spark, src, out, ck)
     got = sorted(tuple(r) for r in J.line_frequencies(spark, out).collect())
     assert got == [("elm", 1), ("oak", 3), ("oak ", 1)]
+
+
+def test_sensor_sessions_keep_a_watermark_per_sensor(spark, work):
+    src, out, ck = (os.path.join(work, p) for p in ("in", "out", "ck"))
+    land(spark, src, "readings", [(1, at(10), 1, 1000, "1"), (2, at(20), 2, 90000, "5"), (3, at(30), 1, 11000, "2")])
+    J.sensor_session_job(spark, src, out, ck)
+    # Sensor 2 is far ahead, but sensor 1's row at 1500 ms is judged by sensor 1's own watermark and kept.
+    land(spark, src, "readings", [(4, at(40), 1, 1500, "100"), (5, at(50), 2, 1000, "7")])
+    J.sensor_session_job(spark, src, out, ck)
+    epoch = dt.datetime(1970, 1, 1)
+
+    def ms(v):
+        return epoch + dt.timedelta(milliseconds=v)
+
+    got = {tuple(r) for r in J.sensor_sessions_of(spark, out, ck).collect()}
+    assert got == {(1, ms(1000), ms(21000), 103), (2, ms(90000), ms(100000), 5)}
