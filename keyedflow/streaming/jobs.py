@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from keyedflow.functions import code_point_length
 from keyedflow.operators.exclusion import exclude_as_of
 from keyedflow.operators.running import r_count, r_max, running, time_bucket
+from keyedflow.operators.sessions import session_bounds
 from keyedflow.plans import employees, profits, readings, seeds
 from keyedflow.plans import lines as lines_plan
 from keyedflow.sources.tables import stream_table
@@ -405,6 +406,87 @@ def sessions(spark: SparkSession, output: str, checkpoint: str, gap_ms: int = 10
     )
 
 
+# ------------------------------------------------------------------------------------ arrival sessions
+
+ARRIVAL_SESSION_SCHEMA = "start_us bigint, last_us bigint, profit_sum bigint, row_count bigint"
+
+
+def _arrival_sessions(output: str, open_path: str, gap_us: int):
+    """Per micro-batch: sessionise the batch's valid records by arrival time in parallel, with the session left
+    open by earlier batches entering as one weighted row at its last arrival (keeping its own start). Every
+    session but the latest is closed and written; the latest is stored as the open one. Arrivals come in time
+    order, so only the latest session can still grow."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _sessionise(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _sessionise(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = read_batches(spark, open_path, ARRIVAL_SESSION_SCHEMA, before=batch_id)
+        latest = earlier.agg(F.max("batch_id")).scalar()
+        carried = earlier.filter(F.col("batch_id") == latest).select(
+            F.col("last_us").alias("us"),
+            F.lit(-1).cast("bigint").alias("seq"),
+            F.col("profit_sum").alias("profit"),
+            F.col("row_count").alias("weight"),
+            F.col("start_us").alias("start_override"),
+        )
+        rows = batch.select(
+            F.unix_micros("arrived_at").alias("us"),
+            "seq",
+            F.col("profit").cast("bigint").alias("profit"),
+            F.lit(1).cast("bigint").alias("weight"),
+            F.lit(None).cast("bigint").alias("start_override"),
+        ).unionByName(carried)
+        marked = session_bounds(rows, [], "us", gap_us, tiebreak=["seq"], bucket_width=60_000_000)
+        sessions = marked.groupBy("session_ms").agg(
+            F.min(F.coalesce("start_override", "us")).alias("start_us"),
+            F.max("us").alias("last_us"),
+            F.sum("profit").alias("profit_sum"),
+            F.sum("weight").alias("row_count"),
+        ).drop("session_ms")
+        sessions.persist()
+        try:
+            newest = sessions.agg(F.max("last_us")).scalar()
+            write_batch(sessions.filter(F.col("last_us") < newest), output, batch_id)
+            write_batch(sessions.filter(F.col("last_us") == newest), open_path, batch_id)
+        finally:
+            sessions.unpersist()
+
+    return process
+
+
+def arrival_session_job(
+    spark: SparkSession, source: str, output: str, state_dir: str, checkpoint: str, gap_seconds: float = 3.0
+) -> None:
+    """Sessions of valid profit records by arrival time over all months, on a stream: a new session starts after
+    a gap of more than ``gap_seconds``. Closed sessions are written under their batch id; the one open session
+    is kept in ``state_dir``. Each micro-batch is sessionised in parallel."""
+    feed = deduplicated(stream_table(spark, source, "profit_feed"))
+    rows = profits.parse(feed, dedup=False)
+    process = _arrival_sessions(output, f"{state_dir}/open", int(gap_seconds * 1_000_000))
+    run_available(rows.writeStream.outputMode("append").foreachBatch(process), checkpoint)
+
+
+def arrival_sessions(spark: SparkSession, output: str, state_dir: str, gap_seconds: float = 3.0) -> DataFrame:
+    """Sessions of :func:`arrival_session_job` with the input ended: the closed ones and the open one."""
+    gap_us = int(gap_seconds * 1_000_000)
+    closed = read_batches(spark, output, ARRIVAL_SESSION_SCHEMA).drop("batch_id")
+    opened = read_batches(spark, f"{state_dir}/open", ARRIVAL_SESSION_SCHEMA)
+    last_open = opened.filter(F.col("batch_id") == opened.agg(F.max("batch_id")).scalar()).drop("batch_id")
+    both = closed.unionByName(last_open)
+    return both.select(
+        F.timestamp_micros("start_us").alias("session_start"),
+        F.timestamp_micros(F.col("last_us") + gap_us).alias("session_end"),
+        "profit_sum",
+        "row_count",
+    )
+
+
 # ---------------------------------------------------------------------------------------------- seeds
 
 

@@ -183,3 +183,15 @@ def test_sensor_sessions_keep_a_watermark_per_sensor(spark, work):
 
     got = {tuple(r) for r in J.sensor_sessions_of(spark, out, ck).collect()}
     assert got == {(1, ms(1000), ms(21000), 103), (2, ms(90000), ms(100000), 5)}
+
+
+def test_arrival_sessions_continue_across_runs(spark, work):
+    src, out, state, ck = (os.path.join(work, p) for p in ("in", "out", "state", "ck"))
+    first = [(1, at(0), "Jan,a,c,x,1"), (2, at(2000), "Feb,b,c,x,2"), (3, at(9000), "Jan,a,c,x,4")]
+    land(spark, src, "profit_feed", first)
+    J.arrival_session_job(spark, src, out, state, ck)
+    second = [(4, at(12000), "Mar,d,c,x,8"), (5, at(16000), "Jan,bad"), (6, at(20000), "Jan,a,c,x,16")]
+    land(spark, src, "profit_feed", second)
+    J.arrival_session_job(spark, src, out, state, ck)
+    got = sorted(tuple(r) for r in J.arrival_sessions(spark, out, state).collect())
+    assert got == [(at(0), at(5000), 3, 2), (at(9000), at(15000), 12, 2), (at(20000), at(23000), 16, 1)]
