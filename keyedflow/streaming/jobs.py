@@ -52,22 +52,33 @@ def profit_reductions(spark: SparkSession, source: str, max_files_per_trigger: i
     return _keyed(rows, "month", P.running_reduce_step, P.REDUCE_OUTPUT, P.REDUCE_STATE)
 
 
-def running_reduce_job(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
+def running_reduce_job(
+    spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
     """Running per-month reduction: seq, month, first product and category, profit_sum, row_count."""
-    run_available(_file_sink(profit_reductions(spark, source), output), checkpoint)
+    run_available(_file_sink(profit_reductions(spark, source, max_files_per_trigger), output), checkpoint)
 
 
-def running_average_job(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
+def running_average_job(
+    spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
     """Running per-month average profit after every valid record: seq, month, avg_profit."""
-    out = profit_reductions(spark, source).select(
+    out = profit_reductions(spark, source, max_files_per_trigger).select(
         "seq", "month", (F.col("profit_sum") / F.col("row_count")).alias("avg_profit")
     )
     run_available(_file_sink(out, output), checkpoint)
 
 
-def every_nth_job(spark: SparkSession, source: str, output: str, checkpoint: str, n: int = 5) -> None:
+def every_nth_job(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    n: int = 5,
+    max_files_per_trigger: int | None = None,
+) -> None:
     """Cumulative per-month sum and count at every n-th valid record."""
-    out = profit_reductions(spark, source).filter(F.col("row_count") % n == 0)
+    out = profit_reductions(spark, source, max_files_per_trigger).filter(F.col("row_count") % n == 0)
     run_available(_file_sink(out, output), checkpoint)
 
 
@@ -112,9 +123,11 @@ def arrival_windows(spark: SparkSession, output: str) -> DataFrame:
 # ------------------------------------------------------------------------------------------ line counts
 
 
-def line_count_job(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
+def line_count_job(
+    spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
     """For every streamed line longer than one character, its running count: line_id, line, count."""
-    lines = stream_table(spark, source, "text_lines").filter(code_point_length("line") > 1)
+    lines = stream_table(spark, source, "text_lines", max_files_per_trigger=max_files_per_trigger).filter(code_point_length("line") > 1)
     out = _keyed(lines.select("line_id", "line"), "line", P.line_count_step, P.LINE_COUNT_OUTPUT, P.COUNT_STATE)
     run_available(_file_sink(out, output), checkpoint)
 
@@ -140,10 +153,17 @@ def line_frequencies(spark: SparkSession, output: str) -> DataFrame:
 # ------------------------------------------------------------------------------------------- ten sums
 
 
-def ten_sum_job(spark: SparkSession, source: str, output: str, checkpoint: str, n: int = 10) -> None:
+def ten_sum_job(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    n: int = 10,
+    max_files_per_trigger: int | None = None,
+) -> None:
     """Per sensor, the sum of each complete group of ``n`` counted readings: sensor_id, batch_no, sum. The open
     group of every sensor stays in the state store (see :func:`open_sums_from_state`)."""
-    feed = deduplicated(stream_table(spark, source, "readings"))
+    feed = deduplicated(stream_table(spark, source, "readings", max_files_per_trigger=max_files_per_trigger))
     rows = readings.counted(feed, dedup=False).select("seq", "arrived_at", "sensor_id", "value")
     out = _keyed(rows, "sensor_id", P.count_batch_step(n), P.BATCH_OUTPUT, P.BATCH_STATE)
     run_available(_file_sink(out, output), checkpoint)

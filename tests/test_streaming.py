@@ -195,3 +195,12 @@ def test_arrival_sessions_continue_across_runs(spark, work):
     J.arrival_session_job(spark, src, out, state, ck)
     got = sorted(tuple(r) for r in J.arrival_sessions(spark, out, state).collect())
     assert got == [(at(0), at(5000), 3, 2), (at(9000), at(15000), 12, 2), (at(20000), at(23000), 16, 1)]
+
+
+def test_bounded_micro_batches_give_the_same_counts(spark, work):
+    src, out, ck = (os.path.join(work, p) for p in ("in", "out", "ck"))
+    for i, words in enumerate([["oak", "elm"], ["oak", "ash"], ["oak"]]):
+        land(spark, src, "text_lines", [(10 * i + j, "f", 10 * i + j, w) for j, w in enumerate(words)])
+    J.line_count_job(spark, src, out, ck, max_files_per_trigger=1)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == [(0, "oak", 1), (1, "elm", 1), (10, "oak", 2), (11, "ash", 1), (20, "oak", 3)]
