@@ -70,12 +70,29 @@ def quarantine(feed: DataFrame, dedup: bool = True) -> DataFrame:
     return f.filter(F.col("reason") != "valid").select("seq", "arrived_at", "line", "reason")
 
 
-def profit_line_parse(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Typed valid records; invalid deliveries, with seq, raw line and reason, are written to ``quarantine_path``
-    (replaced; a new folder under the checkpoint root when not given). A bad line never fails the job."""
-    feed = read_table(spark, data_dir, "profit_feed")
-    quarantine(feed).write.mode("overwrite").parquet(quarantine_path or fresh_dir(spark, "profit_quarantine"))
-    return parse(feed)
+def profit_line_parse(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Typed valid records (seq, arrived_at, month, product, category, profit), with invalid deliveries set aside.
+
+    One pass: every delivery is written once to ``output_path`` (a new folder under the checkpoint root when not
+    given), partitioned by ``outcome`` - 'valid' or the first reason it is invalid - with its raw line, so the
+    quarantine is the table's other partitions. The valid rows are read back from the 'valid' partition. A bad
+    line never fails the job."""
+    path = output_path or fresh_dir(spark, "profit_parsed")
+    f = with_fields(read_table(spark, data_dir, "profit_feed")).withColumn("outcome", outcome())
+    f.select(
+        "seq",
+        "arrived_at",
+        "line",
+        field(F.col("__f"), 1).alias("month"),
+        field(F.col("__f"), 2).alias("product"),
+        field(F.col("__f"), 3).alias("category"),
+        "profit",
+        "outcome",
+    ).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    parsed = spark.read.parquet(path)
+    return parsed.filter(F.col("outcome") == "valid").select(
+        "seq", "arrived_at", "month", "product", "category", "profit"
+    )
 
 
 _PARSED_SQL = """

@@ -91,12 +91,21 @@ def quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def reading_parse(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Valid readings; invalid deliveries, with their reason, are written to ``quarantine_path`` (parquet,
-    replaced; a new folder under the checkpoint root when not given)."""
-    raw = read_table(spark, data_dir, "readings")
-    quarantine(raw).write.mode("overwrite").parquet(quarantine_path or fresh_dir(spark, "reading_quarantine"))
-    return parse(raw)
+def reading_parse(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Valid readings (seq, arrived_at, sensor_id, event_time, value), with the unusable deliveries set aside.
+
+    One pass: every delivery is written once to ``output_path`` (a new folder under the checkpoint root when not
+    given), partitioned by ``outcome`` - 'valid' or the first reason it cannot be used - so the quarantine is
+    the table's other partitions. The valid rows are read back from the 'valid' partition. A bad row never fails
+    the job."""
+    path = output_path or fresh_dir(spark, "readings_parsed")
+    d = typed(read_table(spark, data_dir, "readings"))
+    outcome = F.coalesce(reading_problem(), F.lit("valid"))
+    d.withColumn("event_time", ms_to_timestamp("event_ms")).withColumn("outcome", outcome).write.mode(
+        "overwrite"
+    ).partitionBy("outcome").parquet(path)
+    parsed = spark.read.parquet(path)
+    return parsed.filter(F.col("outcome") == "valid").select("seq", "arrived_at", "sensor_id", "event_time", "value")
 
 
 READING_PARSE_SQL = """
