@@ -113,3 +113,18 @@ def test_resignation_list_merges_in_any_ordered_split(spark):
         E.upsert_resignations(spark, path, part, i)
     merged = E.stored_list(spark, path).toPandas()
     assert_same_rows(merged, E.resignation_list(spark, d).toPandas())
+
+
+def test_fan_out_retry_leaves_no_duplicates(spark):
+    import tempfile
+
+    from keyedflow.plans import readings as R
+
+    d = sf_dir("sf0.01")
+    root = tempfile.mkdtemp(prefix="kf-fanout-") + "/out"
+    first = R.fan_out_window_sums(spark, d, root, batch_id=0).count()
+    again = R.fan_out_window_sums(spark, d, root, batch_id=0)
+    windows = R.tumbling_sum(spark, d).count()
+    lines = spark.read.text(root + "/text").collect()
+    assert first == again.count() == windows == len(lines)
+    assert all(r.value.startswith("(") and r.value.endswith(")") and r.value.count(",") == 1 for r in lines)
