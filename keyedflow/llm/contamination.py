@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,21 +120,22 @@ def _blocks(benchmark: DataFrame) -> Iterator[Segments]:
         yield Segments([(r[0], r[1]) for r in own.collect()])
 
 
+def _search(text: Column, shared: Broadcast) -> Column:
+    @F.pandas_udf(MATCHES)
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        names = ("item_id", "start", "end", "edits")
+        for texts in batches:
+            lowered = [t.lower() if t else "" for t in texts]
+            runs = (m for _, run in slices(lowered) for m in shared.value.search(run))
+            yield pd.Series([[dict(zip(names, m, strict=True)) for m in found] for found in runs], dtype=object)
+
+    return search(text)
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Column:
     """For each document the benchmark items it holds, as an array column of ``docs``.
 
     ``start`` and ``end`` are byte offsets in the lower-cased text's UTF-8 form around the best matching segment.
     """
-    found = []
-    for block in _blocks(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        @F.pandas_udf(MATCHES)
-        def search(batches: Iterator[pd.Series], shared=shared) -> Iterator[pd.Series]:
-            for texts in batches:
-                lowered = [t.lower() if t else "" for t in texts]
-                runs = (m for _, run in slices(lowered) for m in shared.value.search(run))
-                yield pd.Series([[dict(zip(("item_id", "start", "end", "edits"), m, strict=True)) for m in found] for found in runs])
-
-        found.append(search(F.col(text)))
+    found = [_search(F.col(text), docs.sparkSession.sparkContext.broadcast(block)) for block in _blocks(benchmark)]
     return F.concat(*found) if len(found) > 1 else found[0]
