@@ -93,7 +93,7 @@ def mix_sources(docs: DataFrame, size: str, seed: int = 17, source: str = "sourc
 
     queue = Window.partitionBy("_place", "_shard").orderBy(order, doc_id, size).rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum(size).over(queue), F.lit(0))
-    whole = F.coalesce(F.expr("_quota div _length"), F.lit(0))
+    whole = F.coalesce(F.expr("_quota div nullif(_length, 0)"), F.lit(0))
     part = F.least(F.greatest(F.col("_quota") - whole * F.col("_length") - before, F.lit(0)), F.col(size))
     mixed = placed.drop("block", "blocks", "shards").join(shards, ["_place", "_shard"])
     names = [unused_name(docs, x) for x in ("source_size", "target", "taken")]
