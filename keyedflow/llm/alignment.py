@@ -7,11 +7,12 @@ from bisect import bisect_left
 import numpy as np
 
 
-def edits_within(a: np.ndarray, b: np.ndarray, most: int, free_ends: bool = False) -> int | None:
+def edits_within(a: np.ndarray, b: np.ndarray, most: int, free_ends: bool = False, lag: int | None = None) -> int | None:
     """The least number of insertions, deletions and replacements that turn ``a`` into ``b``, or None above ``most``.
 
     With ``free_ends`` all of ``a`` is matched against the best part of ``b``. Each of the diagonals in the band keeps
-    how far it gets with the edits spent so far; runs of equal items cost one lookup in its list of mismatches.
+    how far it gets with the edits spent so far; runs of equal items cost one lookup in its list of mismatches. With
+    ``lag``, diagonals that fall so many items behind the best are given up: much faster, but the number may be too high.
     """
     n, m = len(a), len(b)
     low, high = (-most, m - n + most) if free_ends else (-most, most)
@@ -38,6 +39,9 @@ def edits_within(a: np.ndarray, b: np.ndarray, most: int, free_ends: bool = Fals
                     i = min(i, n, m - d)
                     if i >= max(0, -d):
                         reach[d] = slide(d, i)
+            if lag is not None and reach:
+                best = max(2 * i + d for d, i in reach.items())
+                reach = {d: i for d, i in reach.items() if 2 * i + d >= best - 2 * lag}
         if free_ends and any(i >= n for i in reach.values()) or not free_ends and reach.get(m - n, -1) >= n:
             return spent
     return None

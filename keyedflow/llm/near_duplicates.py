@@ -78,10 +78,21 @@ def alike(a: np.ndarray, b: np.ndarray, least: float = LEAST_SIMILARITY) -> bool
     most = int(longest * (1 - least) + 1e-9)
     if abs(len(a) - len(b)) > most:
         return False
-    # Words that one text lacks, counted with repeats, are edits in any alignment.
+    # In any alignment an edit changes at most one word and two pairs of neighbours.
+    if _lacking(a, b) > most or _lacking(_neighbours(a), _neighbours(b)) > 2 * most:
+        return False
+    return edits_within(a, b, most, lag=30) is not None or edits_within(a, b, most) is not None
+
+
+def _neighbours(words: np.ndarray) -> np.ndarray:
+    return words[:-1].astype(np.uint64) << np.uint64(32) | words[1:].astype(np.uint64)
+
+
+def _lacking(a: np.ndarray, b: np.ndarray) -> int:
+    """How many items, counted with repeats, the other sequence lacks; the larger of both directions."""
     both, where = np.unique(np.concatenate([a, b]), return_inverse=True)
     counts = np.bincount(where[: len(a)], minlength=len(both)) - np.bincount(where[len(a) :], minlength=len(both))
-    return max(counts[counts > 0].sum(), -counts[counts < 0].sum()) <= most and edits_within(a, b, most) is not None
+    return max(counts[counts > 0].sum(), -counts[counts < 0].sum())
 
 
 @F.pandas_udf(BooleanType())
@@ -115,41 +126,41 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     node = F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
     texts = docs.select(node.alias("node"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    found = texts.mapInPandas(_sketches, "node binary, words long, sketch array<long>")
-    # Buckets: the sketch number is part of its value. Neighbouring length classes overlap.
+    found = texts.mapInPandas(_sketches, "node binary, words long, sketch array<long>").filter("words > 0")
+    found = staged(found.groupBy("node").agg(F.first("words").alias("words"), F.first("sketch").alias("sketch")), "sketches")
+    # Most sketches stand alone; the others' texts are sorted into buckets by length, neighbouring classes overlapping.
     size = F.floor(F.log(1 / LEAST_SIMILARITY, F.col("words"))).cast("long")
-    rows = found.filter("words > 0").select("node", size.alias("size"), F.explode("sketch").alias("value"))
-    rows = rows.select("node", F.explode(F.array(F.xxhash64("value", "size"), F.xxhash64("value", F.col("size") + 1))).alias("bucket"))
-    rows = staged(rows, "sketches")
-    shared = rows.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least <> most")
-    shared = staged(rows.join(shared.select("bucket"), "bucket").distinct(), "buckets")
-    members = shared.select("node").distinct()
-    codes = texts.join(members, "node", "left_semi").dropDuplicates(["node"]).mapInPandas(_word_codes, "node binary, codes binary")
-    codes = staged(codes, "words")
-
-    classes = links = tried = None
+    values = found.select("node", size.alias("size"), F.explode("sketch").alias("value"))
+    common = values.groupBy("value").count().filter("count > 1").select("value")
+    sizes = F.explode(F.array(F.xxhash64("value", "size"), F.xxhash64("value", F.col("size") + 1)))
+    rows = staged(values.join(common, "value").select("node", sizes.alias("bucket")), "buckets")
+    codes = texts.join(rows.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    codes = staged(codes.mapInPandas(_word_codes, "node binary, codes binary"), "words")
+
+    own = rows.withColumn("root", F.col("node"))
+    classes = tried = None
     turn = 0
     while True:
-        if classes is None:
-            own = shared.withColumn("root", F.col("node"))
-            centre = F.min(F.struct("node", "root"))
-        else:
-            own = shared.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            centre = F.min_by(F.struct("node", "root"), F.xxhash64("node", "bucket", F.lit(turn)))
+        # One order of all texts a round, so that a text meets the same few centres in all its buckets.
+        centre = F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn)))
         centres = own.groupBy("bucket").agg(centre.alias("c"), F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
         pairs = own.join(centres, "bucket").filter("root <> c.root")
-        pairs = pairs.select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct()
+        pairs = pairs.select(F.col("node").alias("a"), "root", F.col("c.node").alias("b"), F.col("c.root").alias("other")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = staged(pairs, "candidates")
         left, right = codes.toDF("a", "left"), codes.toDF("b", "right")
-        judged = staged(pairs.join(left, "a").join(right, "b").select("a", "b", _linked("left", "right").alias("linked")), "judged")
-        new = judged.filter("linked").select("a", "b")
-        if new.isEmpty():
+        linked = pairs.join(left, "a").join(right, "b").withColumn("linked", _linked("left", "right"))
+        links = staged(linked.filter("linked").select(F.col("root").alias("a"), F.col("other").alias("b")).distinct(), "links")
+        if links.isEmpty():
             break
-        links = new if links is None else links.union(new)
-        tried = pairs if tried is None else tried.union(pairs)
-        classes = connected(links)
+        # Links join classes of earlier rounds, so each round's graph holds only what is new.
+        merged = connected(links).withColumnRenamed("root", "next")
+        before = rows.select("node").distinct().withColumn("root", F.col("node")) if classes is None else classes
+        after = before.join(merged.withColumnRenamed("node", "root"), "root", "left")
+        classes = staged(after.select("node", F.coalesce("next", "root").alias("root")), "classes")
+        own = rows.join(classes, "node")
+        tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
         turn += 1
     out = docs.withColumn(key := unused_name(docs, "node"), node)
     if classes is None:
