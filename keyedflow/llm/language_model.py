@@ -21,8 +21,8 @@ from keyedflow.llm.arrays import NON_SPACE_BYTES, HashIndex, Words, slices
 from keyedflow.llm.tables import staged, unused_name
 
 ORDER = 4
-MOST_NODES = 1 << 20
-FREQUENT_WORDS = 1 << 18
+MOST_NODES = 1 << 19
+FREQUENT_WORDS = 1 << 17
 HELD_COUNTS = 1 << 21
 END_OF_TEXT = np.uint64(0x5BD1E9955BD1E995)
 
@@ -166,7 +166,7 @@ def text_probabilities(docs: DataFrame, training: Column, text: str = "text") ->
     """The rows of ``docs`` with columns n_tokens, n_known, train_tokens, base_score and score.
 
     The model learns from the rows where ``training`` holds. ``score`` is the log10 probability of the text. The
-    baseline adds log10((c + 0.5) / (N + 0.5 (V + 1))) over words and end sign. Counts of the 262,144 most frequent
+    baseline adds log10((c + 0.5) / (N + 0.5 (V + 1))) over words and end sign. Counts of the 131,072 most frequent
     words travel to the tasks; all other words are looked up by a join.
     """
     spark = docs.sparkSession
