@@ -5,8 +5,9 @@ state store) or in batch-id keyed tables next to its output, and runs incrementa
 arrived since the previous call and stops (``availableNow``), and the next call with the same checkpoint continues.
 A stop or a failure between calls loses nothing and repeats nothing.
 
-Redelivered copies of one ``seq`` are identical rows with the same ``arrived_at``, so they are removed with a
-streaming deduplication on ``(seq, arrived_at)`` under an arrival-time watermark, which bounds its state.
+Redelivered copies of one ``seq`` are removed by a streaming deduplication without a watermark: a file may land any
+time after its rows arrived, and a watermark would drop first deliveries with the copies. Its state is one small entry
+for each delivery; use the RocksDB state store for long-running jobs.
 """
 
 from __future__ import annotations
@@ -25,13 +26,10 @@ from keyedflow.sources.tables import stream_table
 from keyedflow.streaming import processors as P
 from keyedflow.streaming.runner import read_batches, run_available, write_batch
 
-# How long after arrival a redelivered copy may still come; it bounds the deduplication state.
-REDELIVERY_WINDOW = "10 minutes"
 
-
-def deduplicated(feed: DataFrame, delay: str = REDELIVERY_WINDOW) -> DataFrame:
-    """One row per delivery of a streamed feed, with bounded state."""
-    return feed.withWatermark("arrived_at", delay).dropDuplicates(["seq", "arrived_at"])
+def deduplicated(feed: DataFrame) -> DataFrame:
+    """One row per delivery of a streamed feed, however late its file lands."""
+    return feed.dropDuplicates(["seq", "arrived_at"])
 
 
 def _keyed(df: DataFrame, key: str, step, output: str, state: str) -> DataFrame:

@@ -43,6 +43,19 @@ def test_running_reduce_continues_across_runs(spark, work):
     }
 
 
+def test_files_that_land_late_count_once(spark, work):
+    src, out, ck = (os.path.join(work, p) for p in ("in", "out", "ck"))
+    hour = 3_600_000
+    first = [(1, at(0), "Jan,a,b,x,1"), (2, at(hour), "Jan,a,b,x,2")]
+    late = [(3, at(hour // 3), "Jan,a,b,x,4"), (1, at(0), "Jan,a,b,x,1"), (4, at(hour + 60_000), "Jan,a,b,x,8")]
+    for rows in (first, late, late[:1]):
+        land(spark, src, "profit_feed", rows)
+        J.running_reduce_job(spark, src, out, ck)
+    got = spark.read.parquet(out)
+    assert sorted(r.seq for r in got.collect()) == [1, 2, 3, 4]
+    assert got.agg(F.max("profit_sum")).first()[0] == 15
+
+
 def test_arrival_windows_include_the_last_open_window(spark, work):
     src, out, ck = (os.path.join(work, p) for p in ("in", "out", "ck"))
     land(spark, src, "profit_feed", [(1, at(0), "Jan,bat,sport,x,10"), (2, at(500), "Feb,pen,office,x,7")])
