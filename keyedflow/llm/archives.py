@@ -89,7 +89,7 @@ def write_archives(pages: DataFrame, row: Column, least_bytes: int = 0, root: st
         F.coalesce("page_id", F.lit(0)).alias("page_id"), F.col("page_id").isNotNull().alias("has_page"), "url", "digest", "size",
         response.alias("response"), F.coalesce("first.page_id", F.lit(0)).alias("first_page"), F.col("first.page_id").isNotNull().alias("has_first"),
         F.when(response, F.col("payload")).alias("payload"), parts.alias("part"),
-    )
+    )
     chunks = chunks.withColumn("data", F.substring(F.coalesce("payload", F.lit(b"")), F.col("part") * CHUNK + 1, F.lit(CHUNK))).drop("payload")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.llm import archives, contamination, language_model, licenses, mixing, near_duplicates, neighbours, quality, token_counts, toxicity
@@ -39,7 +39,10 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices per document: places of the fixed phrases, labels of all rules, and the surest find's score."""
     found = licenses.license_finds(_table(spark, data_dir, "documents").select("doc_id", "text"))
     base = F.filter("finds", lambda x: x["always"])
-    labels = lambda finds: F.array_join(F.array_sort(F.array_distinct(F.transform(finds, lambda x: x["label"]))), ",")
+
+    def labels(finds: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(finds, lambda x: x["label"]))), ",")
+
     return found.select(
         "doc_id",
         "n_words",
