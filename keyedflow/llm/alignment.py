@@ -45,3 +45,41 @@ def edits_within(a: np.ndarray, b: np.ndarray, most: int, free_ends: bool = Fals
         if free_ends and any(i >= n for i in reach.values()) or not free_ends and reach.get(m - n, -1) >= n:
             return spent
     return None
+
+
+def edits_in_band(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
+    """The same number as ``edits_within`` without free ends; its cost hardly depends on how many edits there are.
+
+    The cells of the alignment table within ``most`` diagonals are worked out a row at a time, as the bits of whole
+    numbers that tell where neighbouring cells rise or fall by one.
+    """
+    n, m = len(a), len(b)
+    if abs(n - m) > most:
+        return None
+    if not min(n, m, most):
+        return max(n, m) if not min(n, m) else 0 if np.array_equal(a, b) else None
+    width = 2 * most + 1
+    full, top = (1 << width) - 1, 1 << (width - 1)
+    # Row j compares b[j] with a[j - most : j + most + 1]; places outside of a match nothing.
+    padded = np.full(max(n, m) + 2 * most + 1, -1, np.int64)
+    padded[most : most + n] = a
+    windows = np.lib.stride_tricks.sliding_window_view(padded, width)
+    block = max(1, (1 << 20) // width)
+    rises, falls, score, last = (full >> most) << most, 0, most, top >> 1
+    for start in range(0, m, block):
+        equal = np.packbits(windows[start : min(m, start + block)] == b[start : start + block, None], axis=1, bitorder="little")
+        for j, row in enumerate(equal, start):
+            match = int.from_bytes(row.tobytes(), "little")
+            level = ((((match & rises) + rises) ^ rises) | match | falls) & full
+            up, down = falls | (full & ~(level | rises)), level & rises
+            if j < n - most:
+                score += not level & top
+                # The score can still fall by one for each column after the band reaches the end of a.
+                if score > 2 * most + m - n:
+                    return None
+            else:
+                score += bool(up & last) - bool(down & last)
+                last >>= 1
+            level >>= 1
+            rises, falls = down | (full & ~(level | up)), level & up
+    return score if score <= most else None

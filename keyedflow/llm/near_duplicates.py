@@ -3,9 +3,10 @@
 Two texts are linked when at least 80% of the longer one's words survive an alignment of the two; classes are the
 connected groups. Candidates come from sketches: a text's runs of five words, each labelled with how often it occurred
 before, are hashed, and each of 32 sketches keeps the two smallest in text order, so texts agree where they share runs
-in the same order. Texts that agree in a sketch and whose lengths may match form a bucket. Each round compares a
-bucket's members with one of them only, so a bucket costs as many comparisons as it has members; rounds go on, each with
-other centres, until one finds no new link between different classes.
+in the same order. Texts that agree in a sketch and whose lengths may match form a bucket. A first round compares each
+text only with the one it shares most buckets with, which joins most of a large group. Later rounds compare a bucket's
+members with at most ``CENTRES`` of them, so a bucket costs a bounded number of comparisons a member; rounds go on, each
+with other centres, until one finds no new link between different classes.
 
 Equal texts are one node from the start and are never compared. Null texts count as empty. Texts without words are
 only ever equal to each other character by character. Repeated rows and ids each keep their own row.
@@ -21,12 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from keyedflow.llm.alignment import edits_within
+from keyedflow.llm.alignment import edits_in_band, edits_within
 from keyedflow.llm.arrays import Words, mix, slices
 from keyedflow.llm.tables import staged, unused_name
 
 RUN_WORDS = 5
 SKETCHES = 32
+CENTRES = 16
+# From so many words on, looking for a nearly straight alignment first is cheaper.
+LONG_TEXT = 2000
 LEAST_SIMILARITY = 0.8
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -81,18 +85,24 @@ def alike(a: np.ndarray, b: np.ndarray, least: float = LEAST_SIMILARITY) -> bool
     # In any alignment an edit changes at most one word and two pairs of neighbours.
     if _lacking(a, b) > most or _lacking(_neighbours(a), _neighbours(b)) > 2 * most:
         return False
-    return edits_within(a, b, most, lag=30) is not None or edits_within(a, b, most) is not None
+    if longest > LONG_TEXT and edits_within(a, b, most, lag=30) is not None:
+        return True
+    return edits_in_band(a, b, most) is not None
 
 
 def _neighbours(words: np.ndarray) -> np.ndarray:
-    return words[:-1].astype(np.uint64) << np.uint64(32) | words[1:].astype(np.uint64)
+    return words[:-1] * np.uint32(0x9E3779B1) + words[1:]
 
 
 def _lacking(a: np.ndarray, b: np.ndarray) -> int:
-    """How many items, counted with repeats, the other sequence lacks; the larger of both directions."""
-    both, where = np.unique(np.concatenate([a, b]), return_inverse=True)
-    counts = np.bincount(where[: len(a)], minlength=len(both)) - np.bincount(where[len(a) :], minlength=len(both))
-    return max(counts[counts > 0].sum(), -counts[counts < 0].sum())
+    """At least how many items, counted with repeats, the other sequence lacks; the larger of both directions.
+
+    Items are counted in hashed bins, so a few that differ may pass for equal, never the other way round.
+    """
+    bins = 1 << (2 * (len(a) + len(b))).bit_length()
+    counts = np.bincount(a & np.uint32(bins - 1), minlength=bins) - np.bincount(b & np.uint32(bins - 1), minlength=bins)
+    more, total = int(np.abs(counts).sum()), len(a) - len(b)
+    return (more + abs(total)) // 2
 
 
 @F.pandas_udf(BooleanType())
@@ -141,18 +151,24 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     classes = tried = None
     turn = 0
     while True:
-        # One order of all texts a round, so that a text meets the same few centres in all its buckets.
-        centre = F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn)))
-        centres = own.groupBy("bucket").agg(centre.alias("c"), F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
-        pairs = own.join(centres, "bucket").filter("root <> c.root")
-        pairs = pairs.select(F.col("node").alias("a"), "root", F.col("c.node").alias("b"), F.col("c.root").alias("other")).distinct()
+        # Few orders of all texts a round, so that a text meets the same few centres in all its buckets.
+        orders = [F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn), F.lit(k))) for k in range(CENTRES)]
+        centres = own.groupBy("bucket").agg(F.array_distinct(F.array(*orders)).alias("c"), F.min("root").alias("x"), F.max("root").alias("y"))
+        pairs = own.join(centres.filter("x <> y"), "bucket").select("node", "root", F.explode("c").alias("c")).filter("root <> c.root")
+        pairs = pairs.select(F.col("node").alias("a"), "root", F.col("c.node").alias("b"), F.col("c.root").alias("other"))
+        if turn:
+            pairs = pairs.distinct()
+        else:
+            # The text that shares most buckets: large groups mostly join up after one comparison a text.
+            pairs = pairs.groupBy("a", "root", "b", "other").count()
+            pairs = pairs.groupBy("a").agg(F.max_by(F.struct("a", "root", "b", "other"), F.struct("count", "b")).alias("p")).select("p.*")
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = staged(pairs, "candidates")
         left, right = codes.toDF("a", "left"), codes.toDF("b", "right")
         linked = pairs.join(left, "a").join(right, "b").withColumn("linked", _linked("left", "right"))
         links = staged(linked.filter("linked").select(F.col("root").alias("a"), F.col("other").alias("b")).distinct(), "links")
-        if links.isEmpty():
+        if turn and links.isEmpty():
             break
         # Links join classes of earlier rounds, so each round's graph holds only what is new.
         merged = connected(links).withColumnRenamed("root", "next")
