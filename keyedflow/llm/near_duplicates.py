@@ -28,7 +28,7 @@ from keyedflow.llm.tables import staged, unused_name
 
 RUN_WORDS = 5
 SKETCHES = 32
-CENTRES = 16
+CENTRES = 4
 # From so many words on, looking for a nearly straight alignment first is cheaper.
 LONG_TEXT = 2000
 LEAST_SIMILARITY = 0.8
