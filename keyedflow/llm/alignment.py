@@ -59,13 +59,13 @@ def edits_in_band(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
     if not min(n, m, most):
         return max(n, m) if not min(n, m) else 0 if np.array_equal(a, b) else None
     width = 2 * most + 1
-    full, top = (1 << width) - 1, 1 << (width - 1)
+    full, top, last = (1 << width) - 1, 1 << (width - 1), 1 << (most + min(n, most) - 1)
     # Row j compares b[j] with a[j - most : j + most + 1]; places outside of a match nothing.
     padded = np.full(max(n, m) + 2 * most + 1, -1, np.int64)
     padded[most : most + n] = a
     windows = np.lib.stride_tricks.sliding_window_view(padded, width)
     block = max(1, (1 << 20) // width)
-    rises, falls, score, last = (full >> most) << most, 0, most, top >> 1
+    rises, falls, score = (full >> most) << most, 0, min(n, most)
     for start in range(0, m, block):
         equal = np.packbits(windows[start : min(m, start + block)] == b[start : start + block, None], axis=1, bitorder="little")
         for j, row in enumerate(equal, start):
