@@ -72,8 +72,8 @@ def _word_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for first, run in slices(batch["text"].tolist()):
             words = Words(run)
             codes = words.hashes.astype(np.uint32)
-            nodes = batch["node"].iloc[first : first + len(run)]
-            yield pd.DataFrame({"node": nodes.array, "codes": [codes[a:b].tobytes() for a, b in zip(words.offsets[:-1], words.offsets[1:], strict=True)]})
+            ids = batch["id"].iloc[first : first + len(run)]
+            yield pd.DataFrame({"id": ids.array, "codes": [codes[a:b].tobytes() for a, b in zip(words.offsets[:-1], words.offsets[1:], strict=True)]})
 
 
 def alike(a: np.ndarray, b: np.ndarray, least: float = LEAST_SIMILARITY) -> bool:
@@ -137,33 +137,34 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     node = F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
     texts = docs.select(node.alias("node"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     found = texts.mapInPandas(_sketches, "node binary, words long, sketch array<long>").filter("words > 0")
-    found = staged(found.groupBy("node").agg(F.first("words").alias("words"), F.first("sketch").alias("sketch")), "sketches")
+    found = found.groupBy("node").agg(F.first("words").alias("words"), F.first("sketch").alias("sketch"))
+    # The rounds use short numbers for the texts; sorting makes reruns number them alike.
+    found = staged(found.sortWithinPartitions("node").withColumn("id", F.monotonically_increasing_id()), "sketches")
     # Most sketches stand alone; the others' texts are sorted into buckets by length, neighbouring classes overlapping.
     size = F.floor(F.log(1 / LEAST_SIMILARITY, F.col("words"))).cast("long")
-    values = found.select("node", size.alias("size"), F.explode("sketch").alias("value"))
+    values = found.select("id", size.alias("size"), F.explode("sketch").alias("value"))
     common = values.groupBy("value").count().filter("count > 1").select("value")
     sizes = F.explode(F.array(F.xxhash64("value", "size"), F.xxhash64("value", F.col("size") + 1)))
-    rows = staged(values.join(common, "value").select("node", sizes.alias("bucket")), "buckets")
-    codes = texts.join(rows.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-    codes = staged(codes.mapInPandas(_word_codes, "node binary, codes binary"), "words")
+    rows = staged(values.join(common, "value").select("id", F.col("id").alias("root"), sizes.alias("bucket")), "buckets")
+    classes = staged(rows.select("id", "root").distinct(), "classes")
+    compared = found.select("node", "id").join(classes.select("id"), "id", "left_semi")
+    codes = texts.join(compared, "node").dropDuplicates(["node"]).select("id", "text")
+    codes = staged(codes.mapInPandas(_word_codes, "id long, codes binary"), "words")
 
-    own = rows.withColumn("root", F.col("node"))
-    classes = tried = None
+    tried = None
     turn = 0
     while True:
         # Few orders of all texts a round, so that a text meets the same few centres in all its buckets.
-        orders = [F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn), F.lit(k))) for k in range(CENTRES)]
-        centres = own.groupBy("bucket").agg(F.array_distinct(F.array(*orders)).alias("c"), F.min("root").alias("x"), F.max("root").alias("y"))
-        pairs = own.join(centres.filter("x <> y"), "bucket").select("node", "root", F.explode("c").alias("c")).filter("root <> c.root")
-        pairs = pairs.select(F.col("node").alias("a"), "root", F.col("c.node").alias("b"), F.col("c.root").alias("other"))
+        orders = [F.min_by(F.struct("id", "root"), F.xxhash64("id", F.lit(turn), F.lit(k))) for k in range(CENTRES)]
+        centres = rows.groupBy("bucket").agg(F.array_distinct(F.array(*orders)).alias("c"))
+        pairs = rows.join(centres, "bucket").select("id", "root", F.explode("c").alias("c")).filter("root <> c.root")
+        pairs = pairs.select(F.col("id").alias("a"), "root", F.col("c.id").alias("b"), F.col("c.root").alias("other"))
         if turn:
-            pairs = pairs.distinct()
+            pairs = pairs.distinct().join(tried, ["a", "b"], "left_anti")
         else:
             # The text that shares most buckets: large groups mostly join up after one comparison a text.
             pairs = pairs.groupBy("a", "root", "b", "other").count()
             pairs = pairs.groupBy("a").agg(F.max_by(F.struct("a", "root", "b", "other"), F.struct("count", "b")).alias("p")).select("p.*")
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = staged(pairs, "candidates")
         left, right = codes.toDF("a", "left"), codes.toDF("b", "right")
         linked = pairs.join(left, "a").join(right, "b").withColumn("linked", _linked("left", "right"))
@@ -171,16 +172,23 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text") -> DataFrame:
         if turn and links.isEmpty():
             break
         # Links join classes of earlier rounds, so each round's graph holds only what is new.
-        merged = connected(links).withColumnRenamed("root", "next")
-        before = rows.select("node").distinct().withColumn("root", F.col("node")) if classes is None else classes
-        after = before.join(merged.withColumnRenamed("node", "root"), "root", "left")
-        classes = staged(after.select("node", F.coalesce("next", "root").alias("root")), "classes")
-        own = rows.join(classes, "node")
+        merged = connected(links).toDF("root", "next")
+        moved = F.coalesce("next", "root").alias("root")
+        classes = staged(classes.join(merged, "root", "left").select("id", moved), "classes")
+        rows = _unsettled(rows.join(merged, "root", "left").select("id", moved, "bucket"))
         tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
         turn += 1
+
+    named = found.select("node", "id").join(classes, "id").select("node", "root")
+    names = named.groupBy("root").agg(F.min("node").alias("name"))
     out = docs.withColumn(key := unused_name(docs, "node"), node)
-    if classes is None:
-        return out.withColumn(unused_name(out, "class"), F.col(key))
-    classes = classes.select(F.col("node").alias(own := unused_name(out, "own_node")), F.col("root").alias(root := unused_name(out, "root")))
-    joined = out.join(classes, out[key] == classes[own], "left")
-    return joined.withColumn(unused_name(out, "class"), F.coalesce(root, key)).drop(own, root)
+    own, name = unused_name(out, "own_node"), unused_name(out, "name")
+    named = named.join(names, "root").select(F.col("node").alias(own), F.col("name").alias(name))
+    joined = out.join(named, out[key] == named[own], "left")
+    return joined.withColumn(unused_name(out, "class"), F.coalesce(name, key)).drop(own, name)
+
+
+def _unsettled(rows: DataFrame) -> DataFrame:
+    """The rows of buckets that hold more than one class; the others can give no new link in any later round."""
+    several = rows.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
+    return staged(rows.join(several.select("bucket"), "bucket", "left_semi"), "buckets")
