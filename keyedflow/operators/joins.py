@@ -2,8 +2,8 @@
 
 Without a strategy the planner chooses (broadcasting a side only when its measured size is under
 ``spark.sql.autoBroadcastJoinThreshold``; adaptive execution re-checks sizes at run time and splits skewed
-partitions of a sort-merge join). A strategy forces a plan for one side, and should only be given for a side whose
-size is known to fit.
+partitions of a sort-merge join). A strategy asks for a plan for one side. A side is only broadcast after its rows were
+measured and found small enough; otherwise the planner chooses.
 """
 
 from __future__ import annotations
@@ -11,6 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The largest side, in bytes of its rows as text, that a strategy may broadcast.
+BROADCAST_BYTES = 64 << 20
 
 # Strategy name -> (hint, side the hint is put on).
 STRATEGIES = {
@@ -22,12 +26,25 @@ STRATEGIES = {
 }
 
 
+def fits(df: DataFrame, most_bytes: int) -> bool:
+    """Whether the rows of ``df``, written as text, take at most ``most_bytes``; one distributed sum finds out."""
+    return (df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= most_bytes
+
+
 def equi_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", strategy: str | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    strategy: str | None = None,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join on equal key columns. ``strategy`` is None (planner's choice) or one of :data:`STRATEGIES`."""
+    """Join on equal key columns. ``strategy`` is None (planner's choice) or one of :data:`STRATEGIES`; a side larger
+    than ``broadcast_bytes`` is not broadcast on request."""
     if strategy is not None:
         hint, side = STRATEGIES[strategy]
+        if hint == "broadcast" and not fits(left if side == "left" else right, broadcast_bytes):
+            return left.join(right, on=on, how=how)
         if side in ("left", "both"):
             left = left.hint(hint)
         if side in ("right", "both"):

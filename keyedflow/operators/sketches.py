@@ -1,61 +1,28 @@
-"""Frequent items in one pass with bounded memory (Misra-Gries summaries, merged).
+"""Frequent items in one pass with bounded memory.
 
-Each task keeps at most ``k = ceil(1 / error)`` counters over its rows (Misra and Gries, 1982), folding in one Arrow
-batch at a time; the per-task summaries are then added up by key. A Misra-Gries count never exceeds the true
-count and is low by at most ``n / (k + 1)`` for a task of ``n`` rows, so the summed estimates are low by at most
-``N / (k + 1) < error * N`` overall (mergeable summaries, Agarwal et al., 2012). Reporting every item whose
-estimate reaches ``(support - error) * N`` therefore returns every item with true share ``support`` or more and
-none below ``support - error``.
+The built-in frequent-items sketch keeps a fixed number of counters per task and merges them, so one aggregate gives
+both the candidates and the number of rows. Its counts are never low, and high by at most 3.5 rows in as many as the
+sketch has counters.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries step: keep at most ``k`` counters by subtracting the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summaries(k: int, column: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[column]
-            total += len(values)
-            counts = values.value_counts(dropna=True)
-            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame(
-            {"item": summary.index.astype(object), "n": summary.values.astype("int64"), "is_total": False}
-        )
-        yield pd.concat(
-            [out, pd.DataFrame({"item": [None], "n": [total], "is_total": [True]})], ignore_index=True
-        )
-
-    return run
-
-
 def frequent_items(df: DataFrame, column: str, *, support: float, error: float) -> DataFrame:
-    """Items of string ``column`` with an estimated share of at least ``support - error``: item column and
-    ``count_estimate`` (a lower bound within ``error * N`` of the true count)."""
+    """Items of ``column`` that make up at least ``support`` of all rows: the item and ``count_estimate``, which is
+    above the true count by at most ``error`` of all rows. No item with a true share below ``support - error`` is
+    returned. Nulls count as rows, but are no items."""
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
-    k = math.ceil(1 / error)
-    parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _summaries(k, column), "item string, n long, is_total boolean"
-    )
-    total = parts.filter("is_total").agg(F.sum("n")).scalar()
-    merged = parts.filter(~F.col("is_total")).groupBy("item").agg(F.sum("n").alias("count_estimate"))
-    out = merged.filter(F.col("count_estimate") >= F.lit(support - error) * total)
-    return out.select(F.col("item").alias(column), "count_estimate")
+    # One place more than items can reach the share, as nulls may take one.
+    most = math.ceil(1 / (support - error)) + 1
+    counters = max(most, math.ceil(3.5 / error))
+    top = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(counters))
+    found = df.agg(F.count(F.lit(1)).alias("total"), top.alias("top")).select("total", F.explode("top").alias("t"))
+    found = found.filter(F.col("t.item").isNotNull() & (F.col("t.count") >= support * F.col("total")))
+    return found.select(F.col("t.item").alias(column), F.col("t.count").alias("count_estimate"))

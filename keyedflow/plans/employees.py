@@ -258,8 +258,10 @@ def upsert_resignations(spark: SparkSession, table_path: str, batch: DataFrame,
 
 
 def resignation_list_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """The resignation list keyed by employee id, merged into a stored table (a new one unless given)."""
+    """The resignation list keyed by employee id, merged into a stored table (a new one unless given): each call adds
+    the next version, so ids of earlier calls stay."""
     path = table_path or fresh_dir(spark, "resignation_list")
     resignations = read_table(spark, data_dir, "resignations")
-    upsert_resignations(spark, path, resignations, 0)
+    latest = read_batches(spark, path, RESIGNATION_LIST_SCHEMA).agg(F.max("batch_id")).first()[0]
+    upsert_resignations(spark, path, resignations, 0 if latest is None else latest + 1)
     return stored_list(spark, path)

@@ -84,8 +84,8 @@ SELECT file_name, count(*) AS lines, count(DISTINCT line) AS distinct_lines FROM
 def approx_frequent_lines(
     spark: SparkSession, data_dir: str, support: float = 0.01, error: float = 0.001
 ) -> DataFrame:
-    """Lines making up at least ``support`` of all lines, with counts that are low by at most ``error`` of all
-    lines, from one pass of bounded-memory summaries (no line below ``support - error`` is reported)."""
+    """Lines making up at least ``support`` of all lines, with counts that are high by at most ``error`` of all
+    lines, from one pass with bounded memory (no line below ``support - error`` is reported)."""
     rows = read_table(spark, data_dir, "text_lines").select("line")
     return frequent_items(rows, "line", support=support, error=error).select(
         "line", F.col("count_estimate").cast("bigint").alias("count_estimate")

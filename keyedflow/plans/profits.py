@@ -79,7 +79,7 @@ def profit_line_parse(spark: SparkSession, data_dir: str, output_path: str | Non
     line never fails the job."""
     path = output_path or fresh_dir(spark, "profit_parsed")
     f = with_fields(read_table(spark, data_dir, "profit_feed")).withColumn("outcome", outcome())
-    f.select(
+    f = f.select(
         "seq",
         "arrived_at",
         "line",
@@ -88,8 +88,9 @@ def profit_line_parse(spark: SparkSession, data_dir: str, output_path: str | Non
         field(F.col("__f"), 3).alias("category"),
         "profit",
         "outcome",
-    ).write.mode("overwrite").partitionBy("outcome").parquet(path)
-    parsed = spark.read.parquet(path)
+    )
+    f.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    parsed = spark.read.schema(f.schema).parquet(path)
     return parsed.filter(F.col("outcome") == "valid").select(
         "seq", "arrived_at", "month", "product", "category", "profit"
     )

@@ -29,6 +29,9 @@ ARRIVAL = ["arrived_at", "seq"]
 # Running aggregates in arrival order scan one slice of arrival time per task and key.
 ARRIVAL_BUCKET_SECONDS = 60.0
 
+# The years 1 to 9999 in epoch milliseconds.
+FIRST_EVENT_MS, LAST_EVENT_MS = -62_135_596_800_000, 253_402_300_799_999
+
 
 def arrival_bucket():
     return time_bucket("arrived_at", ARRIVAL_BUCKET_SECONDS)
@@ -48,22 +51,28 @@ def typed(raw: DataFrame, dedup: bool = True) -> DataFrame:
     return (deliveries(raw) if dedup else raw).withColumn("value", strict_int("reading", 64))
 
 
+def has_event_time() -> F.Column:
+    """Whether ``event_ms`` is a moment of the years 1 to 9999, the range of a timestamp; false for null."""
+    return F.coalesce(F.col("event_ms").between(FIRST_EVENT_MS, LAST_EVENT_MS), F.lit(False))
+
+
 def reading_problem() -> F.Column:
     """The first reason a delivery cannot be used as a valid reading, or null."""
     return (
         F.when(F.col("sensor_id").isNull(), F.lit("no_sensor"))
         .when(F.col("event_ms").isNull(), F.lit("no_event_time"))
+        .when(~has_event_time(), F.lit("bad_event_time"))
         .when(strict_int("reading", 64).isNull(), F.lit("bad_reading"))
     )
 
 
 def valid(raw: DataFrame, dedup: bool = True) -> DataFrame:
     t = typed(raw, dedup)
-    return t.filter(F.col("sensor_id").isNotNull() & F.col("event_ms").isNotNull() & F.col("value").isNotNull())
+    return t.filter(F.col("sensor_id").isNotNull() & has_event_time() & F.col("value").isNotNull())
 
 
 def timed(raw: DataFrame, dedup: bool = True) -> DataFrame:
-    return typed(raw, dedup).filter(F.col("event_ms").isNotNull() & F.col("value").isNotNull())
+    return typed(raw, dedup).filter(has_event_time() & F.col("value").isNotNull())
 
 
 def counted(raw: DataFrame, dedup: bool = True) -> DataFrame:
@@ -101,10 +110,9 @@ def reading_parse(spark: SparkSession, data_dir: str, output_path: str | None =
     path = output_path or fresh_dir(spark, "readings_parsed")
     d = typed(read_table(spark, data_dir, "readings"))
     outcome = F.coalesce(reading_problem(), F.lit("valid"))
-    d.withColumn("event_time", ms_to_timestamp("event_ms")).withColumn("outcome", outcome).write.mode(
-        "overwrite"
-    ).partitionBy("outcome").parquet(path)
-    parsed = spark.read.parquet(path)
+    d = d.withColumn("event_time", F.when(has_event_time(), ms_to_timestamp("event_ms"))).withColumn("outcome", outcome)
+    d.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    parsed = spark.read.schema(d.schema).parquet(path)
     return parsed.filter(F.col("outcome") == "valid").select("seq", "arrived_at", "sensor_id", "event_time", "value")
 
 
@@ -113,7 +121,7 @@ WITH d AS (SELECT DISTINCT * FROM readings),
 t AS (SELECT *, CASE WHEN regexp_full_match(trim(reading), '-?[0-9]+')
                      THEN TRY_CAST(trim(reading) AS BIGINT) END AS value FROM d)
 SELECT seq, arrived_at, sensor_id, epoch_ms(event_ms) AS event_time, value
-FROM t WHERE sensor_id IS NOT NULL AND event_ms IS NOT NULL AND value IS NOT NULL
+FROM t WHERE sensor_id IS NOT NULL AND event_ms BETWEEN -62135596800000 AND 253402300799999 AND value IS NOT NULL
 """
 
 
@@ -359,7 +367,8 @@ def approx_distinct_sensors_per_window(
     spark: SparkSession, data_dir: str, size_ms: int = 60000, rsd: float = 0.01
 ) -> DataFrame:
     """Estimated distinct sensors per event-time window (HyperLogLog++, relative error ``rsd``)."""
-    rows = valid(read_table(spark, data_dir, "readings"))
+    # Redelivered copies don't change a distinct count.
+    rows = valid(read_table(spark, data_dir, "readings"), dedup=False)
     start = window_start_ms("event_ms", size_ms)
     agg = rows.groupBy(start.alias("ws")).agg(F.approx_count_distinct("sensor_id", rsd).alias("sensors"))
     return agg.select(
@@ -562,6 +571,7 @@ def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 READING_QUARANTINE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM readings),
 r AS (SELECT *, CASE WHEN sensor_id IS NULL THEN 'no_sensor' WHEN event_ms IS NULL THEN 'no_event_time'
+                     WHEN event_ms NOT BETWEEN -62135596800000 AND 253402300799999 THEN 'bad_event_time'
                      WHEN NOT coalesce(regexp_full_match(trim(reading), '-?[0-9]+')
                                        AND TRY_CAST(trim(reading) AS BIGINT) IS NOT NULL, false) THEN 'bad_reading'
                 END AS reason FROM d)

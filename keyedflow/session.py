@@ -55,7 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="keyedflow-")
         sc.setCheckpointDir(root)
     root = sc.getCheckpointDir() or root
-    if root.startswith("file:"):
+    if root.startswith("file:") and sc.master.startswith("local"):
         root = root[len("file:"):]
     return root
 

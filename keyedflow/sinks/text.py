@@ -53,7 +53,7 @@ def write_tuples(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
 
 def file_row_counts(spark, path: str) -> DataFrame:
     """One row per text file under ``path``: file_path and its number of lines."""
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_path"))
+    lines = spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_path").alias("file_path"))
     return lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("row_count"))
 
 

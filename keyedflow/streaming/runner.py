@@ -39,7 +39,9 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
     full_schema = f"{schema}, batch_id BIGINT"
     try:
         df = spark.read.schema(full_schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full_schema)
     if before is not None:
         df = df.filter(df.batch_id < before)

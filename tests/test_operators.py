@@ -130,7 +130,7 @@ def test_frequent_items_guarantee_on_skewed_data(spark):
     truth = pd.Series(words).value_counts()
     assert {"hot", "warm"} <= set(got)
     for w, c in got.items():
-        assert truth[w] >= 0.009 * n and 0 <= truth[w] - c <= 0.001 * n
+        assert truth[w] >= 0.009 * n and 0 <= c - truth[w] <= 0.001 * n
 
 
 @pytest.mark.parametrize(
