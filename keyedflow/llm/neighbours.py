@@ -22,6 +22,7 @@ DIRECTIONS = 128
 # Share of a unit normal within one standard deviation, less 2.5 standard errors of that share.
 LEAST_COLLISIONS = int(DIRECTIONS * 0.683 - 2.5 * (DIRECTIONS * 0.683 * 0.317) ** 0.5)
 RADII = [0.05, *(0.5 * 1.2**k for k in range(9))]
+_EDGES = np.array([*(-r for r in RADII), *RADII])
 BLOCK = 1 << 15
 QUERY_BLOCK = 20_000
 
@@ -48,24 +49,37 @@ class Block:
         self.sorted = np.take_along_axis(projected, order, 1)
         self.ranks = np.empty(order.shape, np.uint16)
         np.put_along_axis(self.ranks, order, np.arange(order.shape[1], dtype=np.uint16)[None, :], 1)
+        # Used again by every query: new arrays of this size would cost more than the counting itself.
+        self._shifted, self._inside = np.empty_like(self.ranks), np.empty(order.shape, bool)
+
+    def _collisions(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """For each vector the number of directions in which its rank lies in the window."""
+        wide = np.minimum(high - low, 65535).astype(np.uint16)
+        np.subtract(self.ranks, low.astype(np.uint16)[:, None], out=self._shifted)
+        np.less(self._shifted, wide[:, None], out=self._inside)
+        return np.add.reduce(self._inside.view(np.uint8), axis=0, dtype=np.uint8)
 
     def nearest(self, query: np.ndarray, unit: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k nearest found, nearest first."""
         centre = unit @ self.directions
-        near, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for radius in RADII:
-            low = np.array([np.searchsorted(a, c - radius) for a, c in zip(self.sorted, centre, strict=True)])
-            high = np.array([np.searchsorted(a, c + radius, "right") for a, c in zip(self.sorted, centre, strict=True)])
-            wide = np.minimum(high - low, 65535).astype(np.uint16)
-            inside = (self.ranks - low.astype(np.uint16)[:, None]) < wide[:, None]
-            near = np.flatnonzero(inside.sum(0, dtype=np.uint8) >= LEAST_COLLISIONS)
-            if len(near) < k and radius != RADII[-1]:
-                continue
-            if radius == RADII[-1]:
+        # The windows of all radii, with one search of each array.
+        edges = centre[:, None] + _EDGES
+        places = np.array([np.searchsorted(a, e) for a, e in zip(self.sorted, edges, strict=True)])
+        cosines = np.full(len(self.ids), np.nan)
+        near = np.zeros(0, np.int64)
+        for step, radius in enumerate(RADII):
+            last = step == len(RADII) - 1
+            if last:
                 near = np.arange(len(self.ids))
-            cosines = self.unit[near] @ unit
-            if len(near) >= k and 2 - 2 * np.partition(cosines, -k)[-k] <= radius**2:
+            else:
+                near = np.flatnonzero(self._collisions(places[:, step], places[:, step + len(RADII)]) >= LEAST_COLLISIONS)
+                if len(near) < k:
+                    continue
+            new = near[np.isnan(cosines[near])]
+            cosines[new] = self.unit[new] @ unit
+            if last or 2 - 2 * np.partition(cosines[near], -k)[-k] <= radius**2:
                 break
+        cosines = cosines[near]
         best = np.lexsort((self.ids[near], -cosines))[:k]
         return near[best], cosines[best]
 
