@@ -74,7 +74,7 @@ FRAMES = [
     ("(?:the )?{} licen[cs]e", 2, 0.7),
     ("{}", 1, 0.5),
 ]
-GATE = r"(?i)licen[cs]e|spdx|released|distributed|available|published|\bcc[^a-z0-9\x80-\x{10FFFF}]+by|gpl|cc0|wtfpl"
+GATE = r"(?i)licen[cs]e|spdx|released|distributed|available|published|(?<![a-z0-9\x80-\x{10FFFF}])cc[^a-z0-9\x80-\x{10FFFF}]+by|gpl|cc0|wtfpl"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _OTHER = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
