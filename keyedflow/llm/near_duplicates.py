@@ -5,8 +5,10 @@ connected groups. Candidates come from sketches: a text's runs of five words, ea
 before, are hashed, and each of 32 sketches keeps the two smallest in text order, so texts agree where they share runs
 in the same order. Texts that agree in a sketch and whose lengths may match form a bucket. A first round compares each
 text only with the one it shares most buckets with, which joins most of a large group. Later rounds compare a bucket's
-members with at most ``CENTRES`` of them, so a bucket costs a bounded number of comparisons a member; rounds go on, each
-with other centres, until one finds no new link between different classes.
+members with ``CENTRES`` of them, each round with others, as long as that still joins many classes. At the end every pair
+that shares a bucket, is still in different classes and was not compared yet is compared. Large buckets, whose texts may
+have no more than a frequent passage in common, are split for that by the texts' rarer word pairs, in a way that never
+parts two texts that can be linked.
 
 Equal texts are one node from the start and are never compared. Null texts count as empty. Texts without words are
 only ever equal to each other character by character. Repeated rows and ids each keep their own row.
@@ -29,12 +31,27 @@ from keyedflow.llm.tables import staged, unused_name
 RUN_WORDS = 5
 SKETCHES = 32
 CENTRES = 4
+# Rounds with centres end when fewer than one comparison in so many gives a link.
+WORTHWHILE = 20
+# Buckets of up to so many texts are compared pair by pair without being split.
+SMALL_BUCKET = 16
+RARITY_BINS = 1 << 20
 # From so many words on, looking for a nearly straight alignment first is cheaper.
 LONG_TEXT = 2000
 LEAST_SIMILARITY = 0.8
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def _numbered(runs: np.ndarray) -> np.ndarray:
+    """Each value hashed with how often it occurred before, so that repeats differ."""
+    order = np.argsort(runs, kind="stable")
+    new = np.diff(runs[order], prepend=~runs[order[:1]]) != 0
+    first = np.maximum.accumulate(np.where(new, np.arange(len(runs)), 0))
+    out = runs.copy()
+    out[order] += (np.arange(len(runs)) - first).astype(np.uint64)
+    return mix(out)
+
+
 def order_sketch(words: np.ndarray) -> np.ndarray:
     """The sketches of one text from its hashed words; none for a text without words."""
     if not len(words):
@@ -43,11 +60,7 @@ def order_sketch(words: np.ndarray) -> np.ndarray:
     runs = np.zeros(len(words) - size + 1, np.uint64)
     for k in range(size):
         runs = mix(runs + words[k : k + len(runs)])
-    order = np.argsort(runs, kind="stable")
-    new = np.diff(runs[order], prepend=~runs[order[:1]]) != 0
-    first = np.maximum.accumulate(np.where(new, np.arange(len(runs)), 0))
-    runs[order] += (np.arange(len(runs)) - first).astype(np.uint64)
-    runs = mix(runs)
+    runs = _numbered(runs)
     ranks = runs[None, :] * _SEEDS[:, None]
     row = np.arange(SKETCHES)
     one = ranks.argmin(1)
@@ -105,6 +118,72 @@ def _lacking(a: np.ndarray, b: np.ndarray) -> int:
     return (more + abs(total)) // 2
 
 
+def word_pairs(words: np.ndarray) -> np.ndarray:
+    """Hashes of each word with the one before it, repeats numbered; as many as there are words."""
+    before = np.concatenate([np.zeros(1, np.uint64), words[:-1].astype(np.uint64)])
+    return _numbered(mix(before << np.uint64(32) | words.astype(np.uint64)))
+
+
+def rarest(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many of a text's rarest word pairs that any text it can be linked with has one of them among its own.
+
+    An edit changes at most two word pairs, so each of two linked texts has at most ``lost`` pairs that the other lacks.
+    Of the pairs in both, the first in an order common to all texts is then among the first ``lost + 1`` of each.
+    """
+    lost = 2 * int(len(pairs) * (1 / LEAST_SIMILARITY - 1) + 1e-6)
+    return pairs[np.lexsort((pairs, counts[_bins(pairs)]))[: lost + 1]]
+
+
+def _bins(pairs: np.ndarray) -> np.ndarray:
+    return (pairs & np.uint64(RARITY_BINS - 1)).astype(np.int64)
+
+
+def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = np.zeros(RARITY_BINS, np.int64)
+    for batch in batches:
+        for codes in batch["codes"]:
+            np.add.at(counts, _bins(word_pairs(np.frombuffer(codes, np.uint32))), 1)
+    used = np.flatnonzero(counts)
+    yield pd.DataFrame({"bin": used, "n": counts[used]})
+
+
+def _rare_pairs(codes: DataFrame) -> DataFrame:
+    """(id, pair): the rarest word pairs of each text, by counts over all these texts."""
+    spark = codes.sparkSession
+    found = codes.select("codes").mapInPandas(_pair_counts, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(RARITY_BINS, np.int64)
+    counts[found["bin"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    shared = spark.sparkContext.broadcast(counts)
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pairs = [rarest(word_pairs(np.frombuffer(x, np.uint32)), shared.value).view(np.int64) for x in batch["codes"]]
+            yield pd.DataFrame({"id": batch["id"], "pairs": pairs})
+
+    return codes.mapInPandas(pick, "id long, pairs array<long>").select("id", F.explode("pairs").alias("pair"))
+
+
+def _open_pairs(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """(a, root, b, other): all pairs of texts of different classes that share a bucket and can be linked."""
+    sizes = rows.groupBy("bucket").agg((F.count("*") > SMALL_BUCKET).alias("large"))
+    rows = staged(rows.join(sizes, "bucket"), "open_buckets")
+    large = rows.filter("large")
+    own = large.select("id", "root").distinct()
+    rare = staged(_rare_pairs(codes.join(own.select("id"), "id", "left_semi")).join(own, "id"), "rare_pairs")
+    common = rare.groupBy("pair").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
+    rare = rare.join(common.select("pair"), "pair", "left_semi").select("id", "pair")
+    parts = large.join(rare, "id").select("id", "root", F.xxhash64("bucket", "pair").alias("part"))
+    parts = parts.union(rows.filter("not large").select("id", "root", F.col("bucket").alias("part")))
+    # Two texts of different classes are never both in the part's largest class, so one side can do without it.
+    classes = parts.groupBy("part", "root").count().groupBy("part")
+    classes = classes.agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
+    parts = staged(parts.join(classes.select("part", "largest"), "part"), "parts")
+    one = parts.filter("root <> largest").select("part", F.struct("id", "root").alias("x"))
+    both = one.join(parts.select("part", F.struct("id", "root").alias("y")), "part").filter("x.root <> y.root")
+    both = both.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+    return both.select(F.col("x.id").alias("a"), F.col("x.root").alias("root"), F.col("y.id").alias("b"), F.col("y.root").alias("other"))
+
+
 @F.pandas_udf(BooleanType())
 def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([alike(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in zip(a, b, strict=True)], dtype=bool)
@@ -153,30 +232,39 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text") -> DataFrame:
 
     tried = None
     turn = 0
+    last = False
     while True:
-        # Few orders of all texts a round, so that a text meets the same few centres in all its buckets.
-        orders = [F.min_by(F.struct("id", "root"), F.xxhash64("id", F.lit(turn), F.lit(k))) for k in range(CENTRES)]
-        centres = rows.groupBy("bucket").agg(F.array_distinct(F.array(*orders)).alias("c"))
-        pairs = rows.join(centres, "bucket").select("id", "root", F.explode("c").alias("c")).filter("root <> c.root")
-        pairs = pairs.select(F.col("id").alias("a"), "root", F.col("c.id").alias("b"), F.col("c.root").alias("other"))
-        if turn:
-            pairs = pairs.distinct().join(tried, ["a", "b"], "left_anti")
+        if last:
+            pairs = _open_pairs(rows, codes)
+            done = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            pairs = pairs.join(done, ["a", "b"], "left_anti")
         else:
-            # The text that shares most buckets: large groups mostly join up after one comparison a text.
-            pairs = pairs.groupBy("a", "root", "b", "other").count()
-            pairs = pairs.groupBy("a").agg(F.max_by(F.struct("a", "root", "b", "other"), F.struct("count", "b")).alias("p")).select("p.*")
+            # Few orders of all texts a round, so that a text meets the same few centres in all its buckets.
+            orders = [F.min_by(F.struct("id", "root"), F.xxhash64("id", F.lit(turn), F.lit(k))) for k in range(CENTRES)]
+            centres = rows.groupBy("bucket").agg(F.array_distinct(F.array(*orders)).alias("c"))
+            pairs = rows.join(centres, "bucket").select("id", "root", F.explode("c").alias("c")).filter("root <> c.root")
+            pairs = pairs.select(F.col("id").alias("a"), "root", F.col("c.id").alias("b"), F.col("c.root").alias("other"))
+            if turn:
+                pairs = pairs.distinct().join(tried, ["a", "b"], "left_anti")
+            else:
+                # The text that shares most buckets: large groups mostly join up after one comparison a text.
+                pairs = pairs.groupBy("a", "root", "b", "other").count()
+                pairs = pairs.groupBy("a").agg(F.max_by(F.struct("a", "root", "b", "other"), F.struct("count", "b")).alias("p")).select("p.*")
         pairs = staged(pairs, "candidates")
         left, right = codes.toDF("a", "left"), codes.toDF("b", "right")
         linked = pairs.join(left, "a").join(right, "b").withColumn("linked", _linked("left", "right"))
         links = staged(linked.filter("linked").select(F.col("root").alias("a"), F.col("other").alias("b")).distinct(), "links")
-        if turn and links.isEmpty():
-            break
         # Links join classes of earlier rounds, so each round's graph holds only what is new.
         merged = connected(links).toDF("root", "next")
         moved = F.coalesce("next", "root").alias("root")
         classes = staged(classes.join(merged, "root", "left").select("id", moved), "classes")
+        if last:
+            break
         rows = _unsettled(rows.join(merged, "root", "left").select("id", moved, "bucket"))
+        if rows.isEmpty():
+            break
         tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
+        last = turn > 0 and links.count() * WORTHWHILE < pairs.count()
         turn += 1
 
     named = found.select("node", "id").join(classes, "id").select("node", "root")
