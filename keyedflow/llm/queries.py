@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm import archives, contamination, language_model, licenses, mixing, near_duplicates, neighbours, quality, token_counts, toxicity
+from keyedflow.llm import archives, contamination, language_model, licenses, mixing, near_duplicates, neighbours, quality, repeated_lines, token_counts, toxicity
 from keyedflow.llm.tables import fold
 
 
@@ -111,3 +111,9 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each whole text under a byte model and a word baseline; one fold is never learnt from."""
     docs = _table(spark, data_dir, "documents").select("doc_id", _held_out(1), "text")
     return language_model.text_probabilities(docs, ~F.col("held_out"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document has and loses because a later one holds them too, and a digest of what stays."""
+    kept = repeated_lines.drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
