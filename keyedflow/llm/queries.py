@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm import archives, contamination, language_model, licenses, mixing, near_duplicates, neighbours, quality, repeated_lines, token_counts, toxicity
+from keyedflow.llm import archives, contamination, language_model, licenses, mixing, near_duplicates, neighbours, quality, repeated_lines, token_counts, toxicity, whitening
 from keyedflow.llm.tables import fold
 
 
@@ -117,3 +117,11 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """How many lines each document has and loses because a later one holds them too, and a digest of what stays."""
     kept = repeated_lines.drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened principal components of every embedding, a row for each."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    found = found.select("vec_id", F.col("count").alias("n"), "deviation", "identity_error", parts)
+    return found.select("vec_id", (F.col("at") + 1).cast("int").alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
