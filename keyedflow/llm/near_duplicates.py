@@ -26,7 +26,8 @@ from pyspark.sql.types import BooleanType
 
 from keyedflow.llm.alignment import edits_in_band, edits_within
 from keyedflow.llm.arrays import Words, mix, slices
-from keyedflow.llm.tables import staged, unused_name
+from keyedflow.llm.tables import added, staged, unused_name
+from keyedflow.session import fresh_dir
 
 RUN_WORDS = 5
 SKETCHES = 32
@@ -35,7 +36,9 @@ CENTRES = 4
 WORTHWHILE = 20
 # Buckets of up to so many texts are compared pair by pair without being split.
 SMALL_BUCKET = 16
-RARITY_BINS = 1 << 20
+RARITY_BINS = 1 << 19
+# Links that one task joins into components.
+TASK_LINKS = 1 << 19
 # From so many words on, looking for a nearly straight alignment first is cheaper.
 LONG_TEXT = 2000
 LEAST_SIMILARITY = 0.8
@@ -189,20 +192,41 @@ def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([alike(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in zip(a, b, strict=True)], dtype=bool)
 
 
-def connected(links: DataFrame, name: str = "components") -> DataFrame:
+def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(node, root) for the links of one task: the least node that these links lead to."""
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = node = above[up]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].tolist(), batch["b"].tolist(), strict=True):
+            a, b = top(a), top(b)
+            above[max(a, b)] = min(a, b)
+    yield pd.DataFrame([(node, top(node)) for node in list(above)], columns=["node", "root"], dtype="int64")
+
+
+def connected(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """(node, root) for every node of the links (a, b): the least node that can be reached from it.
 
-    Each pass hands every node the least root among its neighbours and then its root's root, so long chains shrink
-    by halves; passes stop when nothing changes.
+    Each task joins up to about ``task_links`` links. Where that takes several tasks, passes over their results follow:
+    every node takes the least root among its neighbours and then its root's root, until nothing changes.
     """
-    edges = staged(links.select("a", "b").union(links.select("b", "a")).distinct(), f"{name}_links")
-    roots = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("root"))
+    tasks = links.count() // task_links + 1
+    roots = staged(links.select("a", "b").coalesce(tasks).mapInPandas(_joined, "node long, root long"), "components")
+    if tasks == 1:
+        return roots
+    edges = roots.filter("node <> root").toDF("a", "b")
+    edges = staged(edges.union(edges.select("b", "a")).distinct(), "component_links")
+    roots = roots.groupBy("node").agg(F.min("root").alias("root"))
     while True:
-        roots = staged(roots, name)
+        roots = staged(roots, "components")
         near = edges.join(roots, edges["b"] == roots["node"]).groupBy("a").agg(F.min("root").alias("near"))
-        moved = roots.join(near, roots["node"] == near["a"]).select("node", F.least("root", "near").alias("next"), F.col("root").alias("was"))
+        moved = roots.join(near, roots["node"] == near["a"], "left").select("node", F.least("root", "near").alias("next"), F.col("root").alias("was"))
         jump = roots.select(F.col("node").alias("next"), F.col("root").alias("after"))
-        moved = staged(moved.join(jump, "next", "left").select("node", F.coalesce("after", "next").alias("root"), "was"), name)
+        moved = staged(moved.join(jump, "next").select("node", F.col("after").alias("root"), "was"), "components")
         if moved.filter("root <> was").isEmpty():
             return moved.select("node", "root")
         roots = moved.select("node", "root")
@@ -230,14 +254,13 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     codes = texts.join(compared, "node").dropDuplicates(["node"]).select("id", "text")
     codes = staged(codes.mapInPandas(_word_codes, "id long, codes binary"), "words")
 
-    tried = None
+    tried = fresh_dir(docs.sparkSession, "tried")
     turn = 0
     last = False
     while True:
         if last:
             pairs = _open_pairs(rows, codes)
-            done = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            pairs = pairs.join(done, ["a", "b"], "left_anti")
+            pairs = pairs.join(known, ["a", "b"], "left_anti")
         else:
             # Few orders of all texts a round, so that a text meets the same few centres in all its buckets.
             orders = [F.min_by(F.struct("id", "root"), F.xxhash64("id", F.lit(turn), F.lit(k))) for k in range(CENTRES)]
@@ -245,7 +268,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text") -> DataFrame:
             pairs = rows.join(centres, "bucket").select("id", "root", F.explode("c").alias("c")).filter("root <> c.root")
             pairs = pairs.select(F.col("id").alias("a"), "root", F.col("c.id").alias("b"), F.col("c.root").alias("other"))
             if turn:
-                pairs = pairs.distinct().join(tried, ["a", "b"], "left_anti")
+                pairs = pairs.distinct().join(known, ["a", "b"], "left_anti")
             else:
                 # The text that shares most buckets: large groups mostly join up after one comparison a text.
                 pairs = pairs.groupBy("a", "root", "b", "other").count()
@@ -263,7 +286,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text") -> DataFrame:
         rows = _unsettled(rows.join(merged, "root", "left").select("id", moved, "bucket"))
         if rows.isEmpty():
             break
-        tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
+        known = added(pairs.select("a", "b").union(pairs.select("b", "a")), tried)
         last = turn > 0 and links.count() * WORTHWHILE < pairs.count()
         turn += 1
 

@@ -19,6 +19,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def added(df: DataFrame, path: str) -> DataFrame:
+    """Add the rows of ``df`` to the table in the folder ``path`` and read the whole of it."""
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it in any case."""
     taken = {c.lower() for c in df.columns}
