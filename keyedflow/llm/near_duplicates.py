@@ -287,7 +287,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text") -> DataFrame:
         if rows.isEmpty():
             break
         known = added(pairs.select("a", "b").union(pairs.select("b", "a")), tried)
-        last = turn > 0 and links.count() * WORTHWHILE < pairs.count()
+        last = turn > 0 and links.count() * WORTHWHILE <= pairs.count()
         turn += 1
 
     named = found.select("node", "id").join(classes, "id").select("node", "root")
