@@ -8,7 +8,7 @@ ids are ignored. Arrival order is ``(arrived_at, seq)``; at equal arrival time a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions import before_first, drop_trailing_cr, field, fields
@@ -147,6 +147,53 @@ SELECT department, count(*) AS employees FROM l WHERE emp_id NOT IN (SELECT emp_
 """
 
 
+def headcount_changes(records: DataFrame, resignations: DataFrame) -> DataFrame:
+    """(hour, department, change): employees that a department gains or loses by the end of an hour.
+
+    Of an employee's records of one hour only the last counts. A first record adds one, a record with another department
+    moves the employee, and the first resignation takes them away for good; records from that hour on change nothing.
+    """
+    hour = F.date_trunc("hour", "arrived_at").alias("hour")
+    states = keyed_records(records).groupBy("emp_id", hour).agg(F.max_by("department", F.struct(*ARRIVAL)).alias("department"))
+    left = resignation_ids(resignations).groupBy("emp_id").agg(F.min(F.date_trunc("hour", "arrived_at")).alias("left"))
+    states = states.join(left, "emp_id", "left").filter(F.col("left").isNull() | (F.col("hour") < F.col("left")))
+    by_employee = Window.partitionBy("emp_id").orderBy("hour")
+    states = states.withColumns({"was": F.lag("department").over(by_employee), "next": F.lead("hour").over(by_employee)})
+    moved = F.col("was").isNull() | (F.col("was") != F.col("department"))
+    rows = F.array(
+        F.when(moved, F.struct("hour", "department", F.lit(1).alias("change"))),
+        F.when(moved & F.col("was").isNotNull(), F.struct("hour", F.col("was").alias("department"), F.lit(-1).alias("change"))),
+        F.when(F.col("next").isNull() & F.col("left").isNotNull(), F.struct(F.col("left").alias("hour"), "department", F.lit(-1).alias("change"))),
+    )
+    changes = states.select(F.explode(F.array_compact(rows)).alias("c")).groupBy("c.hour", "c.department")
+    return changes.agg(F.sum("c.change").alias("change"))
+
+
+def headcount_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active employees of each department at the end of every hour in which a record or a resignation arrives."""
+    feeds = [read_table(spark, data_dir, name) for name in ("employee_records", "resignations")]
+    changes = headcount_changes(*feeds)
+    hours = feeds[0].select("arrived_at").union(feeds[1].select("arrived_at")).select(F.date_trunc("hour", "arrived_at").alias("hour")).distinct()
+    # From here on there is one row for each hour and department at most.
+    by_hour = Window.partitionBy("department").orderBy("hour")
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    until = F.coalesce(F.lead("hour").over(by_hour), hours.agg(F.max("hour")).scalar() + one_hour) - one_hour
+    levels = changes.select("department", F.sum("change").over(by_hour).alias("employees"), F.sequence("hour", until, one_hour).alias("hours"))
+    levels = levels.filter("employees > 0").select(F.explode("hours").alias("hour"), "department", "employees")
+    return levels.join(hours, "hour", "left_semi").select((F.col("hour") + one_hour).alias("hour_end"), "department", "employees")
+
+
+HEADCOUNT_HISTORY_SQL = _RECORDS_SQL + """
+, h AS (SELECT DISTINCT date_trunc('hour', arrived_at) + INTERVAL 1 HOUR AS hour_end
+        FROM (SELECT arrived_at FROM employee_records UNION ALL SELECT arrived_at FROM resignations)),
+l AS (SELECT hour_end, emp_id, arg_max(department, (arrived_at, seq)) AS department
+      FROM h JOIN e ON e.arrived_at < hour_end GROUP BY hour_end, emp_id),
+g AS (SELECT emp_id, min(arrived_at) AS gone_at FROM q GROUP BY emp_id)
+SELECT hour_end, department, count(*) AS employees FROM l LEFT JOIN g USING (emp_id)
+WHERE gone_at IS NULL OR gone_at >= hour_end GROUP BY hour_end, department
+"""
+
+
 def department_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department (exact text): records received, records excluded by the whole resignation list, and
     distinct employees resigned whose latest record is in that department."""

@@ -27,12 +27,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", "line_no", "line")
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of text files as they land in ``folder``: file_name and line. For a socket source use
+def stream_lines(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, line_sep: str | None = None
+) -> DataFrame:
+    """Lines of text files as they land in ``folder``: file_name and line. ``line_sep`` is the only line end if given. For
+    a socket source use
     ``spark.readStream.format("socket")`` instead; it cannot be replayed after a failure, a folder can."""
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
     return reader.load(folder).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 

@@ -1,6 +1,6 @@
 """Running incremental streaming jobs and writing micro-batches idempotently.
 
-Jobs run with ``trigger(availableNow=True)``: each run takes every file that arrived since the last run, in
+Most jobs run with ``trigger(availableNow=True)``: each run takes every file that arrived since the last run, in
 one or more micro-batches, then stops, and the next run continues from the same checkpoint. Outputs written from
 ``foreachBatch`` go to ``<path>/batch_id=<n>`` with overwrite, so a micro-batch replayed after a failure replaces
 its own earlier attempt instead of adding to it.
@@ -12,7 +12,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -24,6 +24,16 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         raise error
 
 
+def start_stream(writer: DataStreamWriter, checkpoint: str, **trigger) -> StreamingQuery:
+    """Start ``writer`` and return the running query; it takes in new data every ten seconds until stopped.
+
+    ``trigger`` takes the arguments of ``DataStreamWriter.trigger``; with ``availableNow=True`` the query ends once it has
+    taken what is there. The same checkpoint continues where an earlier run was stopped.
+    """
+    trigger = trigger or {"processingTime": "10 seconds"}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
 def batch_path(path: str, batch_id: int) -> str:
     return os.path.join(path, f"batch_id={batch_id}")
 
