@@ -18,13 +18,14 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyedflow.functions import code_point_length
 from keyedflow.operators.exclusion import exclude_as_of
-from keyedflow.operators.running import r_count, r_max, running, time_bucket
+from keyedflow.operators.running import number_bucket, r_count, r_max, running, time_bucket
 from keyedflow.operators.sessions import session_bounds
 from keyedflow.plans import employees, profits, readings, seeds
 from keyedflow.plans import lines as lines_plan
 from keyedflow.sources.tables import stream_table
 from keyedflow.streaming import processors as P
 from keyedflow.streaming.runner import read_batches, run_available, write_batch
+from keyedflow.streaming.snapshots import SnapshotTable
 
 
 def deduplicated(feed: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def arrival_window_job(spark: SparkSession, source: str, output: str, checkpoint
     """Per month and tumbling window of arrival time: first product and category, profit sum and count.
 
     A built-in streaming aggregation in update mode: each micro-batch writes the windows it changed (their
-    complete aggregate so far) under its batch id; windows behind the arrival watermark leave the state store.
+    complete aggregate so far) under its batch id. There is no watermark, so that late files still count; the state
+    keeps one row for each month and window.
     :func:`arrival_windows` reads the latest row of each window.
     """
     feed = deduplicated(stream_table(spark, source, "profit_feed"))
@@ -279,21 +281,26 @@ def exclude_fixed_stream_job(
 # --------------------------------------------------------------------------------- event-time windows
 
 
-def _late_window_partials(output: str, progress: str, size_ms: int, delay_ms: int, keys: list[str]):
-    """Per micro-batch: drop rows whose window was closed by the watermark when they arrived (the largest event
-    time of earlier rows, this batch's and earlier batches', minus ``delay_ms``), and store the window sums of
-    the rest. The largest event time of each batch is stored too, keyed by batch id."""
+def _finished_windows(output: str, progress: str, size_ms: int, delay_ms: int, keys: list[str]):
+    """Per micro-batch: drop rows whose window was closed by the watermark when they arrived (the largest event time
+    of earlier rows, this batch's and earlier batches', minus ``delay_ms``), add the rest to the open windows, and write
+    the windows that are closed now to the output. The open ones and the largest event time go to ``progress``, from
+    where the next batch takes them.
+
+    The open windows are written to the output too, as the next batch, which will replace them: so at any time, and at
+    the end of the input, the output holds every window once with its sum so far."""
+    open_schema = ("sensor_id bigint, " if keys else "") + "ws bigint, sum bigint"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         try:
-            _window_partials(batch, batch_id, spark)
+            _advance(batch, batch_id, spark)
         finally:
             batch.unpersist()
 
-    def _window_partials(batch: DataFrame, batch_id: int, spark: SparkSession) -> None:
-        before = read_batches(spark, progress, "max_event bigint", before=batch_id).agg(F.max("max_event")).first()[0]
+    def _advance(batch: DataFrame, batch_id: int, spark: SparkSession) -> None:
+        before = read_batches(spark, f"{progress}/max_event", "max_event bigint", only=batch_id - 1).agg(F.max("max_event")).first()[0]
         traced = running(
             batch,
             [],
@@ -305,14 +312,27 @@ def _late_window_partials(output: str, progress: str, size_ms: int, delay_ms: in
         prev = F.greatest(F.col("prev"), F.lit(before).cast("bigint")) if before is not None else F.col("prev")
         ws = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(size_ms))
         late = F.coalesce(ws + F.lit(size_ms - 1) <= prev - F.lit(delay_ms), F.lit(False))
-        kept = traced.filter(~late).withColumn("ws", ws)
-        sums = kept.groupBy(*keys, "ws").agg(F.sum("value").alias("sum"))
-        write_batch(sums, output, batch_id)
-        write_batch(batch.agg(F.max("event_ms").alias("max_event")), progress, batch_id)
+        kept = traced.filter(~late).select(*keys, ws.alias("ws"), F.col("value").alias("sum"))
+        earlier = read_batches(spark, f"{progress}/open", open_schema, only=batch_id - 1).select(*keys, "ws", "sum")
+        sums = kept.unionByName(earlier).groupBy(*keys, "ws").agg(F.sum("sum").alias("sum")).persist()
+        try:
+            latest = max((x for x in (before, batch.agg(F.max("event_ms")).first()[0]) if x is not None), default=None)
+            closed = F.lit(False) if latest is None else F.col("ws") + (size_ms - 1) <= F.lit(latest - delay_ms)
+            write_batch(_window_rows(sums.filter(closed), keys, size_ms), output, batch_id)
+            write_batch(_window_rows(sums.filter(~closed), keys, size_ms), output, batch_id + 1)
+            write_batch(sums.filter(~closed), f"{progress}/open", batch_id)
+            write_batch(spark.createDataFrame([(latest,)], "max_event bigint"), f"{progress}/max_event", batch_id)
+        finally:
+            sums.unpersist()
 
     return process
 
 
+def _window_rows(sums: DataFrame, keys: list[str], size_ms: int) -> DataFrame:
+    start, end = F.timestamp_millis("ws"), F.timestamp_millis(F.col("ws") + size_ms)
+    return sums.select(*keys, start.alias("window_start"), end.alias("window_end"), "sum")
+
+
 def watermark_window_job(
     spark: SparkSession,
     source: str,
@@ -335,23 +355,15 @@ def watermark_window_job(
     keys = ["sensor_id"] if by_sensor else []
     rows = rows.select("seq", "arrived_at", "sensor_id", "event_ms", "value")
     writer = rows.writeStream.outputMode("append").foreachBatch(
-        _late_window_partials(output, progress, size_ms, delay_ms, keys)
+        _finished_windows(output, progress, size_ms, delay_ms, keys)
     )
     run_available(writer, checkpoint)
 
 
 def watermark_windows(spark: SparkSession, output: str, size_ms: int = 3000, by_sensor: bool = False) -> DataFrame:
-    """Final window sums of :func:`watermark_window_job`: all windows close at the end of the input."""
-    keys = ["sensor_id"] if by_sensor else []
-    schema = ("sensor_id bigint, " if by_sensor else "") + "ws bigint, sum bigint"
-    rows = read_batches(spark, output, schema)
-    agg = rows.groupBy(*keys, "ws").agg(F.sum("sum").alias("sum"))
-    return agg.select(
-        *keys,
-        F.timestamp_millis("ws").alias("window_start"),
-        F.timestamp_millis(F.col("ws") + size_ms).alias("window_end"),
-        "sum",
-    )
+    """The rows that :func:`watermark_window_job` wrote: closed windows and, last, those still open."""
+    schema = ("sensor_id bigint, " if by_sensor else "") + "window_start timestamp, window_end timestamp, sum bigint"
+    return read_batches(spark, output, schema).drop("batch_id")
 
 
 # ----------------------------------------------------------------------------------- event-time sessions
@@ -361,11 +373,12 @@ def session_job(
     spark: SparkSession, source: str, output: str, checkpoint: str, gap_ms: int = 10000, delay_ms: int = 3500
 ) -> None:
     """Event-time sessions over all sensors under a bounded-disorder watermark, late rows dropped silently.
-    Closed sessions are written as they close; open ones stay in the state store."""
+    Sessions are written as they close, and those still open at the end of the run with the next batch's number: the
+    next run replaces them."""
     feed = deduplicated(stream_table(spark, source, "readings"))
     rows = readings.timed(feed, dedup=False).select(F.lit(0).alias("all"), "seq", "arrived_at", "event_ms", "value")
     out = _keyed(rows, "all", P.session_step(gap_ms, delay_ms), P.SESSION_OUTPUT, P.SESSION_STATE)
-    run_available(_file_sink(out, output), checkpoint)
+    _run_sessions(out, output, checkpoint, gap_ms, [])
 
 
 def sensor_session_job(
@@ -377,51 +390,33 @@ def sensor_session_job(
     rows = readings.valid(feed, dedup=False).select("sensor_id", "seq", "arrived_at", "event_ms", "value")
     step = P.session_step(gap_ms, delay_ms, key_column="sensor_id")
     out = _keyed(rows, "sensor_id", step, P.KEYED_SESSION_OUTPUT, P.SESSION_STATE)
-    run_available(_file_sink(out, output), checkpoint)
+    _run_sessions(out, output, checkpoint, gap_ms, ["sensor_id"])
 
 
-def sensor_sessions_of(spark: SparkSession, output: str, checkpoint: str, gap_ms: int = 10000) -> DataFrame:
-    """Sessions of :func:`sensor_session_job` with the input ended: written ones plus those open in the state."""
-    closed = spark.read.schema(P.KEYED_SESSION_OUTPUT).parquet(output)
-    state = keyed_state(spark, checkpoint)
-    still_open = state.select(
-        F.col("key.sensor_id").alias("sensor_id"),
-        F.explode(
-            F.arrays_zip(
-                F.col("value.groupState.starts").alias("session_start_ms"),
-                F.col("value.groupState.lasts").alias("session_last_ms"),
-                F.col("value.groupState.sums").alias("sum"),
-            )
-        ).alias("s"),
-    ).select("sensor_id", "s.*")
-    both = closed.unionByName(still_open)
-    return both.select(
-        "sensor_id",
-        F.timestamp_millis("session_start_ms").alias("session_start"),
-        F.timestamp_millis(F.col("session_last_ms") + gap_ms).alias("session_end"),
-        "sum",
-    )
+def _session_rows(sessions: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
+    start, end = F.timestamp_millis("session_start_ms"), F.timestamp_millis(F.col("session_last_ms") + gap_ms)
+    return sessions.select(*keys, start.alias("session_start"), end.alias("session_end"), "sum")
 
 
-def sessions(spark: SparkSession, output: str, checkpoint: str, gap_ms: int = 10000) -> DataFrame:
-    """Sessions of :func:`session_job` with the input ended: those written plus those still open in the state."""
-    closed = spark.read.schema(P.SESSION_OUTPUT).parquet(output)
-    state = keyed_state(spark, checkpoint)
-    still_open = state.select(
-        F.explode(
-            F.arrays_zip(
-                F.col("value.groupState.starts").alias("session_start_ms"),
-                F.col("value.groupState.lasts").alias("session_last_ms"),
-                F.col("value.groupState.sums").alias("sum"),
-            )
-        ).alias("s")
-    ).select("s.*")
-    both = closed.unionByName(still_open)
-    return both.select(
-        F.timestamp_millis("session_start_ms").alias("session_start"),
-        F.timestamp_millis(F.col("session_last_ms") + gap_ms).alias("session_end"),
-        "sum",
-    )
+def _run_sessions(sessions: DataFrame, output: str, checkpoint: str, gap_ms: int, keys: list[str]) -> None:
+    """Write sessions as they close; when the input has ended, add the open ones from the state store."""
+    spark = sessions.sparkSession
+    rows = _session_rows(sessions, keys, gap_ms)
+    run_available(rows.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, output, batch_id)), checkpoint)
+    arrays = (F.col(f"value.groupState.{a}").alias(b) for a, b in (("starts", "session_start_ms"), ("lasts", "session_last_ms"), ("sums", "sum")))
+    still_open = keyed_state(spark, checkpoint).select(*(F.col(f"key.{k}") for k in keys), F.explode(F.arrays_zip(*arrays)).alias("s"))
+    last = spark.read.format("state-metadata").load(checkpoint).agg(F.max("maxBatchId")).first()[0]
+    write_batch(_session_rows(still_open.select(*keys, "s.*"), keys, gap_ms), output, last + 1)
+
+
+def sensor_sessions_of(spark: SparkSession, output: str) -> DataFrame:
+    """The sessions that :func:`sensor_session_job` wrote, those still open when it ended included."""
+    return read_batches(spark, output, "sensor_id bigint, session_start timestamp, session_end timestamp, sum bigint").drop("batch_id")
+
+
+def sessions(spark: SparkSession, output: str) -> DataFrame:
+    """The sessions that :func:`session_job` wrote, those still open when it ended included."""
+    return read_batches(spark, output, "session_start timestamp, session_end timestamp, sum bigint").drop("batch_id")
 
 
 # ------------------------------------------------------------------------------------ arrival sessions
@@ -429,80 +424,54 @@ def sessions(spark: SparkSession, output: str, checkpoint: str, gap_ms: int = 10
 ARRIVAL_SESSION_SCHEMA = "start_us bigint, last_us bigint, profit_sum bigint, row_count bigint"
 
 
-def _arrival_sessions(output: str, open_path: str, gap_us: int):
-    """Per micro-batch: sessionise the batch's valid records by arrival time in parallel, with the session left
-    open by earlier batches entering as one weighted row at its last arrival (keeping its own start). Every
-    session but the latest is closed and written; the latest is stored as the open one. Arrivals come in time
-    order, so only the latest session can still grow."""
+def joined_sessions(sessions: DataFrame, gap_us: int) -> DataFrame:
+    """Sessions (start_us, last_us, profit_sum, row_count) with those joined that lie no more than the gap apart.
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _sessionise(batch, batch_id)
-        finally:
-            batch.unpersist()
+    ``source`` tells sessions with equal bounds apart. The sessions are scanned hour by hour in parallel."""
+    order, hour = ["start_us", "last_us", "source"], number_bucket("start_us", 3_600_000_000)
+    seen = running(sessions, [], order, {"reach": r_max("last_us")}, bucket=hour, inclusive=False)
+    starts = F.when(F.col("reach").isNull() | (F.col("start_us") > F.col("reach") + gap_us), F.col("start_us"))
+    marked = running(seen.withColumn("starts", starts), [], order, {"session": r_max("starts")}, bucket=hour)
+    return marked.groupBy("session").agg(
+        F.min("start_us").alias("start_us"),
+        F.max("last_us").alias("last_us"),
+        F.sum("profit_sum").alias("profit_sum"),
+        F.sum("row_count").alias("row_count"),
+    ).drop("session")
 
-    def _sessionise(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = read_batches(spark, open_path, ARRIVAL_SESSION_SCHEMA, before=batch_id)
-        latest = earlier.agg(F.max("batch_id")).scalar()
-        carried = earlier.filter(F.col("batch_id") == latest).select(
-            F.col("last_us").alias("us"),
-            F.lit(-1).cast("bigint").alias("seq"),
-            F.col("profit_sum").alias("profit"),
-            F.col("row_count").alias("weight"),
-            F.col("start_us").alias("start_override"),
-        )
-        rows = batch.select(
-            F.unix_micros("arrived_at").alias("us"),
-            "seq",
-            F.col("profit").cast("bigint").alias("profit"),
-            F.lit(1).cast("bigint").alias("weight"),
-            F.lit(None).cast("bigint").alias("start_override"),
-        ).unionByName(carried)
+
+def _arrival_sessions(table: SnapshotTable, gap_us: int):
+    """Per micro-batch: make sessions of the batch's records in parallel and join them with the stored ones they
+    touch, wherever these lie: a file may land long after its records arrived."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(F.unix_micros("arrived_at").alias("us"), "seq", F.col("profit").cast("bigint").alias("profit"))
         marked = session_bounds(rows, [], "us", gap_us, tiebreak=["seq"], bucket_width=60_000_000)
-        sessions = marked.groupBy("session_ms").agg(
-            F.min(F.coalesce("start_override", "us")).alias("start_us"),
-            F.max("us").alias("last_us"),
-            F.sum("profit").alias("profit_sum"),
-            F.sum("weight").alias("row_count"),
-        ).drop("session_ms")
-        sessions.persist()
-        try:
-            newest = sessions.agg(F.max("last_us")).scalar()
-            write_batch(sessions.filter(F.col("last_us") < newest), output, batch_id)
-            write_batch(sessions.filter(F.col("last_us") == newest), open_path, batch_id)
-        finally:
-            sessions.unpersist()
+        new = marked.groupBy(F.col("session_ms").alias("start_us")).agg(
+            F.max("us").alias("last_us"), F.sum("profit").alias("profit_sum"), F.count("*").alias("row_count")
+        )
+        known = table.before(batch_id).withColumn("source", F.lit(0))
+        table.publish(joined_sessions(known.unionByName(new.withColumn("source", F.lit(1))), gap_us), batch_id)
 
     return process
 
 
-def arrival_session_job(
-    spark: SparkSession, source: str, output: str, state_dir: str, checkpoint: str, gap_seconds: float = 3.0
-) -> None:
+def arrival_session_job(spark: SparkSession, source: str, output: str, checkpoint: str, gap_seconds: float = 3.0) -> None:
     """Sessions of valid profit records by arrival time over all months, on a stream: a new session starts after
-    a gap of more than ``gap_seconds``. Closed sessions are written under their batch id; the one open session
-    is kept in ``state_dir``. Each micro-batch is sessionised in parallel."""
+    a gap of more than ``gap_seconds``. Each micro-batch publishes all sessions so far; their number grows with the time
+    the feed covers, at most one for each gap, not with its rows."""
     feed = deduplicated(stream_table(spark, source, "profit_feed"))
     rows = profits.parse(feed, dedup=False)
-    process = _arrival_sessions(output, f"{state_dir}/open", int(gap_seconds * 1_000_000))
+    process = _arrival_sessions(SnapshotTable(spark, output, ARRIVAL_SESSION_SCHEMA), int(gap_seconds * 1_000_000))
     run_available(rows.writeStream.outputMode("append").foreachBatch(process), checkpoint)
 
 
-def arrival_sessions(spark: SparkSession, output: str, state_dir: str, gap_seconds: float = 3.0) -> DataFrame:
-    """Sessions of :func:`arrival_session_job` with the input ended: the closed ones and the open one."""
-    gap_us = int(gap_seconds * 1_000_000)
-    closed = read_batches(spark, output, ARRIVAL_SESSION_SCHEMA).drop("batch_id")
-    opened = read_batches(spark, f"{state_dir}/open", ARRIVAL_SESSION_SCHEMA)
-    last_open = opened.filter(F.col("batch_id") == opened.agg(F.max("batch_id")).scalar()).drop("batch_id")
-    both = closed.unionByName(last_open)
-    return both.select(
-        F.timestamp_micros("start_us").alias("session_start"),
-        F.timestamp_micros(F.col("last_us") + gap_us).alias("session_end"),
-        "profit_sum",
-        "row_count",
-    )
+def arrival_sessions(spark: SparkSession, output: str, gap_seconds: float = 3.0) -> DataFrame:
+    """All sessions of :func:`arrival_session_job` as last published."""
+    end = F.timestamp_micros(F.col("last_us") + int(gap_seconds * 1_000_000))
+    start = F.timestamp_micros("start_us")
+    rows = SnapshotTable(spark, output, ARRIVAL_SESSION_SCHEMA).current()
+    return rows.select(start.alias("session_start"), end.alias("session_end"), "profit_sum", "row_count")
 
 
 # ---------------------------------------------------------------------------------------------- seeds

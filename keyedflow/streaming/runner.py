@@ -12,6 +12,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -39,13 +40,22 @@ def batch_path(path: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows to its own folder, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").format(fmt).save(batch_path(path, batch_id))
+    """Write one micro-batch's rows to its own folder, replacing an earlier attempt of the same batch.
+
+    Batch 0 is the first of a new checkpoint: it replaces all that an earlier stream left at ``path``.
+    """
+    if batch_id:
+        df.write.mode("overwrite").format(fmt).save(batch_path(path, batch_id))
+    else:
+        first = df.withColumn("batch_id", F.lit(0)).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        first.partitionBy("batch_id").format(fmt).save(path)
 
 
-def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """All rows written by :func:`write_batch` under ``path`` (optionally only batches before ``before``), with
-    their ``batch_id``; empty when nothing was written yet."""
+def read_batches(
+    spark: SparkSession, path: str, schema: str, before: int | None = None, only: int | None = None
+) -> DataFrame:
+    """All rows written by :func:`write_batch` under ``path`` (or only batches before ``before``, or batch ``only``),
+    with their ``batch_id``; empty when nothing was written yet."""
     full_schema = f"{schema}, batch_id BIGINT"
     try:
         df = spark.read.schema(full_schema).parquet(path)
@@ -55,4 +65,6 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
         return spark.createDataFrame([], full_schema)
     if before is not None:
         df = df.filter(df.batch_id < before)
+    if only is not None:
+        df = df.filter(df.batch_id == only)
     return df

@@ -5,10 +5,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors.exceptions.captured import StreamingQueryException
 from pyspark.sql import functions as F
 
 from keyedflow.sources.tables import SCHEMAS
 from keyedflow.streaming import jobs as J
+from keyedflow.streaming.runner import write_batch
 
 T0 = dt.datetime(2026, 5, 4, 0, 0, 0)
 
@@ -117,7 +119,7 @@ def test_sessions_under_bounded_watermark_close_at_end(spark, work):
     epoch = dt.datetime(1970, 1, 1)
     def ms(v):
         return epoch + dt.timedelta(milliseconds=v)
-    got = {tuple(r) for r in J.sessions(spark, out, ck).collect()}
+    got = {tuple(r) for r in J.sessions(spark, out).collect()}
     assert got == {(ms(1000), ms(21000), 3), (ms(21001), ms(31001), 4), (ms(60000), ms(70000), 8)}
 
 
@@ -194,19 +196,19 @@ def test_sensor_sessions_keep_a_watermark_per_sensor(spark, work):
     def ms(v):
         return epoch + dt.timedelta(milliseconds=v)
 
-    got = {tuple(r) for r in J.sensor_sessions_of(spark, out, ck).collect()}
+    got = {tuple(r) for r in J.sensor_sessions_of(spark, out).collect()}
     assert got == {(1, ms(1000), ms(21000), 103), (2, ms(90000), ms(100000), 5)}
 
 
 def test_arrival_sessions_continue_across_runs(spark, work):
-    src, out, state, ck = (os.path.join(work, p) for p in ("in", "out", "state", "ck"))
+    src, out, ck = (os.path.join(work, p) for p in ("in", "out", "ck"))
     first = [(1, at(0), "Jan,a,c,x,1"), (2, at(2000), "Feb,b,c,x,2"), (3, at(9000), "Jan,a,c,x,4")]
     land(spark, src, "profit_feed", first)
-    J.arrival_session_job(spark, src, out, state, ck)
+    J.arrival_session_job(spark, src, out, ck)
     second = [(4, at(12000), "Mar,d,c,x,8"), (5, at(16000), "Jan,bad"), (6, at(20000), "Jan,a,c,x,16")]
     land(spark, src, "profit_feed", second)
-    J.arrival_session_job(spark, src, out, state, ck)
-    got = sorted(tuple(r) for r in J.arrival_sessions(spark, out, state).collect())
+    J.arrival_session_job(spark, src, out, ck)
+    got = sorted(tuple(r) for r in J.arrival_sessions(spark, out).collect())
     assert got == [(at(0), at(5000), 3, 2), (at(9000), at(15000), 12, 2), (at(20000), at(23000), 16, 1)]
 
 
@@ -217,3 +219,57 @@ def test_bounded_micro_batches_give_the_same_counts(spark, work):
     J.line_count_job(spark, src, out, ck, max_files_per_trigger=1)
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == [(0, "oak", 1), (1, "elm", 1), (10, "oak", 2), (11, "ash", 1), (20, "oak", 3)]
+
+
+def test_arrival_sessions_take_in_files_that_land_late(spark, work):
+    src, out, ck = (os.path.join(work, p) for p in ("in", "out", "ck"))
+    parts = [[(1, at(0), "Jan,a,c,x,1"), (2, at(2000), "Jan,a,c,x,2"), (3, at(60000), "Jan,a,c,x,4")],
+             [(4, at(1000), "Jan,a,c,x,8"), (5, at(5000), "Jan,a,c,x,16")],
+             [(6, at(8500), "Jan,a,c,x,32")], [(7, at(7000), "Jan,a,c,x,64")]]
+    for rows in parts:
+        land(spark, src, "profit_feed", rows)
+        J.arrival_session_job(spark, src, out, ck)
+    assert sorted(tuple(r) for r in J.arrival_sessions(spark, out).collect()) == [(at(0), at(11500), 123, 6), (at(60000), at(63000), 4, 1)]
+
+
+def test_output_alone_holds_the_windows_after_a_fresh_run_and_a_crash(spark, work, monkeypatch):
+    src, out, prog = (os.path.join(work, p) for p in ("in", "out", "progress"))
+
+    def rows():
+        return sorted((r.window_start.second, r["sum"]) for r in spark.read.parquet(out).collect())
+
+    def run(ck):
+        J.watermark_window_job(spark, src, out, prog, os.path.join(work, ck), size_ms=3000, delay_ms=1)
+
+    land(spark, src, "readings", [(1, at(1), 1, 1000, "1"), (2, at(2), 1, 4000, "2")])
+    run("ck")
+    assert rows() == [(0, 1), (3, 2)]
+    land(spark, src, "readings", [(3, at(3), 1, 5000, "4"), (4, at(4), 1, 9000, "8")])
+
+    def broken(df, path, batch_id, fmt="parquet"):
+        if path.endswith("max_event"):
+            raise RuntimeError("stopped inside the batch")
+        write_batch(df, path, batch_id, fmt)
+
+    monkeypatch.setattr(J, "write_batch", broken)
+    with pytest.raises(StreamingQueryException):
+        run("ck")
+    monkeypatch.undo()
+    run("ck")
+    assert rows() == [(0, 1), (3, 6), (9, 8)]
+
+    # A new checkpoint starts over: nothing of the earlier stream stays.
+    land(spark, src + "2", "readings", [(9, at(9), 1, 30000, "5")])
+    J.watermark_window_job(spark, src + "2", out, prog, os.path.join(work, "ck2"), size_ms=3000, delay_ms=1)
+    assert rows() == [(30, 5)]
+
+
+def test_a_fresh_headcount_run_replaces_the_earlier_one(spark, work):
+    recs, res, out, state = (os.path.join(work, p) for p in ("recs", "res", "out", "state"))
+    land(spark, res, "resignations", [(3, at(2000), "A")])
+    for seq in (2, 4):
+        land(spark, recs, "employee_records", [(seq, at(seq), f"B{seq},Bo,Clerk,Ops,OP1")])
+        J.headcount_job(spark, recs, res, out, state, os.path.join(work, "ck"))
+    land(spark, recs + "2", "employee_records", [(8, at(8), "C,Cy,Clerk,Law,L1")])
+    J.headcount_job(spark, recs + "2", res, out, state, os.path.join(work, "ck2"))
+    assert [tuple(r) for r in J.headcounts(spark, out).collect()] == [(8, "Law", 1)]
