@@ -1,7 +1,7 @@
 """Structured Streaming jobs over watched folders of the input feeds.
 
 Every job reads parquet files of one feed as they land in a folder, keeps its state in the checkpoint (Spark's
-state store) or in batch-id keyed tables next to its output, and runs incrementally: each call processes what
+state store, or snapshots of a table beside it) or in batch-id keyed tables next to its output, and runs incrementally: each call processes what
 arrived since the previous call and stops (``availableNow``), and the next call with the same checkpoint continues.
 A stop or a failure between calls loses nothing and repeats nothing.
 
@@ -44,28 +44,56 @@ def _file_sink(df: DataFrame, output: str):
 # ------------------------------------------------------------------------------------ profit reductions
 
 
-def profit_reductions(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per valid record of the streamed profit feed: its month's running reduction (one row per record)."""
-    feed = deduplicated(stream_table(spark, source, "profit_feed", max_files_per_trigger=max_files_per_trigger))
-    rows = profits.parse(feed, dedup=False)
-    return _keyed(rows, "month", P.running_reduce_step, P.REDUCE_OUTPUT, P.REDUCE_STATE)
+MONTH_TOTALS = "month string, product string, category string, profit_sum bigint, row_count bigint"
+
+
+def _continued_reductions(spark: SparkSession, output: str, checkpoint: str, result):
+    """Per micro-batch: the running reduction of its records by the parallel scan of the batch job, continued from each
+    month's totals so far, which are kept beside the stream's checkpoint. ``result`` turns the rows into the output's."""
+    table = SnapshotTable(spark, f"{checkpoint}/month_totals", MONTH_TOTALS)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            known = table.before(batch_id)
+            rows = profits.running_reduction(batch).join(known.select("month", F.struct("*").alias("known")), "month", "left")
+            first = {c: F.when(F.col("known").isNull(), F.col(c)).otherwise(F.col(f"known.{c}")) for c in ("product", "category")}
+            sums = {c: F.col(c) + F.coalesce(F.col(f"known.{c}"), F.lit(0)) for c in ("profit_sum", "row_count")}
+            rows = rows.withColumns(first | sums).select("seq", "month", "product", "category", "profit_sum", "row_count")
+            write_batch(result(rows), output, batch_id)
+
+            # The earlier totals count as the month's first record.
+            place = F.struct(F.lit(1).alias("new"), "arrived_at", "seq", "product", "category")
+            new = batch.select("month", place.alias("first"), F.col("profit").cast("bigint").alias("s"), F.lit(1).cast("bigint").alias("n"))
+            none = [F.lit(0).alias("new"), F.lit(None).cast("timestamp").alias("arrived_at"), F.lit(None).cast("bigint").alias("seq")]
+            old = known.select("month", F.struct(*none, "product", "category").alias("first"), F.col("profit_sum").alias("s"), F.col("row_count").alias("n"))
+            totals = new.union(old).groupBy("month").agg(F.min("first").alias("f"), F.sum("s").alias("profit_sum"), F.sum("n").alias("row_count"))
+            table.publish(totals.select("month", "f.product", "f.category", "profit_sum", "row_count"), batch_id)
+        finally:
+            batch.unpersist()
+
+    return process
+
+
+def _reduce_profits(spark: SparkSession, source: str, output: str, checkpoint: str, most_files: int | None, result) -> None:
+    feed = deduplicated(stream_table(spark, source, "profit_feed", max_files_per_trigger=most_files))
+    process = _continued_reductions(spark, output, checkpoint, result)
+    run_available(profits.parse(feed, dedup=False).writeStream.foreachBatch(process), checkpoint)
 
 
 def running_reduce_job(
     spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Running per-month reduction: seq, month, first product and category, profit_sum, row_count."""
-    run_available(_file_sink(profit_reductions(spark, source, max_files_per_trigger), output), checkpoint)
+    _reduce_profits(spark, source, output, checkpoint, max_files_per_trigger, lambda rows: rows)
 
 
 def running_average_job(
     spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Running per-month average profit after every valid record: seq, month, avg_profit."""
-    out = profit_reductions(spark, source, max_files_per_trigger).select(
-        "seq", "month", (F.col("profit_sum") / F.col("row_count")).alias("avg_profit")
-    )
-    run_available(_file_sink(out, output), checkpoint)
+    average = (F.col("profit_sum") / F.col("row_count")).alias("avg_profit")
+    _reduce_profits(spark, source, output, checkpoint, max_files_per_trigger, lambda rows: rows.select("seq", "month", average))
 
 
 def every_nth_job(
@@ -77,8 +105,7 @@ def every_nth_job(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Cumulative per-month sum and count at every n-th valid record."""
-    out = profit_reductions(spark, source, max_files_per_trigger).filter(F.col("row_count") % n == 0)
-    run_available(_file_sink(out, output), checkpoint)
+    _reduce_profits(spark, source, output, checkpoint, max_files_per_trigger, lambda rows: rows.filter(F.col("row_count") % n == 0))
 
 
 def profit_quarantine_job(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
@@ -153,6 +180,35 @@ def line_frequencies(spark: SparkSession, output: str) -> DataFrame:
 # ------------------------------------------------------------------------------------------- ten sums
 
 
+OPEN_GROUPS = "sensor_id bigint, open_count bigint, open_sum bigint, batches bigint"
+
+
+def _grouped_sums(spark: SparkSession, output: str, checkpoint: str, n: int):
+    """Per micro-batch: number every sensor's readings by the parallel scan of the batch job, continued from its open
+    group, and write the sums of the groups that are complete. The open groups are kept beside the checkpoint."""
+    table = SnapshotTable(spark, f"{checkpoint}/open_groups", OPEN_GROUPS)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        known = table.before(batch_id)
+        numbered = running(batch, ["sensor_id"], readings.ARRIVAL, {"k": r_count()}, bucket=readings.arrival_bucket())
+        rows = numbered.join(known, "sensor_id", "left")
+        group = F.floor((F.coalesce("open_count", F.lit(0)) + F.col("k") - 1) / n).cast("bigint") + F.coalesce("batches", F.lit(0)) + 1
+        rows = rows.select("sensor_id", group.alias("batch_no"), F.lit(1).cast("bigint").alias("count"), F.col("value").alias("sum"))
+        rows = rows.union(known.select("sensor_id", F.col("batches") + 1, "open_count", "open_sum"))
+        groups = rows.groupBy("sensor_id", "batch_no").agg(F.sum("count").alias("count"), F.sum("sum").alias("sum")).persist()
+        try:
+            write_batch(groups.filter(F.col("count") == n).select("sensor_id", "batch_no", "sum"), output, batch_id)
+            last = groups.groupBy("sensor_id").agg(F.max(F.struct("batch_no", "count", "sum")).alias("l"))
+            full = F.col("l.count") == n
+            still_open = [F.when(full, 0).otherwise(F.col(f"l.{c}")).cast("bigint").alias(f"open_{c}") for c in ("count", "sum")]
+            done = F.when(full, F.col("l.batch_no")).otherwise(F.col("l.batch_no") - 1).alias("batches")
+            table.publish(last.select("sensor_id", *still_open, done), batch_id)
+        finally:
+            groups.unpersist()
+
+    return process
+
+
 def ten_sum_job(
     spark: SparkSession,
     source: str,
@@ -162,11 +218,10 @@ def ten_sum_job(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Per sensor, the sum of each complete group of ``n`` counted readings: sensor_id, batch_no, sum. The open
-    group of every sensor stays in the state store (see :func:`open_sums_from_state`)."""
+    group of every sensor can be read with :func:`open_sums_from_state`."""
     feed = deduplicated(stream_table(spark, source, "readings", max_files_per_trigger=max_files_per_trigger))
     rows = readings.counted(feed, dedup=False).select("seq", "arrived_at", "sensor_id", "value")
-    out = _keyed(rows, "sensor_id", P.count_batch_step(n), P.BATCH_OUTPUT, P.BATCH_STATE)
-    run_available(_file_sink(out, output), checkpoint)
+    run_available(rows.writeStream.foreachBatch(_grouped_sums(spark, output, checkpoint, n)), checkpoint)
 
 
 def keyed_state(spark: SparkSession, checkpoint: str, operator: str = "applyInPandasWithState") -> DataFrame:
@@ -180,14 +235,10 @@ def keyed_state(spark: SparkSession, checkpoint: str, operator: str = "applyInPa
 
 
 def open_sums_from_state(spark: SparkSession, checkpoint: str, sensor_ids: list[int] | None = None) -> DataFrame:
-    """The open group of every sensor as of the last committed micro-batch, read from the job's state store:
-    sensor_id, open_count (1 to n-1) and open_sum. Sensors at an exact multiple of n have no row."""
-    state = keyed_state(spark, checkpoint)
-    out = state.select(
-        F.col("key.sensor_id").alias("sensor_id"),
-        F.col("value.groupState.open_count").alias("open_count"),
-        F.col("value.groupState.open_sum").alias("open_sum"),
-    ).filter(F.col("open_count") > 0)
+    """The open group of every sensor as of the last micro-batch, read from the job's state: sensor_id, open_count
+    (1 to n-1) and open_sum. Sensors at an exact multiple of n have no row."""
+    groups = SnapshotTable(spark, f"{checkpoint}/open_groups", OPEN_GROUPS).current()
+    out = groups.filter(F.col("open_count") > 0).select("sensor_id", "open_count", "open_sum")
     if sensor_ids is not None:
         out = out.filter(F.col("sensor_id").isin(list(sensor_ids)))
     return out

@@ -23,34 +23,6 @@ def _rows(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pdf.sort_values(order, kind="stable").reset_index(drop=True)
 
 
-# ------------------------------------------------------------------------------------ running reduction
-
-REDUCE_STATE = "product string, category string, profit_sum long, row_count long"
-REDUCE_OUTPUT = "seq long, month string, product string, category string, profit_sum long, row_count long"
-
-
-def running_reduce_step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per month: the first record's product and category, running profit sum and count, after every record."""
-    pdf = _rows(pdfs, ["arrived_at", "seq"])
-    if state.exists:
-        product, category, total, count = state.get
-    else:
-        product, category, total, count = pdf["product"].iloc[0], pdf["category"].iloc[0], 0, 0
-    sums = total + pdf["profit"].astype("int64").cumsum().to_numpy()
-    counts = count + np.arange(1, len(pdf) + 1, dtype="int64")
-    state.update((product, category, int(sums[-1]), int(counts[-1])))
-    yield pd.DataFrame(
-        {
-            "seq": pdf["seq"].astype("int64"),
-            "month": key[0],
-            "product": product,
-            "category": category,
-            "profit_sum": sums,
-            "row_count": counts,
-        }
-    )
-
-
 # ----------------------------------------------------------------------------------------- line counts
 
 COUNT_STATE = "count long"
@@ -66,38 +38,6 @@ def line_count_step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState)
     yield pd.DataFrame({"line_id": pdf["line_id"].astype("int64"), "line": key[0], "count": counts})
 
 
-# ------------------------------------------------------------------------------------------- count batches
-
-BATCH_STATE = "open_count long, open_sum long, batches long"
-BATCH_OUTPUT = "sensor_id long, batch_no long, sum long"
-
-
-def count_batch_step(n: int):
-    """Per sensor: the sum of each complete group of ``n`` rows in arrival order. The state holds only the open
-    group (count and sum since the last emitted group) and the number of groups emitted."""
-
-    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _rows(pdfs, ["arrived_at", "seq"])
-        open_count, open_sum, batches = state.get if state.exists else (0, 0, 0)
-        running = open_sum + pdf["value"].astype("int64").cumsum().to_numpy()
-        position = open_count + np.arange(1, len(pdf) + 1)
-        closing = np.flatnonzero(position % n == 0)
-        boundaries = running[closing]
-        sums = np.diff(np.concatenate([[0], boundaries]))
-        done = len(closing)
-        last_closed = boundaries[-1] if done else 0
-        state.update((int((open_count + len(pdf)) % n), int(running[-1] - last_closed), int(batches + done)))
-        yield pd.DataFrame(
-            {
-                "sensor_id": np.full(done, key[0], dtype="int64"),
-                "batch_no": batches + np.arange(1, done + 1, dtype="int64"),
-                "sum": sums.astype("int64"),
-            }
-        )
-
-    return step
-
-
 # ------------------------------------------------------------------------------- event-time sessions
 
 SESSION_STATE = "max_event long, starts array<long>, lasts array<long>, sums array<long>"

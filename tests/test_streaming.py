@@ -36,7 +36,7 @@ def test_running_reduce_continues_across_runs(spark, work):
     land(spark, src, "profit_feed", [(3, at(1999), "Jan,tv,home,x,20"), (4, at(2000), "Jan,mug,home,x,-3\r"),
                                      (5, at(2100), "Jan,bad,home,x,1.5")])
     J.running_reduce_job(spark, src, out, ck)
-    got = {tuple(r) for r in spark.read.parquet(out).collect()}
+    got = {tuple(r) for r in spark.read.parquet(out).drop("batch_id").collect()}
     assert got == {
         (1, "Jan", "bat", "sport", 10, 1),
         (2, "Feb", "pen", "office", 7, 1),
@@ -76,7 +76,7 @@ def test_ten_sums_and_open_state(spark, work):
     J.ten_sum_job(spark, src, out, ck)
     land(spark, src, "readings", rows[7:])
     J.ten_sum_job(spark, src, out, ck)
-    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [(1, 1, 55), (1, 2, 155)]
+    assert sorted(tuple(r) for r in spark.read.parquet(out).drop("batch_id").collect()) == [(1, 1, 55), (1, 2, 155)]
     assert [tuple(r) for r in J.open_sums_from_state(spark, ck).collect()] == [(1, 5, 115)]
 
 
