@@ -1,7 +1,7 @@
 """License notices in texts, by signature rules over words.
 
-Each license has a name pattern and a keyword. A rule is a phrase around such a name; rules of higher priority are more
-telling. Only texts with a word that every rule needs are looked at, and there only the rules whose keyword occurs. Of
+Each license has a name pattern and a keyword. A rule is a phrase around such a name, or words of the license text; rules of higher priority are more
+telling. Only texts with a word that some rule can't do without are looked at, and there only the rules whose keyword occurs. Of
 overlapping finds, one that lies inside another is dropped; of finds over the same words the higher priority stays.
 
 Words are runs of ASCII letters, digits and non-ASCII characters; only ASCII letters are lower-cased. Null and empty
@@ -65,7 +65,28 @@ NAMES = {
     "proprietary": ("proprietary", "proprietary"),
 }
 
-# Phrase around a name, priority, and how sure a find is. Each needs a word that GATE looks for.
+# Words of license texts and file headers: label, keyword that must occur, pattern.
+SIGNATURES = [
+    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("boost-1", "permission", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "permission", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "neither", "neither the name of .{1,80} may be used to endorse or promote products derived from this software"),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
+    ("apache-2", "apache", "licensed under the apache license version 2 0 the license"),
+    ("gnu-gpl-2", "gnu", "gnu general public license as published by the free software foundation either version 2"),
+    ("gnu-gpl-3", "gnu", "gnu general public license as published by the free software foundation either version 3"),
+    ("lgpl-2.1", "gnu", "gnu lesser general public license as published by the free software foundation either version 2 1"),
+    ("lgpl-3", "gnu", "gnu lesser general public license as published by the free software foundation either version 3"),
+    ("agpl-3", "gnu", "gnu affero general public license as published by the free software foundation either version 3"),
+    ("mpl-2", "mozilla", "subject to the terms of the mozilla public license v 2 0"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("cc0", "waived", "has waived all copyright and related or neighboring rights"),
+    ("ofl-1.1", "sil", "this font software is licensed under the sil open font license version 1 1"),
+    ("proprietary", "rights", "all rights reserved unauthorized copying of this file"),
+]
+
+# Phrase around a name, priority, and how sure a find is. All but the last need one of FRAME_WORDS.
 FRAMES = [
     ("spdx license identifier {}", 5, 0.99),
     ("(?:licensed|released|distributed|available|published) under (?:the |a )?(?:terms of the )?{}(?: license)?", 4, 0.95),
@@ -74,21 +95,36 @@ FRAMES = [
     ("(?:the )?{} licen[cs]e", 2, 0.7),
     ("{}", 1, 0.5),
 ]
-GATE = r"(?i)licen[cs]e|spdx|released|distributed|available|published|(?<![a-z0-9\x80-\x{10FFFF}])cc[^a-z0-9\x80-\x{10FFFF}]+by|gpl|cc0|wtfpl"
+FRAME_WORDS = ["licence", "license", "spdx", "released", "distributed", "available", "published"]
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _OTHER = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _rules() -> Column:
-    """All rules as one constant array."""
-    rows = [(label, phrase.split()[0], phrase, 6, 1.0, True) for phrase, label in PHRASES.items()]
+def rules() -> list[tuple[str, str, str, int, float, bool]]:
+    """All rules: label, keyword, pattern over words, priority, how sure a find is, and whether it always stays."""
+    rows = [(label, phrase.split()[0], phrase, 7, 1.0, True) for phrase, label in PHRASES.items()]
+    rows += [(label, keyword, pattern, 6, 0.99, False) for label, keyword, pattern in SIGNATURES]
     for label, (keyword, name) in NAMES.items():
-        # A bare name says enough only where it can't be an everyday word.
-        frames = FRAMES if "license" in name or keyword in ("cc", "gpl", "lgpl", "agpl", "wtfpl", "cc0") else FRAMES[:-1]
+        frames = FRAMES if _telling(keyword, name) else FRAMES[:-1]
         rows += [(label, keyword, frame.format(name), priority, sure, False) for frame, priority, sure in frames]
+    return rows
+
+
+def _telling(keyword: str, name: str) -> bool:
+    """Whether the bare name says enough: only where it can't be an everyday word."""
+    return "license" in name or keyword in ("cc", "gpl", "lgpl", "agpl", "wtfpl", "cc0")
+
+
+def gate() -> str:
+    """A pattern found in every text that a rule finds something in: the start of a word which the rule can't do without."""
+    words = {*FRAME_WORDS, *(keyword for _, keyword, _ in SIGNATURES), *(keyword for keyword, name in NAMES.values() if _telling(keyword, name))}
+    return rf"(?i)(?<![a-z0-9\x80-\x{{10FFFF}}])(?:{'|'.join(sorted(words))})"
+
+
+def _rules() -> Column:
     fields = ("label", "keyword", "pattern", "priority", "sure", "always")
-    return F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in zip(fields, row, strict=True))) for row in rows))
+    return F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in zip(fields, row, strict=True))) for row in rules()))
 
 
 def _spaces(text: Column) -> Column:
@@ -119,7 +155,7 @@ def license_finds(docs: DataFrame, text: str = "text") -> DataFrame:
     words, found, total = (unused_name(docs, x) for x in ("words", "finds", "n_words"))
     plain = F.trim(F.regexp_replace(F.translate(F.col(text), _UPPER, _UPPER.lower()), _OTHER, " "))
     out = docs.withColumn(total, F.coalesce(F.regexp_count(F.col(text), F.lit(_WORD)), F.lit(0)).cast("long"))
-    out = out.withColumn(words, F.when(F.col(text).rlike(GATE), F.concat(F.lit(" "), plain, F.lit(" "))))
+    out = out.withColumn(words, F.when(F.col(text).rlike(gate()), F.concat(F.lit(" "), plain, F.lit(" "))))
     usable = F.filter(_rules(), lambda r: F.contains(F.col(words), F.concat(F.lit(" "), r["keyword"])))
     finds = F.array_sort(F.flatten(F.transform(usable, lambda r: _finds(F.col(words), r))))
     out = out.withColumn(found, F.when(F.col(words).isNotNull(), finds))
