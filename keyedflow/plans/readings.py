@@ -140,15 +140,12 @@ READING_REDELIVERY_DEDUP_SQL = "SELECT DISTINCT seq, arrived_at, sensor_id, even
 
 
 def quality_by_sensor(raw: DataFrame, delay_ms: int = 3500) -> DataFrame:
-    copies = raw.groupBy("seq").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("arrived_at").alias("arrived_at"),
-        F.first("sensor_id").alias("sensor_id"),
-        F.first("event_ms").alias("event_ms"),
-        F.first("reading").alias("reading"),
-    )
+    # Copies are equal in every column, so grouping by all of them counts them and combines before the shuffle.
+    copies = raw.groupBy("seq", "arrived_at", "sensor_id", "event_ms", "reading").agg(F.count("*").alias("copies"))
     traced = running(copies, [], ARRIVAL, {"prev_max": r_max("event_ms")}, bucket=arrival_bucket(), inclusive=False)
-    late = F.col("event_ms").isNotNull() & ((F.col("prev_max") - F.col("event_ms")) > delay_ms)
+    # Event times may lie at the ends of the 64-bit range, where their difference doesn't fit.
+    behind = F.col("prev_max").cast("decimal(20,0)") - F.col("event_ms").cast("decimal(20,0)")
+    late = F.col("event_ms").isNotNull() & (behind > delay_ms)
     return traced.groupBy("sensor_id").agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("deliveries"),

@@ -8,6 +8,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -20,8 +21,9 @@ from keyedflow.operators.running import number_bucket, r_count, r_first, r_max,
 from keyedflow.operators.sessions import session_bounds
 from keyedflow.operators.sketches import frequent_items
 from keyedflow.sinks.fanout import fan_out
-from keyedflow.sinks.text import delimited_line, file_row_counts, tuple_line, write_chunked, write_lines
-from keyedflow.sources.text import read_lines
+from keyedflow.sinks.text import delimited_line, file_row_counts, tuple_line, write_chunked, write_delimited, write_lines
+from keyedflow.sources.text import read_lines, stream_lines
+from keyedflow.streaming.runner import start_stream
 
 
 def skewed_rows(n=3000, seed=7):
@@ -205,3 +207,25 @@ def test_scalar_rules(spark):
     assert [(r.n, r.f4, r.len) for r in out] == [(4, "", 5), (1, None, 1), (1, None, 1)]
     mod = spark.createDataFrame([(-3,), (-2,)], "v long").select((F.col("v") % 2).alias("m")).collect()
     assert [r.m for r in mod] == [-1, 0]
+
+
+def test_write_modes_replace_or_refuse(spark, tmp_path):
+    path = f"{tmp_path}/out"
+    rows = spark.createDataFrame([("a", 1)], "word string, n int")
+    write_delimited(rows, path)
+    write_delimited(rows.withColumn("n", F.lit(2)), path)
+    assert [r.value for r in spark.read.text(path).collect()] == ["a 2"]
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_delimited(rows, path, mode="errorifexists")
+    assert [r.value for r in spark.read.text(path).collect()] == ["a 2"]
+
+
+def test_rows_of_a_stream_can_be_shown_on_the_console(spark, tmp_path, capsys):
+    spark.createDataFrame([("oak",)], "value string").write.text(f"{tmp_path}/in")
+    lines = stream_lines(spark, f"{tmp_path}/in").select("line")
+    shown = lines.writeStream.foreachBatch(lambda df, batch_id: df.show())
+    start_stream(shown, f"{tmp_path}/ck", availableNow=True).awaitTermination()
+    assert "| oak|" in capsys.readouterr().out
+    query = start_stream(lines.writeStream.format("console"), f"{tmp_path}/ck2", availableNow=True)
+    query.awaitTermination()
+    assert query.exception() is None and query.lastProgress["sink"]["numOutputRows"] == 1

@@ -1,6 +1,9 @@
+import datetime as dt
+
 import pytest
 
 from keyedflow.plans import readings as R
+from keyedflow.sources.tables import SCHEMAS
 from tests.conftest import assert_same_rows, duck, sf_dir
 
 CASES = {
@@ -45,3 +48,10 @@ def test_twins_and_quarantine_match_sql(spark, name, data):
     fn, sql = EXTRA[name]
     d = sf_dir(data)
     assert_same_rows(fn(spark, d).toPandas(), duck(d, sql))
+
+
+def test_quality_of_event_times_at_the_ends_of_their_range(spark):
+    first, second = dt.datetime(2026, 5, 4, 1), dt.datetime(2026, 5, 4, 2)
+    rows = [(1, first, 1, 2**63 - 1, "1"), (2, second, 1, -(2**63), "2"), (2, second, 1, -(2**63), "2")]
+    found = R.quality_by_sensor(spark.createDataFrame(rows, SCHEMAS["readings"])).first()
+    assert tuple(found) == (1, 3, 2, 1, 0, 0, 1)
