@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -166,17 +166,21 @@ def _rare_pairs(codes: DataFrame) -> DataFrame:
     return codes.mapInPandas(pick, "id long, pairs array<long>").select("id", F.explode("pairs").alias("pair"))
 
 
+def _size_class(words: Column) -> Column:
+    """Texts that can be linked are in the same class of lengths or in neighbouring ones."""
+    return F.floor(F.log(1 / LEAST_SIMILARITY, words)).cast("long")
+
+
 def _open_pairs(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """(a, root, b, other): all pairs of texts of different classes that share a bucket and can be linked."""
     sizes = rows.groupBy("bucket").agg((F.count("*") > SMALL_BUCKET).alias("large"))
     rows = staged(rows.join(sizes, "bucket"), "open_buckets")
-    large = rows.filter("large")
-    own = large.select("id", "root").distinct()
-    rare = staged(_rare_pairs(codes.join(own.select("id"), "id", "left_semi")).join(own, "id"), "rare_pairs")
-    common = rare.groupBy("pair").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
-    rare = rare.join(common.select("pair"), "pair", "left_semi").select("id", "pair")
-    parts = large.join(rare, "id").select("id", "root", F.xxhash64("bucket", "pair").alias("part"))
-    parts = parts.union(rows.filter("not large").select("id", "root", F.col("bucket").alias("part")))
+    own = rows.filter("large").select("id", "root").distinct()
+    texts = codes.join(own, "id").select("id", "root", "codes", _size_class(F.octet_length("codes") / 4).alias("size"))
+    rare = staged(_rare_pairs(texts).join(texts.drop("codes"), "id"), "rare_pairs")
+    # Texts that can be linked share a rare pair whatever buckets they meet in, so the buckets needn't be split one by one.
+    sizes = F.explode(F.array(F.xxhash64("pair", "size"), F.xxhash64("pair", F.col("size") + 1))).alias("part")
+    parts = rare.select("id", "root", sizes).union(rows.filter("not large").select("id", "root", F.col("bucket").alias("part")))
     # Two texts of different classes are never both in the part's largest class, so one side can do without it.
     classes = parts.groupBy("part", "root").count().groupBy("part")
     classes = classes.agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
@@ -244,7 +248,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     # The rounds use short numbers for the texts; sorting makes reruns number them alike.
     found = staged(found.sortWithinPartitions("node").withColumn("id", F.monotonically_increasing_id()), "sketches")
     # Most sketches stand alone; the others' texts are sorted into buckets by length, neighbouring classes overlapping.
-    size = F.floor(F.log(1 / LEAST_SIMILARITY, F.col("words"))).cast("long")
+    size = _size_class(F.col("words"))
     values = found.select("id", size.alias("size"), F.explode("sketch").alias("value"))
     common = values.groupBy("value").count().filter("count > 1").select("value")
     sizes = F.explode(F.array(F.xxhash64("value", "size"), F.xxhash64("value", F.col("size") + 1)))
