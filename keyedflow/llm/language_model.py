@@ -2,8 +2,12 @@
 
 The model is a trie of byte contexts up to four bytes long with the counts of the bytes that follow. A byte seen after
 the longest known context is coded there; otherwise an escape is paid, the context loses its first byte, and the bytes
-already ruled out are excluded from the shorter context's counts. The counts come from all training texts; the trie
-keeps its most frequent nodes up to a fixed number, which bounds what every task has to hold.
+already ruled out are excluded from the shorter context's counts. The counts come from all training texts, and no node
+is left out.
+
+What a byte costs depends only on itself and the four bytes before it, so the trie is never held whole: it is split by
+the last two context bytes, and each part costs its own distinct windows of five bytes. The most used windows and words
+travel to the tasks that score texts; all others are looked up by a join. How many travel changes the speed alone.
 
 Texts are coded as UTF-8 with one end sign; null texts count as empty, so only their end is coded.
 """
@@ -21,8 +25,9 @@ from keyedflow.llm.arrays import NON_SPACE_BYTES, HashIndex, Words, slices
 from keyedflow.llm.tables import staged, unused_name
 
 ORDER = 4
-MOST_NODES = 1 << 19
-FREQUENT_WORDS = 1 << 17
+SHARED_WINDOWS = 1 << 19
+SHARED_WORDS = 1 << 17
+PART_WINDOWS = 1 << 18
 HELD_COUNTS = 1 << 21
 END_OF_TEXT = np.uint64(0x5BD1E9955BD1E995)
 
@@ -53,7 +58,10 @@ def word_tokens(run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _add_up(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in order, and for each the sum of its rows of counts."""
     codes, counts = np.concatenate(codes), np.concatenate(counts)
+    if not len(codes):
+        return codes, counts
     order = np.argsort(codes, kind="stable")
     codes, counts = codes[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
@@ -61,7 +69,10 @@ def _add_up(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of words and of byte windows, added up in the task and handed on when they grow too many."""
+    """Counts of words and of byte windows, added up in the task and handed on when they grow too many.
+
+    ``n`` counts the texts to learn from, ``uses`` all texts. Words are counted in the former only.
+    """
     held: dict[str, tuple[list, list]] = {"word": ([], []), "bytes": ([], [])}
 
     def flush(kind: str, most: int) -> Iterator[pd.DataFrame]:
@@ -71,18 +82,21 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(total[0]) > most // 2:
                 for k in range(0, len(total[0]), 1 << 18):
                     part = slice(k, k + (1 << 18))
-                    yield pd.DataFrame({"kind": kind, "code": total[0][part].view(np.int64), "n": total[1][part]})
+                    n, uses = total[1][part].T
+                    yield pd.DataFrame({"kind": kind, "code": total[0][part].view(np.int64), "n": n, "uses": uses})
                 held[kind] = [], []
             else:
                 held[kind] = [total[0]], [total[1]]
 
     for batch in batches:
-        for _, run in slices(batch["text"].tolist(), 1 << 20):
-            for kind, found in (("word", word_tokens(run)[0]), ("bytes", byte_windows(run)[0])):
-                codes, counts = np.unique(found, return_counts=True)
-                held[kind][0].append(codes)
-                held[kind][1].append(counts)
-                yield from flush(kind, HELD_COUNTS)
+        for learn, rows in batch.groupby("learn")["text"]:
+            for _, run in slices(rows.tolist(), 1 << 20):
+                for kind, tokens in (("word", word_tokens), ("bytes", byte_windows)):
+                    if learn or kind == "bytes":
+                        codes, counts = np.unique(tokens(run)[0], return_counts=True)
+                        held[kind][0].append(codes)
+                        held[kind][1].append(np.stack([counts * int(learn), counts], 1))
+                        yield from flush(kind, HELD_COUNTS)
     for kind in held:
         yield from flush(kind, 0)
 
@@ -140,80 +154,103 @@ class PartialMatching:
         return out
 
 
-def _trie(counts: DataFrame) -> PartialMatching:
-    """Read the most frequent nodes of every context length; a node is never kept without its suffixes."""
-    windows = counts.filter("kind = 'bytes'")
-    sizes = F.explode(F.array(*(F.lit(k) for k in range(ORDER + 1)))).alias("size")
-    windows = windows.select("code", "n", sizes)
-    short = F.when(F.col("size") == ORDER, F.col("code")).otherwise(F.col("code").bitwiseAND(F.expr("shiftleft(1L, 8 * (size + 1)) - 1")))
-    nodes = staged(windows.groupBy("size", short.alias("code")).agg(F.sum("n").alias("n")), "nodes")
-    steps = nodes.groupBy(F.floor(F.log2("n") * 4).alias("step")).agg(F.count("*").alias("nodes")).orderBy(F.desc("step")).collect()
-    least, total = 1.0, 0
-    for row in steps:
-        total += row["nodes"]
-        if total > MOST_NODES:
-            least = 2 ** ((row["step"] + 1) / 4)
+def window_costs(windows: DataFrame) -> DataFrame:
+    """From rows of (code, n, uses), one per distinct window of five bytes: code, uses, and its log10 probability ``value``.
+
+    Contexts of two and more bytes lie in the part of their last two bytes, which has 16.8 million windows at most.
+    The counts of shorter contexts, 65,536 at most, go to every part.
+    """
+    pairs = windows.groupBy(F.col("code").bitwiseAND(F.lit(0xFFFF)).alias("code")).agg(F.sum("n").alias("n"))
+    pairs = pairs.filter("n > 0").orderBy("code").toPandas()
+    pair_codes, pair_counts = pairs["code"].to_numpy(np.uint64), pairs["n"].to_numpy(np.int64)
+    parts = windows.count() // PART_WINDOWS + 1
+
+    def cost(part: pd.DataFrame) -> pd.DataFrame:
+        codes = part["code"].to_numpy(np.uint64)
+        learnt = part["n"].to_numpy() > 0
+        orders = [_add_up([pair_codes & np.uint64(0xFF)], [pair_counts]), (pair_codes, pair_counts)]
+        for k in range(2, ORDER + 1):
+            own = codes[learnt] & np.uint64((1 << 8 * (k + 1)) - 1)
+            orders.append(_add_up([own], [part["n"].to_numpy()[learnt]]))
+        return pd.DataFrame({"code": part["code"], "uses": part["uses"], "value": PartialMatching(orders).log_probabilities(codes)})
+
+    place = F.pmod(F.hash(F.shiftright("code", 8).bitwiseAND(F.lit(0xFFFF))), F.lit(parts))
+    return windows.groupBy(place.alias("part")).applyInPandas(cost, "code long, uses long, value double")
+
+
+def most_used(values: DataFrame, most: int) -> tuple[HashIndex, np.ndarray]:
+    """The codes used most, about ``most`` of them at most, and their values. Equally used codes are in or out together."""
+    step = F.floor(F.log2("uses") * 4)
+    last, total = None, 0
+    for row in values.groupBy(step.alias("step")).agg(F.count("*").alias("codes")).orderBy(F.desc("step")).collect():
+        total += row["codes"]
+        if total > most:
             break
-    kept = nodes.filter(F.col("n") >= least).toPandas()
-    orders = []
-    for k in range(ORDER + 1):
-        own = kept[kept["size"] == k].sort_values("code")
-        orders.append((own["code"].to_numpy().astype(np.uint64), own["n"].to_numpy()))
-    return PartialMatching(orders)
+        last = row["step"]
+    found = values.filter(step >= last if last is not None else F.lit(False)).select("code", "value").toPandas()
+    codes = found["code"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(codes)
+    return HashIndex(codes[order]), found["value"].to_numpy(np.float64)[order]
 
 
 def text_probabilities(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` with columns n_tokens, n_known, train_tokens, base_score and score.
+    """The rows of ``docs`` without their text, with n_tokens, n_known, train_tokens, base_score and score.
 
     The model learns from the rows where ``training`` holds. ``score`` is the log10 probability of the text. The
-    baseline adds log10((c + 0.5) / (N + 0.5 (V + 1))) over words and end sign. Counts of the 131,072 most frequent
-    words travel to the tasks; all other words are looked up by a join.
+    baseline adds log10((c + 0.5) / (N + 0.5 (V + 1))) over words and end sign. Names that ``docs`` has already get
+    underscores. Without training texts every byte is as likely as any other.
     """
     spark = docs.sparkSession
     content = F.coalesce(F.col(text), F.lit("")).alias("text")
-    counts = docs.filter(training).select(content).mapInPandas(_count, "kind string, code long, n long")
-    counts = staged(counts.groupBy("kind", "code").agg(F.sum("n").alias("n")), "counts")
-    words = counts.filter("kind = 'word'").select("code", "n")
+    learn = F.coalesce(training, F.lit(False)).alias("learn")
+    counts = docs.select(content, learn).mapInPandas(_count, "kind string, code long, n long, uses long")
+    counts = staged(counts.groupBy("kind", "code").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")), "counts")
+    words = counts.filter("kind = 'word'").select("code", "n", "uses", F.log10(F.col("n") + 0.5).alias("value"))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("n"), "code").limit(FREQUENT_WORDS).toPandas().astype({"code": "int64", "n": "int64"})
-    codes = top["code"].to_numpy().view(np.uint64)
-    order = np.argsort(codes)
-    shared = spark.sparkContext.broadcast((_trie(counts), HashIndex(codes[order]), top["n"].to_numpy()[order]))
+    windows = staged(window_costs(counts.filter("kind = 'bytes'").drop("kind")), "windows")
+    shared = spark.sparkContext.broadcast((*most_used(windows, SHARED_WINDOWS), *most_used(words, SHARED_WORDS)))
 
-    @F.pandas_udf("n_tokens long, n_known long, logs double, score double, rare array<long>")
+    @F.pandas_udf("n_tokens long, n_known long, base double, score double, words array<long>, windows array<long>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model, frequent, times = shared.value
-        logs = np.log10(np.append(times, 0) + 0.5)
+        window_index, costs, word_index, logs = shared.value
+
+        def add_up(index: HashIndex, values: np.ndarray, codes: np.ndarray, starts: np.ndarray) -> tuple:
+            """For each text the sum of the values found, how many these are, and the codes without one."""
+            at = index.find(codes)
+            known = at >= 0
+            missing = np.split(codes[~known].view(np.int64), np.cumsum(~known)[starts[1:] - 1])
+            sums = np.add.reduceat(np.where(known, np.append(values, 0)[at], 0), starts)
+            return sums, np.add.reduceat(known.astype(np.int64), starts), missing
+
         for texts in batches:
             parts = []
             for _, run in slices(texts.tolist()):
-                windows, starts = byte_windows(run)
-                lengths = np.add.reduceat(model.log_probabilities(windows), starts)
+                sums, _, windows = add_up(window_index, costs, *byte_windows(run))
                 tokens, starts = word_tokens(run)
-                at = frequent.find(tokens)
-                known = at >= 0
-                ends = np.append(starts[1:], len(tokens))
-                rare, cuts = tokens[~known].view(np.int64), np.cumsum(~known)[ends - 1]
-                own = np.add.reduceat(np.where(known, logs[at], 0), starts)
-                part = {"n_tokens": ends - starts, "n_known": np.add.reduceat(known.astype(np.int64), starts), "logs": own, "score": lengths}
-                parts.append(pd.DataFrame(part | {"rare": np.split(rare, cuts[:-1])}))
-            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({k: [] for k in ("n_tokens", "n_known", "logs", "score", "rare")})
-
-    found, row = unused_name(docs, "found"), unused_name(docs, "row")
+                base, known, words = add_up(word_index, logs, tokens, starts)
+                part = {"n_tokens": np.diff(starts, append=len(tokens)), "n_known": known, "base": base, "score": sums}
+                parts.append(pd.DataFrame(part | {"words": words, "windows": windows}))
+            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({k: [] for k in ("n_tokens", "n_known", "base", "score", "words", "windows")})
+
     # Written before use: row numbers must not change when a task is repeated.
-    scored = docs.withColumn(found, score(content)).drop(text).withColumn(row, F.monotonically_increasing_id())
-    scored = staged(scored, "scored")
-    rare = scored.select(F.col(row).alias("row"), F.explode(f"{found}.rare").alias("code"))
-    rare = rare.join(words, "code", "left").groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("logs"), F.count("n").alias("known"))
-    rare = rare.select(F.col("row").alias("_row"), "logs", "known")
-    joined = scored.join(rare, scored[row] == rare["_row"], "left")
-    tokens = F.col(f"{found}.n_tokens")
-    base = F.col(f"{found}.logs") + F.coalesce(rare["logs"], F.lit(0.0)) - tokens * float(np.log10(total + 0.5 * (distinct + 1)))
-    return joined.select(
-        *(c for c in docs.columns if c != text),
-        tokens.alias("n_tokens"),
-        (F.col(f"{found}.n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        F.col(f"{found}.score").alias("score"),
+    scored = docs.select(F.struct(*(F.col(c) for c in docs.columns if c != text), F.lit(0).alias(unused_name(docs, "_"))).alias("doc"), score(content).alias("found"))
+    scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    rare = [scored.select("row", F.lit(kind).alias("kind"), F.explode(f"found.{kind}").alias("code")) for kind in ("words", "windows")]
+    values = [table.select(F.lit(kind).alias("kind"), "code", "value") for kind, table in (("words", words), ("windows", windows))]
+    rare = rare[0].union(rare[1]).join(values[0].union(values[1]), ["kind", "code"], "left")
+    is_word = F.col("kind") == "words"
+    rare = rare.groupBy("row").agg(
+        F.sum(F.when(is_word, F.coalesce("value", F.log10(F.lit(0.5))))).alias("base"),
+        F.count(F.when(is_word, F.col("value"))).alias("known"),
+        F.sum(F.when(~is_word, F.col("value"))).alias("score"),
     )
+    per_token = float(np.log10(total + 0.5 * (distinct + 1)))
+    added = {
+        "n_tokens": F.col("found.n_tokens"),
+        "n_known": F.col("found.n_known") + F.coalesce("known", F.lit(0)),
+        "train_tokens": F.lit(int(total)).cast("long"),
+        "base_score": F.col("found.base") + F.coalesce("base", F.lit(0.0)) - F.col("found.n_tokens") * per_token,
+        "score": F.col("found.score") + F.coalesce("score", F.lit(0.0)),
+    }
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c != text]
+    return scored.join(rare, "row", "left").select(*kept, *(c.alias(unused_name(docs, name)) for name, c in added.items()))

@@ -70,8 +70,11 @@ def mix_sources(docs: DataFrame, size: str, seed: int = 17, source: str = "sourc
     Sources in code-point order, null last, weigh 1, 2, 3 and so on in turn. Names that ``docs`` has already get
     underscores.
     """
+    names = [unused_name(docs, x) for x in ("source_size", "target", "taken")]
+    # Whole rows travel in one column, so that no name of theirs meets one used here.
+    docs = docs.select(F.struct("*").alias("doc"), F.col(source).alias("source"), F.col(doc_id).alias("doc_id"), F.col(size).alias("size"))
     docs = staged(docs, "sized")
-    stats = docs.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("size"), F.count("*").alias("documents"))
+    stats = docs.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("documents"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     sources = capped_targets(stats.withColumn("place", place).withColumn("weight", (F.col("place") - 1) % 3 + 1))
     everything = Window.partitionBy()
@@ -84,17 +87,17 @@ def mix_sources(docs: DataFrame, size: str, seed: int = 17, source: str = "sourc
     sources = staged(sources.withColumn("shards", F.ceil(F.col("documents") / SHARD_DOCUMENTS)), "sources")
 
     facts = sources.select(F.col("source").alias("_name"), F.col("place").alias("_place"), "shards", "block", "blocks", F.col("size").alias("_total"), F.col("target").alias("_target"))
-    order = F.xxhash64(F.col(doc_id), F.lit(seed))
-    placed = docs.join(facts, docs[source].eqNullSafe(facts["_name"])).withColumn("_shard", F.pmod(order, F.col("shards")))
-    shards = placed.groupBy("_place", F.col("_shard").alias("place")).agg(F.sum(size).alias("length"), F.first("block").alias("block"), F.first("blocks").alias("blocks"))
+    order = F.xxhash64("doc_id", F.lit(seed))
+    placed = docs.join(facts, docs["source"].eqNullSafe(facts["_name"])).withColumn("_shard", F.pmod(order, F.col("shards")))
+    shards = placed.groupBy("_place", F.col("_shard").alias("place")).agg(F.sum("size").alias("length"), F.first("block").alias("block"), F.first("blocks").alias("blocks"))
     shards = apportion(shards, ["_place"], "length", "blocks", "quota")
     quota = F.least(F.col("quota") * F.col("block"), MOST_REPEATS * F.col("length"))
     shards = shards.select("_place", F.col("place").alias("_shard"), F.col("length").alias("_length"), quota.alias("_quota"))
 
-    queue = Window.partitionBy("_place", "_shard").orderBy(order, doc_id, size).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum(size).over(queue), F.lit(0))
+    queue = Window.partitionBy("_place", "_shard").orderBy(order, "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("size").over(queue), F.lit(0))
     whole = F.coalesce(F.expr("_quota div nullif(_length, 0)"), F.lit(0))
-    part = F.least(F.greatest(F.col("_quota") - whole * F.col("_length") - before, F.lit(0)), F.col(size))
+    part = F.least(F.greatest(F.col("_quota") - whole * F.col("_length") - before, F.lit(0)), F.col("size"))
     mixed = placed.drop("block", "blocks", "shards").join(shards, ["_place", "_shard"])
-    names = [unused_name(docs, x) for x in ("source_size", "target", "taken")]
-    return mixed.select(*docs.columns, F.col("_total").alias(names[0]), F.col("_target").alias(names[1]), (whole * F.col(size) + part).cast("long").alias(names[2]))
+    taken = (whole * F.col("size") + part).cast("long")
+    return mixed.select("doc.*", F.col("_total").alias(names[0]), F.col("_target").alias(names[1]), taken.alias(names[2]))
