@@ -6,9 +6,9 @@ before, are hashed, and each of 32 sketches keeps the two smallest in text order
 in the same order. Texts that agree in a sketch and whose lengths may match form a bucket. A first round compares each
 text only with the one it shares most buckets with, which joins most of a large group. Later rounds compare a bucket's
 members with ``CENTRES`` of them, each round with others, as long as that still joins many classes. At the end every pair
-that shares a bucket, is still in different classes and was not compared yet is compared. Large buckets, whose texts may
-have no more than a frequent passage in common, are split for that by the texts' rarer word pairs, in a way that never
-parts two texts that can be linked.
+that shares a bucket, is still in different classes and was not compared yet is compared. In large buckets, whose texts may
+have no more than a frequent passage in common, blocks of texts are first compared by which words they have at all. That
+rules out nearly all pairs, but never one that can be linked.
 
 Equal texts are one node from the start and are never compared. Null texts count as empty. Texts without words are
 only ever equal to each other character by character. Repeated rows and ids each keep their own row.
@@ -34,9 +34,14 @@ SKETCHES = 32
 CENTRES = 4
 # Rounds with centres end when fewer than one comparison in so many gives a link.
 WORTHWHILE = 20
-# Buckets of up to so many texts are compared pair by pair without being split.
+# The pairs of buckets of up to so many texts go straight to the alignment.
 SMALL_BUCKET = 16
-RARITY_BINS = 1 << 19
+# Texts of larger buckets that one task compares with as many others.
+BLOCK_TEXTS = 4096
+# Bins that tell which words a text has: at least so many per word, and at most so many in all.
+BINS_PER_WORD = 4
+MOST_BINS = 1 << 15
+TILE_CELLS = 1 << 21
 # Links that one task joins into components.
 TASK_LINKS = 1 << 19
 # From so many words on, looking for a nearly straight alignment first is cheaper.
@@ -121,49 +126,56 @@ def _lacking(a: np.ndarray, b: np.ndarray) -> int:
     return (more + abs(total)) // 2
 
 
-def word_pairs(words: np.ndarray) -> np.ndarray:
-    """Hashes of each word with the one before it, repeats numbered; as many as there are words."""
-    before = np.concatenate([np.zeros(1, np.uint64), words[:-1].astype(np.uint64)])
-    return _numbered(mix(before << np.uint64(32) | words.astype(np.uint64)))
+def occupied_bins(words: np.ndarray) -> bytes:
+    """A bit for each of at least ``BINS_PER_WORD`` bins per word: set where one of the words falls, repeats numbered."""
+    size = min(MOST_BINS, 1 << max(3, (BINS_PER_WORD * len(words) - 1).bit_length()))
+    bins = np.zeros(size, bool)
+    bins[(_numbered(words.astype(np.uint64)) & np.uint64(size - 1)).astype(np.int64)] = True
+    return np.packbits(bins).tobytes()
 
 
-def rarest(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """So many of a text's rarest word pairs that any text it can be linked with has one of them among its own.
-
-    An edit changes at most two word pairs, so each of two linked texts has at most ``lost`` pairs that the other lacks.
-    Of the pairs in both, the first in an order common to all texts is then among the first ``lost + 1`` of each.
-    """
-    lost = 2 * int(len(pairs) * (1 / LEAST_SIMILARITY - 1) + 1e-6)
-    return pairs[np.lexsort((pairs, counts[_bins(pairs)]))[: lost + 1]]
-
-
-def _bins(pairs: np.ndarray) -> np.ndarray:
-    return (pairs & np.uint64(RARITY_BINS - 1)).astype(np.int64)
-
-
-def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros(RARITY_BINS, np.int64)
+def _texts_with_bins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for codes in batch["codes"]:
-            np.add.at(counts, _bins(word_pairs(np.frombuffer(codes, np.uint32))), 1)
-    used = np.flatnonzero(counts)
-    yield pd.DataFrame({"bin": used, "n": counts[used]})
+        codes = [np.frombuffer(x, np.uint32) for x in batch["codes"]]
+        yield pd.DataFrame({"id": batch["id"], "words": [len(x) for x in codes], "bins": [occupied_bins(x) for x in codes]})
+
 
+def _folded(bins: pd.Series, size: int) -> np.ndarray:
+    """The bins of several texts as rows of ``size`` bytes; wider ones are laid over each other."""
+    return np.stack([np.bitwise_or.reduce(np.frombuffer(x, np.uint8).reshape(-1, size), axis=0) for x in bins])
 
-def _rare_pairs(codes: DataFrame) -> DataFrame:
-    """(id, pair): the rarest word pairs of each text, by counts over all these texts."""
-    spark = codes.sparkSession
-    found = codes.select("codes").mapInPandas(_pair_counts, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(RARITY_BINS, np.int64)
-    counts[found["bin"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    shared = spark.sparkContext.broadcast(counts)
 
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            pairs = [rarest(word_pairs(np.frombuffer(x, np.uint32)), shared.value).view(np.int64) for x in batch["codes"]]
-            yield pd.DataFrame({"id": batch["id"], "pairs": pairs})
+def pairs_in_reach(one: pd.DataFrame, two: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """(a, root, b, other): the pairs of a text of ``one`` and a text of ``two``, of different classes, that may be linked.
 
-    return codes.mapInPandas(pick, "id long, pairs array<long>").select("id", F.explode("pairs").alias("pair"))
+    Each edit takes at most one word from a text. A bin that only one of two texts occupies stands for a word that the
+    other lacks, so pairs with more such bins than edits allowed can't be linked; no other pair is left out. The bins in
+    common are counted for many texts at once by a product of matrices of bounded size.
+    """
+    size = min(one["bins"].str.len().min(), two["bins"].str.len().min())
+    step = max(1, TILE_CELLS // (8 * size))
+    for i in range(0, len(one), step):
+        left = one.iloc[i : i + step]
+        x = np.unpackbits(_folded(left["bins"], size), axis=1).astype(np.float32)
+        for j in range(0, len(two), step):
+            right = two.iloc[j : j + step]
+            y = np.unpackbits(_folded(right["bins"], size), axis=1).astype(np.float32)
+            lacking = np.maximum(x.sum(1)[:, None], y.sum(1)[None, :]) - x @ y.T
+            m, n = left["words"].to_numpy()[:, None], right["words"].to_numpy()[None, :]
+            most = np.floor(np.maximum(m, n) * (1 - LEAST_SIMILARITY) + 1e-9)
+            other_class = left["root"].to_numpy()[:, None] != right["root"].to_numpy()[None, :]
+            a, b = np.nonzero((lacking <= most) & (np.abs(m - n) <= most) & other_class)
+            a, b = left.iloc[a], right.iloc[b]
+            yield pd.DataFrame({"a": a["id"].array, "root": a["root"].array, "b": b["id"].array, "other": b["root"].array})
+
+
+def _block_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    low, high = rows["low"].iloc[0], rows["high"].iloc[0]
+    one, two = rows[rows["block"] == low], rows[rows["block"] == high]
+    if one.empty or two.empty:
+        return pd.DataFrame(columns=["a", "root", "b", "other"], dtype="int64")
+    found = pd.concat(pairs_in_reach(one, two))
+    return found[found["a"] < found["b"]] if low == high else found
 
 
 def _size_class(words: Column) -> Column:
@@ -171,24 +183,29 @@ def _size_class(words: Column) -> Column:
     return F.floor(F.log(1 / LEAST_SIMILARITY, words)).cast("long")
 
 
-def _open_pairs(rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """(a, root, b, other): all pairs of texts of different classes that share a bucket and can be linked."""
-    sizes = rows.groupBy("bucket").agg((F.count("*") > SMALL_BUCKET).alias("large"))
+def _open_pairs(rows: DataFrame, codes: DataFrame, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """(a, root, b, other): the pairs of texts of different classes that share a bucket and may be linked.
+
+    Large buckets are cut into blocks of about ``block_texts`` texts, and each task compares two blocks.
+    """
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("texts"))
     rows = staged(rows.join(sizes, "bucket"), "open_buckets")
-    own = rows.filter("large").select("id", "root").distinct()
-    texts = codes.join(own, "id").select("id", "root", "codes", _size_class(F.octet_length("codes") / 4).alias("size"))
-    rare = staged(_rare_pairs(texts).join(texts.drop("codes"), "id"), "rare_pairs")
-    # Texts that can be linked share a rare pair whatever buckets they meet in, so the buckets needn't be split one by one.
-    sizes = F.explode(F.array(F.xxhash64("pair", "size"), F.xxhash64("pair", F.col("size") + 1))).alias("part")
-    parts = rare.select("id", "root", sizes).union(rows.filter("not large").select("id", "root", F.col("bucket").alias("part")))
-    # Two texts of different classes are never both in the part's largest class, so one side can do without it.
-    classes = parts.groupBy("part", "root").count().groupBy("part")
-    classes = classes.agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
-    parts = staged(parts.join(classes.select("part", "largest"), "part"), "parts")
-    one = parts.filter("root <> largest").select("part", F.struct("id", "root").alias("x"))
-    both = one.join(parts.select("part", F.struct("id", "root").alias("y")), "part").filter("x.root <> y.root")
-    both = both.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
-    return both.select(F.col("x.id").alias("a"), F.col("x.root").alias("root"), F.col("y.id").alias("b"), F.col("y.root").alias("other"))
+    few = rows.filter(F.col("texts") <= SMALL_BUCKET)
+    one = few.select("bucket", F.col("id").alias("a"), "root")
+    two = few.select("bucket", F.col("id").alias("b"), F.col("root").alias("other"))
+    pairs = one.join(two, "bucket").filter("a < b and root <> other").select("a", "root", "b", "other")
+
+    many = rows.filter(F.col("texts") > SMALL_BUCKET)
+    texts = codes.join(many.select("id").distinct(), "id").mapInPandas(_texts_with_bins, "id long, words long, bins binary")
+    blocks = F.ceil(F.col("texts") / block_texts)
+    many = many.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    many = many.select("bucket", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "id", "root")
+    near = many.join(texts, "id").groupBy("bucket", "low", "high").applyInPandas(_block_pairs, "a long, root long, b long, other long")
+    near = near.select(
+        F.least("a", "b").alias("a"), F.when(F.col("a") < F.col("b"), F.col("root")).otherwise(F.col("other")).alias("root"),
+        F.greatest("a", "b").alias("b"), F.when(F.col("a") < F.col("b"), F.col("other")).otherwise(F.col("root")).alias("other"),
+    )
+    return pairs.union(near).distinct()
 
 
 @F.pandas_udf(BooleanType())

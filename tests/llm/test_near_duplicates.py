@@ -55,3 +55,14 @@ def test_classes_equal_those_of_all_pairs(spark):
     found = {r["doc_id"]: bytes(r["class"]) for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert len(links) > 20
     assert all((found[a] == found[b]) == (want[a] == want[b]) for a in want for b in want)
+
+
+def test_blocks_of_a_large_bucket_meet_each_other(spark):
+    rng = random.Random(8)
+    base = [[rng.randrange(500) for _ in range(40)] for _ in range(30)]
+    texts = [np.array(x, np.uint32) for x in base] + [np.array([999, *x[1:]], np.uint32) for x in base]
+    codes = spark.createDataFrame([(k, x.tobytes()) for k, x in enumerate(texts)], "id long, codes binary")
+    rows = spark.createDataFrame([(k, k, bucket) for bucket in (1, 2) for k in range(60)], "id long, root long, bucket long")
+    for size in (7, 4096):
+        found = sorted((r["a"], r["root"], r["b"], r["other"]) for r in near_duplicates._open_pairs(rows, codes, size).collect())
+        assert found == [(k, k, k + 30, k + 30) for k in range(30)]
