@@ -39,9 +39,9 @@ SMALL_BUCKET = 16
 # Texts of larger buckets that one task compares with as many others.
 BLOCK_TEXTS = 4096
 # Bins that tell which words a text has: at least so many per word, and at most so many in all.
-BINS_PER_WORD = 4
-MOST_BINS = 1 << 15
-TILE_CELLS = 1 << 21
+BINS_PER_WORD = 16
+MOST_BINS = 1 << 16
+TILE_CELLS = 1 << 22
 # Links that one task joins into components.
 TASK_LINKS = 1 << 19
 # From so many words on, looking for a nearly straight alignment first is cheaper.
