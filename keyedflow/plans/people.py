@@ -1,11 +1,14 @@
 """Jobs over persons (``people``) and where they are (``locations``): the inner equi-join, its losses, and
-distinct persons per place. Names and places are passed through exactly, nulls included."""
+distinct persons per place, and persons entered several times. All but the last pass names and places through exactly."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.operators.groups import chained_groups
 from keyedflow.operators.joins import STRATEGIES, equi_join
 from keyedflow.session import fresh_dir
 from keyedflow.sinks.text import delimited_line, write_lines
@@ -73,3 +76,34 @@ def join_hints(spark: SparkSession, data_dir: str, strategies: list[str | None]
         part = person_locations(people, locations, name).withColumn("strategy", F.lit(name or "auto"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def comparable(text: str) -> Column:
+    """A text without spaces at its ends and with A to Z in lower case; null if nothing is left."""
+    plain = F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(plain != "", plain)
+
+
+def duplicate_persons(people: DataFrame, locations: DataFrame) -> DataFrame:
+    """Persons probably entered several times: entries with equal names tied by shared locations, chains included."""
+    names = people.select("person_id", comparable("name").alias("name"))
+    places = locations.select("person_id", comparable("location").alias("location")).distinct()
+    groups = chained_groups(names.join(places, "person_id"), "person_id", ["name", "location"])
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("persons"))
+    return groups.join(sizes, "group_id").select("person_id", "group_id", "persons")
+
+
+def duplicate_persons_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of person entries with equal names at shared locations: person_id, group_id (smallest id), persons."""
+    return duplicate_persons(read_table(spark, data_dir, "people"), read_table(spark, data_dir, "locations"))
+
+
+DUPLICATE_PERSONS_SQL = f"""
+WITH RECURSIVE k AS (
+    SELECT DISTINCT person_id, translate(trim(name, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS n,
+           translate(trim(location, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS l
+    FROM people JOIN locations USING (person_id)),
+e AS (SELECT DISTINCT x.person_id AS p, y.person_id AS q FROM k x JOIN k y USING (n, l) WHERE n <> '' AND l <> ''),
+r AS (SELECT p, q FROM e UNION SELECT r.p, e.q FROM r JOIN e ON r.q = e.p)
+SELECT p AS person_id, min(q) AS group_id, count(*) AS persons FROM r GROUP BY p HAVING count(*) > 1
+"""
