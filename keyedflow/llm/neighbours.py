@@ -6,7 +6,8 @@ the windows is verified with its exact cosine. Windows widen step by step (virtu
 is closer than the radius for which the windows were made, or they cover everything. A vector within the radius is
 missed with a probability under 1%.
 
-Vectors that are null, zero, of another length than the queries', or that hold null or non-finite numbers take no part.
+Vectors that are null or zero, or that hold null or non-finite numbers, take no part. Vectors of different lengths are never
+compared: each length is searched on its own.
 """
 
 from __future__ import annotations
@@ -93,16 +94,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key:
     spark = vectors.sparkSession
     vectors = usable(vectors.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("v")), "v")
     queries = usable(queries.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("v")), "v").distinct()
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    sizes = queries.groupBy(F.size("v").alias("size")).count().orderBy("size").collect()
+    blocks = [(size, part, -(-many // QUERY_BLOCK)) for size, many in sizes for part in range(-(-many // QUERY_BLOCK))] or [(1, 0, 1)]
     cores = spark.sparkContext.defaultParallelism
     count = vectors.count()
     vectors = vectors.repartition(max(1, -(-count // BLOCK), min(cores, count // 2048)))
     found = []
-    for block in range(blocks):
-        own = queries.filter(F.pmod(F.xxhash64("vec_id", "v"), F.lit(blocks)) == block).toPandas()
-        size = len(own["v"].iloc[0]) if len(own) else 0
-        own = own[own["v"].map(len) == size]
-        rows = np.stack(own["v"].to_list()) if len(own) else np.zeros((0, 1))
+    for block, (size, part, parts) in enumerate(blocks):
+        own = queries.filter((F.size("v") == size) & (F.pmod(F.xxhash64("vec_id", "v"), F.lit(parts)) == part)).toPandas()
+        rows = np.stack(own["v"].to_list()) if len(own) else np.zeros((0, size))
         shared = spark.sparkContext.broadcast((own["vec_id"].to_numpy(), rows, _unit(rows) if len(rows) else rows))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared, block=block) -> Iterator[pd.DataFrame]:
