@@ -88,9 +88,9 @@ def duplicate_persons(people: DataFrame, locations: DataFrame) -> DataFrame:
     """Persons probably entered several times: entries with equal names tied by shared locations, chains included."""
     names = people.select("person_id", comparable("name").alias("name"))
     places = locations.select("person_id", comparable("location").alias("location")).distinct()
-    groups = chained_groups(names.join(places, "person_id"), "person_id", ["name", "location"])
+    groups = chained_groups(names.join(places.hint("merge"), "person_id"), "person_id", ["name", "location"])
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("persons"))
-    return groups.join(sizes, "group_id").select("person_id", "group_id", "persons")
+    return groups.join(sizes.hint("merge"), "group_id").select("person_id", "group_id", "persons")
 
 
 def duplicate_persons_job(spark: SparkSession, data_dir: str) -> DataFrame:

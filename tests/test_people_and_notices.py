@@ -32,6 +32,14 @@ def test_names_and_places_compare_without_case_and_outer_spaces(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]
 
 
+def test_no_table_of_persons_is_sent_to_every_task(spark):
+    names = spark.createDataFrame([(k, "Ann") for k in range(9)], "person_id long, name string")
+    places = spark.createDataFrame([(k, "Rome") for k in range(9)], "person_id long, location string")
+    found = people.duplicate_persons(names, places)
+    assert found.count() == 9
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def at(second):
     return dt.datetime(2024, 5, 1, 9, 0, second)
 
