@@ -25,7 +25,7 @@ from keyedflow.plans import lines as lines_plan
 from keyedflow.sources.tables import stream_table
 from keyedflow.streaming import processors as P
 from keyedflow.streaming.runner import read_batches, run_available, write_batch
-from keyedflow.streaming.snapshots import SnapshotTable
+from keyedflow.streaming.snapshots import SnapshotTable, key_bucket
 
 
 def deduplicated(feed: DataFrame) -> DataFrame:
@@ -150,12 +150,17 @@ def arrival_windows(spark: SparkSession, output: str) -> DataFrame:
 # ------------------------------------------------------------------------------------------ line counts
 
 
+# Lines are counted in this many groups: a step for each distinct line would cost far more than the counting.
+LINE_BUCKETS = 4096
+
+
 def line_count_job(
     spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
     """For every streamed line longer than one character, its running count: line_id, line, count."""
     lines = stream_table(spark, source, "text_lines", max_files_per_trigger=max_files_per_trigger).filter(code_point_length("line") > 1)
-    out = _keyed(lines.select("line_id", "line"), "line", P.line_count_step, P.LINE_COUNT_OUTPUT, P.COUNT_STATE)
+    lines = lines.select(key_bucket("line", LINE_BUCKETS).alias("bucket"), "line_id", "line")
+    out = _keyed(lines, "bucket", P.line_count_step, P.LINE_COUNT_OUTPUT, P.COUNT_STATE)
     run_available(_file_sink(out, output), checkpoint)
 
 

@@ -25,17 +25,19 @@ def _rows(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
 
 # ----------------------------------------------------------------------------------------- line counts
 
-COUNT_STATE = "count long"
+COUNT_STATE = "lines array<string>, counts array<long>"
 LINE_COUNT_OUTPUT = "line_id long, line string, count long"
 
 
 def line_count_step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per line: how many times it has arrived so far, after every arrival (line-id order)."""
+    """For a bucket of lines: how many times each has arrived so far, after every arrival (line-id order)."""
     pdf = _rows(pdfs, ["line_id"])
-    before = state.get[0] if state.exists else 0
-    counts = before + np.arange(1, len(pdf) + 1, dtype="int64")
-    state.update((int(counts[-1]),))
-    yield pd.DataFrame({"line_id": pdf["line_id"].astype("int64"), "line": key[0], "count": counts})
+    known = dict(zip(*state.get)) if state.exists else {}
+    before = pdf["line"].map(known).fillna(0).astype("int64")
+    counts = before + pdf.groupby("line").cumcount() + 1
+    known.update(zip(pdf["line"], counts.tolist()))
+    state.update((list(known), list(known.values())))
+    yield pd.DataFrame({"line_id": pdf["line_id"].astype("int64"), "line": pdf["line"], "count": counts})
 
 
 # ------------------------------------------------------------------------------- event-time sessions

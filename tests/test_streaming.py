@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.errors.exceptions.captured import StreamingQueryException
 from pyspark.sql import functions as F
 
 from keyedflow.sources.tables import SCHEMAS
 from keyedflow.streaming import jobs as J
+from keyedflow.streaming import processors as P
 from keyedflow.streaming.runner import write_batch
 
 T0 = dt.datetime(2026, 5, 4, 0, 0, 0)
@@ -135,6 +137,20 @@ def test_line_counts_emit_one_row_per_line(spark, work):
     assert got == [(1, "oak", 1), (4, "oak tree", 1), (5, "Oak", 1), (6, "oak", 2)]
 
 
+def test_one_step_counts_many_lines():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, found = State(), []
+    for rows in ([(2, "elm"), (1, "oak"), (3, "oak")], [(5, "oak"), (4, "ash")]):
+        part = pd.DataFrame(rows, columns=["line_id", "line"])
+        found += [tuple(r) for x in P.line_count_step((7,), iter([part]), state) for r in x.itertuples(index=False)]
+    assert found == [(1, "oak", 1), (2, "elm", 1), (3, "oak", 2), (4, "ash", 1), (5, "oak", 3)]
+
+
 def test_seed_routes_and_iteration_outputs(spark, work):
     src, out, ck = (os.path.join(work, p) for p in ("in", "out", "ck"))
     land(spark, src, "seeds", [(1, -3), (2, -2), (3, 0), (4, 1), (5, 4), (6, None)])
