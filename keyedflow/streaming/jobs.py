@@ -5,9 +5,10 @@ state store, or snapshots of a table beside it) or in batch-id keyed tables next
 arrived since the previous call and stops (``availableNow``), and the next call with the same checkpoint continues.
 A stop or a failure between calls loses nothing and repeats nothing.
 
-Redelivered copies of one ``seq`` are removed by a streaming deduplication without a watermark: a file may land any
-time after its rows arrived, and a watermark would drop first deliveries with the copies. Its state is one small entry
-for each delivery; use the RocksDB state store for long-running jobs.
+Redelivered copies of one ``seq`` are removed however late their file lands: most jobs compare a micro-batch with the
+table of deliveries taken before (see deliveries.py). Jobs whose later steps are Spark's own streaming ones use a streaming
+deduplication without a watermark, which would drop first deliveries with the copies; its state is one small entry for
+each delivery.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from keyedflow.plans import employees, profits, readings, seeds
 from keyedflow.plans import lines as lines_plan
 from keyedflow.sources.tables import stream_table
 from keyedflow.streaming import processors as P
+from keyedflow.streaming.deliveries import new_deliveries
 from keyedflow.streaming.runner import read_batches, run_available, write_batch
 from keyedflow.streaming.snapshots import SnapshotTable, key_bucket
 
@@ -53,31 +55,27 @@ def _continued_reductions(spark: SparkSession, output: str, checkpoint: str, res
     table = SnapshotTable(spark, f"{checkpoint}/month_totals", MONTH_TOTALS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            known = table.before(batch_id)
-            rows = profits.running_reduction(batch).join(known.select("month", F.struct("*").alias("known")), "month", "left")
-            first = {c: F.when(F.col("known").isNull(), F.col(c)).otherwise(F.col(f"known.{c}")) for c in ("product", "category")}
-            sums = {c: F.col(c) + F.coalesce(F.col(f"known.{c}"), F.lit(0)) for c in ("profit_sum", "row_count")}
-            rows = rows.withColumns(first | sums).select("seq", "month", "product", "category", "profit_sum", "row_count")
-            write_batch(result(rows), output, batch_id)
-
-            # The earlier totals count as the month's first record.
-            place = F.struct(F.lit(1).alias("new"), "arrived_at", "seq", "product", "category")
-            new = batch.select("month", place.alias("first"), F.col("profit").cast("bigint").alias("s"), F.lit(1).cast("bigint").alias("n"))
-            none = [F.lit(0).alias("new"), F.lit(None).cast("timestamp").alias("arrived_at"), F.lit(None).cast("bigint").alias("seq")]
-            old = known.select("month", F.struct(*none, "product", "category").alias("first"), F.col("profit_sum").alias("s"), F.col("row_count").alias("n"))
-            totals = new.union(old).groupBy("month").agg(F.min("first").alias("f"), F.sum("s").alias("profit_sum"), F.sum("n").alias("row_count"))
-            table.publish(totals.select("month", "f.product", "f.category", "profit_sum", "row_count"), batch_id)
-        finally:
-            batch.unpersist()
+        known = table.before(batch_id)
+        rows = profits.running_reduction(batch).join(known.select("month", F.struct("*").alias("known")), "month", "left")
+        first = {c: F.when(F.col("known").isNull(), F.col(c)).otherwise(F.col(f"known.{c}")) for c in ("product", "category")}
+        sums = {c: F.col(c) + F.coalesce(F.col(f"known.{c}"), F.lit(0)) for c in ("profit_sum", "row_count")}
+        rows = rows.withColumns(first | sums).select("seq", "month", "product", "category", "profit_sum", "row_count")
+        write_batch(result(rows), output, batch_id)
+
+        # The earlier totals count as the month's first record.
+        place = F.struct(F.lit(1).alias("new"), "arrived_at", "seq", "product", "category")
+        new = batch.select("month", place.alias("first"), F.col("profit").cast("bigint").alias("s"), F.lit(1).cast("bigint").alias("n"))
+        none = [F.lit(0).alias("new"), F.lit(None).cast("timestamp").alias("arrived_at"), F.lit(None).cast("bigint").alias("seq")]
+        old = known.select("month", F.struct(*none, "product", "category").alias("first"), F.col("profit_sum").alias("s"), F.col("row_count").alias("n"))
+        totals = new.union(old).groupBy("month").agg(F.min("first").alias("f"), F.sum("s").alias("profit_sum"), F.sum("n").alias("row_count"))
+        table.publish(totals.select("month", "f.product", "f.category", "profit_sum", "row_count"), batch_id)
 
     return process
 
 
 def _reduce_profits(spark: SparkSession, source: str, output: str, checkpoint: str, most_files: int | None, result) -> None:
-    feed = deduplicated(stream_table(spark, source, "profit_feed", max_files_per_trigger=most_files))
-    process = _continued_reductions(spark, output, checkpoint, result)
+    feed = stream_table(spark, source, "profit_feed", max_files_per_trigger=most_files)
+    process = new_deliveries(_continued_reductions(spark, output, checkpoint, result), checkpoint)
     run_available(profits.parse(feed, dedup=False).writeStream.foreachBatch(process), checkpoint)
 
 
@@ -349,13 +347,6 @@ def _finished_windows(output: str, progress: str, size_ms: int, delay_ms: int, k
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
-        try:
-            _advance(batch, batch_id, spark)
-        finally:
-            batch.unpersist()
-
-    def _advance(batch: DataFrame, batch_id: int, spark: SparkSession) -> None:
         before = read_batches(spark, f"{progress}/max_event", "max_event bigint", only=batch_id - 1).agg(F.max("max_event")).first()[0]
         traced = running(
             batch,
@@ -364,6 +355,7 @@ def _finished_windows(output: str, progress: str, size_ms: int, delay_ms: int, k
             {"prev": r_max("event_ms")},
             bucket=time_bucket("arrived_at", readings.ARRIVAL_BUCKET_SECONDS),
             inclusive=False,
+            copies_of="seq",
         )
         prev = F.greatest(F.col("prev"), F.lit(before).cast("bigint")) if before is not None else F.col("prev")
         ws = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(size_ms))
@@ -406,14 +398,12 @@ def watermark_window_job(
     minus 1 ms); by sensor it uses valid readings, with the watermark over all sensors. The per-row rule is
     evaluated as a parallel prefix scan inside each micro-batch, continued from the largest event time of
     earlier batches, so no single task sees all rows."""
-    feed = deduplicated(stream_table(spark, source, "readings"))
+    feed = stream_table(spark, source, "readings")
     rows = readings.valid(feed, dedup=False) if by_sensor else readings.timed(feed, dedup=False)
     keys = ["sensor_id"] if by_sensor else []
     rows = rows.select("seq", "arrived_at", "sensor_id", "event_ms", "value")
-    writer = rows.writeStream.outputMode("append").foreachBatch(
-        _finished_windows(output, progress, size_ms, delay_ms, keys)
-    )
-    run_available(writer, checkpoint)
+    process = new_deliveries(_finished_windows(output, progress, size_ms, delay_ms, keys), checkpoint, distinct=False)
+    run_available(rows.writeStream.outputMode("append").foreachBatch(process), checkpoint)
 
 
 def watermark_windows(spark: SparkSession, output: str, size_ms: int = 3000, by_sensor: bool = False) -> DataFrame:
@@ -516,9 +506,9 @@ def arrival_session_job(spark: SparkSession, source: str, output: str, checkpoin
     """Sessions of valid profit records by arrival time over all months, on a stream: a new session starts after
     a gap of more than ``gap_seconds``. Each micro-batch publishes all sessions so far; their number grows with the time
     the feed covers, at most one for each gap, not with its rows."""
-    feed = deduplicated(stream_table(spark, source, "profit_feed"))
-    rows = profits.parse(feed, dedup=False)
-    process = _arrival_sessions(SnapshotTable(spark, output, ARRIVAL_SESSION_SCHEMA), int(gap_seconds * 1_000_000))
+    rows = profits.parse(stream_table(spark, source, "profit_feed"), dedup=False)
+    step = _arrival_sessions(SnapshotTable(spark, output, ARRIVAL_SESSION_SCHEMA), int(gap_seconds * 1_000_000))
+    process = new_deliveries(step, checkpoint)
     run_available(rows.writeStream.outputMode("append").foreachBatch(process), checkpoint)
 
 
