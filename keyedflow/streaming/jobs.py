@@ -347,7 +347,9 @@ def _finished_windows(output: str, progress: str, size_ms: int, delay_ms: int, k
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = read_batches(spark, f"{progress}/max_event", "max_event bigint", only=batch_id - 1).agg(F.max("max_event")).first()[0]
+        before = None
+        if batch_id:
+            before = read_batches(spark, f"{progress}/max_event", "max_event bigint", only=batch_id - 1).agg(F.max("max_event")).first()[0]
         traced = running(
             batch,
             [],
@@ -369,7 +371,7 @@ def _finished_windows(output: str, progress: str, size_ms: int, delay_ms: int, k
             write_batch(_window_rows(sums.filter(closed), keys, size_ms), output, batch_id)
             write_batch(_window_rows(sums.filter(~closed), keys, size_ms), output, batch_id + 1)
             write_batch(sums.filter(~closed), f"{progress}/open", batch_id)
-            write_batch(spark.createDataFrame([(latest,)], "max_event bigint"), f"{progress}/max_event", batch_id)
+            write_batch(spark.range(1).select(F.lit(latest).cast("bigint").alias("max_event")), f"{progress}/max_event", batch_id)
         finally:
             sums.unpersist()
 

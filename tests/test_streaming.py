@@ -112,13 +112,14 @@ def test_exact_tumbling_watermark_drops_late_rows(spark, work):
     assert got == {(epoch, 1), (epoch + dt.timedelta(seconds=3), 18), (epoch + dt.timedelta(seconds=6), 32)}
 
 
-def test_window_sums_know_earlier_deliveries_without_a_state_store(spark, work):
+@pytest.mark.parametrize("by_sensor", [True, False])
+def test_window_sums_know_earlier_deliveries_without_a_state_store(spark, work, by_sensor):
     src, out, prog, ck = (os.path.join(work, p) for p in ("in", "out", "progress", "ck"))
     first, second, late = (1, at(10), 1, 1000, "1"), (2, at(30), 1, 1500, "2"), (3, at(20), 1, 2000, "4")
     for rows in ([first, first, second], [second, late, late], [first, late]):
         land(spark, src, "readings", rows)
-        J.watermark_window_job(spark, src, out, prog, ck, by_sensor=True)
-    assert [r["sum"] for r in J.watermark_windows(spark, out, by_sensor=True).collect()] == [7]
+        J.watermark_window_job(spark, src, out, prog, ck, by_sensor=by_sensor)
+    assert [r["sum"] for r in J.watermark_windows(spark, out, by_sensor=by_sensor).collect()] == [7]
     assert not os.path.exists(os.path.join(ck, "state"))
 
 
