@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyedflow.plans import readings as R
 from keyedflow.sources.tables import SCHEMAS
@@ -55,3 +56,16 @@ def test_quality_of_event_times_at_the_ends_of_their_range(spark):
     rows = [(1, first, 1, 2**63 - 1, "1"), (2, second, 1, -(2**63), "2"), (2, second, 1, -(2**63), "2")]
     found = R.quality_by_sensor(spark.createDataFrame(rows, SCHEMAS["readings"])).first()
     assert tuple(found) == (1, 3, 2, 1, 0, 0, 1)
+
+
+def test_sliding_averages_shuffle_slots_and_give_every_window_once(spark):
+    rows = spark.createDataFrame([(1, -5, 1), (1, 0, 2), (1, 9, 3), (1, 34, 4), (2, 61, 5)], "sensor_id long, event_ms long, value long")
+    for size, slide in ((30, 10), (25, 10), (20, 20)):
+        found = R.sliding_averages(rows, size, slide)
+        want = {}
+        for r in rows.collect():
+            for start in range(-100, 100, slide):
+                if start <= r.event_ms < start + size:
+                    want.setdefault((r.sensor_id, start), []).append(r.value)
+        got = {(r.sensor_id, r.start): (r.row_count, r.avg_value) for r in found.withColumn("start", F.unix_millis("window_start")).collect()}
+        assert got == {k: (len(v), sum(v) / len(v)) for k, v in want.items()} and found.count() == len(want)
