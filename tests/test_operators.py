@@ -229,3 +229,12 @@ def test_rows_of_a_stream_can_be_shown_on_the_console(spark, tmp_path, capsys):
     query = start_stream(lines.writeStream.format("console"), f"{tmp_path}/ck2", availableNow=True)
     query.awaitTermination()
     assert query.exception() is None and query.lastProgress["sink"]["numOutputRows"] == 1
+
+
+def test_hashed_side_is_dealt_over_small_tables(spark):
+    left = spark.range(200).withColumnRenamed("id", "k")
+    right = spark.range(400).selectExpr("id % 300 AS k", "id AS v")
+    for strategy in ("shuffle_hash_left", "shuffle_hash_right"):
+        joined = equi_join(left, right, "k", strategy=strategy, hash_bytes=100)
+        assert joined.count() == 300 and joined.rdd.getNumPartitions() >= 17
+        assert "ShuffledHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
