@@ -39,8 +39,10 @@ def merge_rows(changes: DataFrame, path: str, schema: str, keys: Sequence[str],
     changes = written(changes, "changes")
     parts = [row[0] for row in changes.select(by[0]).distinct().collect()]
     if parts:
-        old = stored(spark, path, schema).filter(F.col(by[0]).isin(parts)).join(changes.select(*keys), list(keys), "left_anti")
-        # Written before the partitions it was read from are replaced.
-        merged = written(old.select(*changes.columns).union(changes), "merged").hint("rebalance", *by)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+        old, merged = stored(spark, path, schema).filter(F.col(by[0]).isin(parts)), changes
+        if not old.isEmpty():
+            old = old.join(changes.select(*keys), list(keys), "left_anti")
+            # Written before the partitions it was read from are replaced.
+            merged = written(old.select(*changes.columns).union(changes), "merged")
+        merged.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
     return len(parts)

@@ -20,6 +20,7 @@ from keyedflow.operators.routing import even_odd, route
 from keyedflow.operators.running import number_bucket, r_count, r_first, r_max, r_min, r_sum, running
 from keyedflow.operators.sessions import session_bounds
 from keyedflow.operators.sketches import frequent_items
+from keyedflow.sinks import partitions
 from keyedflow.sinks.fanout import fan_out
 from keyedflow.sinks.text import delimited_line, file_row_counts, tuple_line, write_chunked, write_delimited, write_lines
 from keyedflow.sources.text import read_lines, stream_lines
@@ -238,3 +239,13 @@ def test_hashed_side_is_dealt_over_small_tables(spark):
         joined = equi_join(left, right, "k", strategy=strategy, hash_bytes=100)
         assert joined.count() == 300 and joined.rdd.getNumPartitions() >= 17
         assert "ShuffledHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_new_partitions_are_written_without_a_merged_copy(spark, monkeypatch):
+    names, write = [], partitions.written
+    monkeypatch.setattr(partitions, "written", lambda df, name: names.append(name) or write(df, name))
+    path, schema = os.path.join(tempfile.mkdtemp(prefix="kf-merge-"), "t"), "v string, k bigint, part bigint"
+    for rows in ([("a", 1, 1), ("b", 2, 1)], [("c", 3, 2)], [("d", 2, 1)]):
+        partitions.merge_rows(spark.createDataFrame(rows, schema), path, schema, ["k", "part"], ["part"])
+    assert names == ["changes", "changes", "changes", "merged"]
+    assert sorted(tuple(r) for r in partitions.stored(spark, path, schema).collect()) == [("a", 1, 1), ("c", 3, 2), ("d", 2, 1)]
