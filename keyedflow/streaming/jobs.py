@@ -193,7 +193,9 @@ def _grouped_sums(spark: SparkSession, output: str, checkpoint: str, n: int):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         known = table.before(batch_id)
-        numbered = running(batch, ["sensor_id"], readings.ARRIVAL, {"k": r_count()}, bucket=readings.arrival_bucket())
+        numbered = running(
+            batch, ["sensor_id"], readings.ARRIVAL, {"k": r_count()}, bucket=readings.arrival_bucket(), copies_of="seq"
+        )
         rows = numbered.join(known, "sensor_id", "left")
         group = F.floor((F.coalesce("open_count", F.lit(0)) + F.col("k") - 1) / n).cast("bigint") + F.coalesce("batches", F.lit(0)) + 1
         rows = rows.select("sensor_id", group.alias("batch_no"), F.lit(1).cast("bigint").alias("count"), F.col("value").alias("sum"))
@@ -222,9 +224,10 @@ def ten_sum_job(
 ) -> None:
     """Per sensor, the sum of each complete group of ``n`` counted readings: sensor_id, batch_no, sum. The open
     group of every sensor can be read with :func:`open_sums_from_state`."""
-    feed = deduplicated(stream_table(spark, source, "readings", max_files_per_trigger=max_files_per_trigger))
+    feed = stream_table(spark, source, "readings", max_files_per_trigger=max_files_per_trigger)
     rows = readings.counted(feed, dedup=False).select("seq", "arrived_at", "sensor_id", "value")
-    run_available(rows.writeStream.foreachBatch(_grouped_sums(spark, output, checkpoint, n)), checkpoint)
+    process = new_deliveries(_grouped_sums(spark, output, checkpoint, n), checkpoint, distinct=False)
+    run_available(rows.writeStream.foreachBatch(process), checkpoint)
 
 
 def keyed_state(spark: SparkSession, checkpoint: str, operator: str = "applyInPandasWithState") -> DataFrame:

@@ -82,6 +82,17 @@ def test_ten_sums_and_open_state(spark, work):
     assert [tuple(r) for r in J.open_sums_from_state(spark, ck).collect()] == [(1, 5, 115)]
 
 
+def test_ten_sums_know_earlier_deliveries_without_a_state_store(spark, work):
+    src, out, ck = (os.path.join(work, p) for p in ("in", "out", "ck"))
+    rows = [(i, at(i * 100), 1, i, str(i)) for i in range(1, 13)]
+    for part in (rows[:4] + rows[:2], rows[2:8] + rows[5:8], rows[:12]):
+        land(spark, src, "readings", part)
+        J.ten_sum_job(spark, src, out, ck)
+    assert [tuple(r) for r in spark.read.parquet(out).drop("batch_id").collect()] == [(1, 1, 55)]
+    assert [tuple(r) for r in J.open_sums_from_state(spark, ck).collect()] == [(1, 2, 23)]
+    assert not os.path.exists(os.path.join(ck, "state"))
+
+
 def test_headcount_applies_resignations_as_of_arrival(spark, work):
     recs, res, out, state, ck = (os.path.join(work, p) for p in ("recs", "res", "out", "state", "ck"))
     # Made-up roster rows: ids A, B, C with departments Ops and Legal.
