@@ -26,6 +26,7 @@ from keyedflow.plans import lines as lines_plan
 from keyedflow.sources.tables import stream_table
 from keyedflow.streaming import processors as P
 from keyedflow.streaming.deliveries import new_deliveries
+from keyedflow.streaming.event_sessions import OPEN_SESSIONS, finished_sessions
 from keyedflow.streaming.runner import read_batches, run_available, write_batch
 from keyedflow.streaming.snapshots import SnapshotTable, key_bucket
 
@@ -230,16 +231,6 @@ def ten_sum_job(
     run_available(rows.writeStream.foreachBatch(process), checkpoint)
 
 
-def keyed_state(spark: SparkSession, checkpoint: str, operator: str = "applyInPandasWithState") -> DataFrame:
-    """The state of a query's stateful step as a table (key, value), as of its last committed micro-batch. The
-    step is looked up by name in the checkpoint's state metadata (one row per stateful operator)."""
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    ids = [r.operatorId for r in meta.filter(F.col("operatorName") == operator).select("operatorId").collect()]
-    if len(ids) != 1:
-        raise ValueError(f"expected one {operator} step in {checkpoint}, found {len(ids)}")
-    return spark.read.format("statestore").option("operatorId", ids[0]).load(checkpoint)
-
-
 def open_sums_from_state(spark: SparkSession, checkpoint: str, sensor_ids: list[int] | None = None) -> DataFrame:
     """The open group of every sensor as of the last micro-batch, read from the job's state: sensor_id, open_count
     (1 to n-1) and open_sum. Sensors at an exact multiple of n have no row."""
@@ -420,44 +411,33 @@ def watermark_windows(spark: SparkSession, output: str, size_ms: int = 3000, by_
 # ----------------------------------------------------------------------------------- event-time sessions
 
 
+def _run_sessions(
+    spark: SparkSession, rows: DataFrame, output: str, checkpoint: str, gap_ms: int, delay_ms: int, keys: dict[str, str]
+) -> None:
+    """Write sessions as they close, and those still open at the end of the run with the next batch's number: the next run
+    replaces them. The open ones are kept beside the stream's checkpoint."""
+    schema = ", ".join([*(f"{k} {t}" for k, t in keys.items()), OPEN_SESSIONS])
+    table = SnapshotTable(spark, f"{checkpoint}/open_sessions", schema)
+    step = finished_sessions(table, output, list(keys), gap_ms, delay_ms)
+    rows = rows.select(*keys, "seq", "arrived_at", "event_ms", "value")
+    run_available(rows.writeStream.foreachBatch(new_deliveries(step, checkpoint, distinct=False)), checkpoint)
+
+
 def session_job(
     spark: SparkSession, source: str, output: str, checkpoint: str, gap_ms: int = 10000, delay_ms: int = 3500
 ) -> None:
-    """Event-time sessions over all sensors under a bounded-disorder watermark, late rows dropped silently.
-    Sessions are written as they close, and those still open at the end of the run with the next batch's number: the
-    next run replaces them."""
-    feed = deduplicated(stream_table(spark, source, "readings"))
-    rows = readings.timed(feed, dedup=False).select(F.lit(0).alias("all"), "seq", "arrived_at", "event_ms", "value")
-    out = _keyed(rows, "all", P.session_step(gap_ms, delay_ms), P.SESSION_OUTPUT, P.SESSION_STATE)
-    _run_sessions(out, output, checkpoint, gap_ms, [])
+    """Event-time sessions over all sensors under a bounded-disorder watermark, late rows dropped silently."""
+    rows = readings.timed(stream_table(spark, source, "readings"), dedup=False)
+    _run_sessions(spark, rows, output, checkpoint, gap_ms, delay_ms, {})
 
 
 def sensor_session_job(
     spark: SparkSession, source: str, output: str, checkpoint: str, gap_ms: int = 10000, delay_ms: int = 3500
 ) -> None:
     """Per-sensor event-time sessions of valid readings; each sensor's watermark trails its own largest event time
-    by ``delay_ms``, and its late rows are dropped silently. Sensors are independent, so they run in parallel."""
-    feed = deduplicated(stream_table(spark, source, "readings"))
-    rows = readings.valid(feed, dedup=False).select("sensor_id", "seq", "arrived_at", "event_ms", "value")
-    step = P.session_step(gap_ms, delay_ms, key_column="sensor_id")
-    out = _keyed(rows, "sensor_id", step, P.KEYED_SESSION_OUTPUT, P.SESSION_STATE)
-    _run_sessions(out, output, checkpoint, gap_ms, ["sensor_id"])
-
-
-def _session_rows(sessions: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
-    start, end = F.timestamp_millis("session_start_ms"), F.timestamp_millis(F.col("session_last_ms") + gap_ms)
-    return sessions.select(*keys, start.alias("session_start"), end.alias("session_end"), "sum")
-
-
-def _run_sessions(sessions: DataFrame, output: str, checkpoint: str, gap_ms: int, keys: list[str]) -> None:
-    """Write sessions as they close; when the input has ended, add the open ones from the state store."""
-    spark = sessions.sparkSession
-    rows = _session_rows(sessions, keys, gap_ms)
-    run_available(rows.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, output, batch_id)), checkpoint)
-    arrays = (F.col(f"value.groupState.{a}").alias(b) for a, b in (("starts", "session_start_ms"), ("lasts", "session_last_ms"), ("sums", "sum")))
-    still_open = keyed_state(spark, checkpoint).select(*(F.col(f"key.{k}") for k in keys), F.explode(F.arrays_zip(*arrays)).alias("s"))
-    last = spark.read.format("state-metadata").load(checkpoint).agg(F.max("maxBatchId")).first()[0]
-    write_batch(_session_rows(still_open.select(*keys, "s.*"), keys, gap_ms), output, last + 1)
+    by ``delay_ms``, and its late rows are dropped silently."""
+    rows = readings.valid(stream_table(spark, source, "readings"), dedup=False)
+    _run_sessions(spark, rows, output, checkpoint, gap_ms, delay_ms, {"sensor_id": "bigint"})
 
 
 def sensor_sessions_of(spark: SparkSession, output: str) -> DataFrame:

@@ -38,60 +38,3 @@ def line_count_step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState)
     known.update(zip(pdf["line"], counts.tolist()))
     state.update((list(known), list(known.values())))
     yield pd.DataFrame({"line_id": pdf["line_id"].astype("int64"), "line": pdf["line"], "count": counts})
-
-
-# ------------------------------------------------------------------------------- event-time sessions
-
-SESSION_STATE = "max_event long, starts array<long>, lasts array<long>, sums array<long>"
-SESSION_OUTPUT = "session_start_ms long, session_last_ms long, sum long"
-KEYED_SESSION_OUTPUT = "sensor_id long, session_start_ms long, session_last_ms long, sum long"
-
-
-def session_step(gap_ms: int, delay_ms: int, key_column: str | None = None):
-    """Sessions of event time over all rows of the group, under a watermark that trails the largest event time
-    seen by ``delay_ms``. Each row opens ``[event, event + gap)``; touching intervals merge. A row is dropped if,
-    merged with the open sessions, its session would already be closed; a session closes (and is emitted) once
-    the watermark reaches its end minus 1 ms. The rule is sequential in arrival order, so all rows of a group are
-    handled by one task: state stays small (open sessions only). Grouped by a key (``key_column`` names it in the
-    output), every key has its own watermark and the groups run in parallel."""
-
-    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _rows(pdfs, ["arrived_at", "seq"])
-        if state.exists:
-            max_event, starts, lasts, sums = state.get
-            open_sessions = [[int(a), int(b), int(c)] for a, b, c in zip(starts, lasts, sums)]
-        else:
-            max_event, open_sessions = None, []
-        closed: list[tuple[int, int, int]] = []
-        for event, value in zip(pdf["event_ms"].to_numpy(), pdf["value"].to_numpy()):
-            event, value = int(event), int(value)
-            watermark = (max_event if max_event is not None else 0) - delay_ms
-            still_open = []
-            for s in open_sessions:
-                if s[1] + gap_ms - 1 <= watermark:
-                    closed.append((s[0], s[1], s[2]))
-                else:
-                    still_open.append(s)
-            open_sessions = still_open
-            touching = [s for s in open_sessions if s[0] <= event + gap_ms and event <= s[1] + gap_ms]
-            if touching or event + gap_ms > watermark + 1:
-                merged = [event, event, value]
-                for s in touching:
-                    merged = [min(merged[0], s[0]), max(merged[1], s[1]), merged[2] + s[2]]
-                open_sessions = [s for s in open_sessions if s not in touching] + [merged]
-            max_event = event if max_event is None else max(max_event, event)
-        open_sessions.sort()
-        state.update(
-            (
-                max_event,
-                [s[0] for s in open_sessions],
-                [s[1] for s in open_sessions],
-                [s[2] for s in open_sessions],
-            )
-        )
-        out = pd.DataFrame(closed, columns=["session_start_ms", "session_last_ms", "sum"], dtype="int64")
-        if key_column is not None:
-            out.insert(0, key_column, pd.Series([key[0]] * len(out), dtype="int64"))
-        yield out
-
-    return step

@@ -238,6 +238,22 @@ def test_sensor_sessions_keep_a_watermark_per_sensor(spark, work):
     assert got == {(1, ms(1000), ms(21000), 103), (2, ms(90000), ms(100000), 5)}
 
 
+@pytest.mark.parametrize("by_sensor", [False, True])
+def test_late_rows_move_the_start_of_an_open_session_in_turn(spark, work, by_sensor):
+    src, out, ck = (os.path.join(work, p) for p in ("in", "out", "ck"))
+    job, result = (J.sensor_session_job, J.sensor_sessions_of) if by_sensor else (J.session_job, J.sessions)
+    events = [100000, 120000, 94000, 112000, 103000, 94000, 83999, 84000]
+    rows = [(i, at(i), 1, event, str(1 << i)) for i, event in enumerate(events)]
+    for part in (rows[:5], rows[3:]):
+        land(spark, src, "readings", part)
+        job(spark, src, out, ck)
+    ms = F.unix_millis
+    got = result(spark, out).select(ms("session_start"), ms("session_end"), "sum").collect()
+    # The first row at 94000 came too early to touch the open session, and 83999 lies one too far back.
+    assert sorted(tuple(r) for r in got) == [(84000, 130000, 2 + 8 + 16 + 32 + 128), (100000, 110000, 1)]
+    assert not os.path.exists(os.path.join(ck, "state"))
+
+
 def test_arrival_sessions_continue_across_runs(spark, work):
     src, out, ck = (os.path.join(work, p) for p in ("in", "out", "ck"))
     first = [(1, at(0), "Jan,a,c,x,1"), (2, at(2000), "Feb,b,c,x,2"), (3, at(9000), "Jan,a,c,x,4")]
