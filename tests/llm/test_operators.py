@@ -160,6 +160,15 @@ def test_seats_go_to_the_highest_quotients(spark):
     assert won == {i: sum(j == i for _, j in quotients) for i in range(len(votes))}
 
 
+def test_a_toxicity_model_holds_only_words_that_it_learnt():
+    # Made-up words; "blerk" marks the toxic texts.
+    texts = [f"some plain words {'blerk' if k % 2 else 'here'}" for k in range(40)]
+    model = toxicity.train(samples.Sample(texts, [k % 2 for k in range(40)], [None] * 40, 0.5))
+    assert len(model.responses[0]) <= 11
+    clean, toxic, unknown, empty = model.score(["plain here", "plain blerk", "never seen", None])
+    assert clean < 0.5 < toxic and unknown == empty
+
+
 @pytest.mark.parametrize(("module", "marks"), [(toxicity, ["blerk", "blerken"]), (quality, ["word!!", "### ###"])])
 def test_classifiers_learn_marked_texts(module, marks):
     # Made-up marks stand for insults and junk.
