@@ -66,3 +66,13 @@ def test_blocks_of_a_large_bucket_meet_each_other(spark):
     for size in (7, 4096):
         found = sorted((r["a"], r["root"], r["b"], r["other"]) for r in near_duplicates._open_pairs(rows, codes, size).collect())
         assert found == [(k, k, k + 30, k + 30) for k in range(30)]
+
+
+def test_a_large_bucket_returns_no_more_links_than_join_its_classes(spark):
+    # Each text differs from any other in one word of 40.
+    texts = [np.array([1000 + k, *range(39)], np.uint32) for k in range(60)]
+    codes = spark.createDataFrame([(k, x.tobytes()) for k, x in enumerate(texts)], "id long, codes binary")
+    rows = spark.createDataFrame([(k, k, bucket) for bucket in (1, 2, 3) for k in range(60)], "id long, root long, bucket long")
+    found = near_duplicates._open_pairs(rows, codes).collect()
+    assert 59 <= len(found) <= 3 * 59
+    assert set(classes(range(60), [(r["a"], r["b"]) for r in found]).values()) == {0}
