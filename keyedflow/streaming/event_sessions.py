@@ -56,9 +56,14 @@ def traced_rows(batch: DataFrame, known: DataFrame, keys: Sequence[str], slice_m
     )
 
 
+def late_rows(traced: DataFrame, gap_ms: int, delay_ms: int) -> DataFrame:
+    """The rows behind the watermark."""
+    return traced.filter((F.col("at") != BEFORE) & (F.col("event_ms") <= F.col("largest") - (gap_ms + delay_ms - 1)))
+
+
 def located_rows(traced: DataFrame, keys: Sequence[str], gap_ms: int, delay_ms: int, slice_ms: int) -> DataFrame:
-    """The rows that are not behind the watermark, each with the last event of its ``session``; and for every new
-    ``largest`` event time, the sessions that a row behind the watermark may then find open (``probe`` is 1)."""
+    """The rows that are not behind the watermark, each with the last event of its ``session``; and for every ``largest``
+    event time that a row behind the watermark met, the sessions that it may have found open (``probe`` is 1)."""
     behind = gap_ms + delay_ms - 1
     old = F.col("at") == BEFORE
     closed = F.coalesce("largest", F.lit(0)) - behind
@@ -66,10 +71,10 @@ def located_rows(traced: DataFrame, keys: Sequence[str], gap_ms: int, delay_ms:
     joins_from = F.when(old, F.col("low") - gap_ms).otherwise(F.greatest(F.col("event_ms") - gap_ms, F.col("largest") - behind + 1))
     on_time = traced.filter(F.col("low").isNotNull() & (old | (F.col("event_ms") > closed)))
     points = on_time.withColumns({"probe": F.lit(0), "joins_from": joins_from, "largest": F.lit(None).cast("bigint")})
-    record = traced.filter(F.col("largest").isNull() | (F.col("event_ms") > F.col("largest")))
-    places = F.explode(F.array(F.col("event_ms"), F.col("event_ms") - (behind - 1)))
-    probes = record.select(*keys, "at", "seq", F.col("event_ms").alias("largest"), places.alias("event_ms"))
-    probes = probes.withColumns({"probe": F.lit(1)} | {c: F.lit(None).cast("bigint") for c in ("low", "value", "joins_from")})
+    met = late_rows(traced, gap_ms, delay_ms).select(*keys, "largest").distinct()
+    probes = met.withColumn("event_ms", F.explode(F.array(F.col("largest"), F.col("largest") - (behind - 1))))
+    none = {c: F.lit(None).cast("bigint") for c in ("at", "seq", "low", "value", "joins_from")}
+    probes = probes.withColumns({"probe": F.lit(1)} | none)
 
     # From the latest event back: an event that no later one joins is the last of its session.
     order = ["back", "probe", "at", "seq"]
@@ -99,26 +104,30 @@ def watermark_sessions(traced: DataFrame, located: DataFrame, keys: Sequence[str
     """All sessions of :func:`traced_rows`: the keys, session_start_ms, session_last_ms and sum."""
     session = [*keys, "session"]
     on_time = located.filter("probe = 0")
-    found = on_time.groupBy(*session).agg(F.min(F.struct("at", "seq", "low")).alias("first"), F.min("low").alias("start"))
-    reachable = located.filter("probe = 1 and session is not null").select(*session, "largest").distinct().join(found, session)
-
-    late = traced.filter((F.col("at") != BEFORE) & (F.col("event_ms") <= F.col("largest") - (gap_ms + delay_ms - 1)))
-    late = late.drop("low").join(reachable, [*keys, "largest"]).filter(_after("first")).withColumn("late", F.lit(True))
+    found = on_time.groupBy(*session).agg(F.min("low").alias("start"), F.sum("value").alias("sum"))
+
+    # Only sessions that a row behind the watermark may have found open need to know which of their rows came first.
+    met = located.filter("probe = 1 and session is not null").select(*session, "largest").distinct()
+    own = on_time.join(met.select(session).distinct(), session)
+    begun = own.groupBy(*session).agg(F.min(F.struct("at", "seq", "low")).alias("first"), F.min("low").alias("start")).localCheckpoint()
+    late = late_rows(traced, gap_ms, delay_ms).drop("low").join(met.join(begun, session), [*keys, "largest"])
+    late = late.filter(_after("first")).withColumn("late", F.lit(True)).localCheckpoint()
     near = late.filter(F.col("event_ms") >= F.col("start") - gap_ms)
     # Rows further back count only after a late row has moved the start.
     moved = near.filter(F.col("event_ms") < F.col("start")).groupBy(*session).agg(F.min(F.struct("at", "seq")).alias("moved"))
     far = late.filter(F.col("event_ms") < F.col("start") - gap_ms).join(moved, session).filter(_after("moved"))
     inside = F.col("event_ms") >= F.col("first.low")
-    early = on_time.join(found.filter(F.col("start") < F.col("first.low")), session).filter(F.col("low") < F.col("first.low"))
+    early = own.join(begun.filter(F.col("start") < F.col("first.low")), session).filter(F.col("low") < F.col("first.low"))
     early = early.withColumns({"late": F.lit(False), "value": F.lit(0).cast("bigint")})
 
     columns = [*session, "first", "at", "seq", "late", "event_ms", "value"]
     in_turn = near.filter(~inside).select(columns).unionByName(far.select(columns)).unionByName(early.select(columns))
-    parts = on_time.select(*session, F.col("low").alias("start"), F.col("value").alias("sum"))
-    parts = parts.unionByName(near.filter(inside).select(*session, F.col("event_ms").alias("start"), F.col("value").alias("sum")))
-    parts = parts.unionByName(_taken_in_turn(in_turn, session, gap_ms))
-    sessions = parts.groupBy(*session).agg(F.min("start").alias("session_start_ms"), F.sum("sum").alias("sum"))
-    return sessions.select(*keys, "session_start_ms", F.col("session").alias("session_last_ms"), "sum")
+    added = near.filter(inside).select(*session, F.col("event_ms").alias("start"), F.col("value").alias("sum"))
+    added = added.unionByName(_taken_in_turn(in_turn, session, gap_ms))
+    added = added.groupBy(*session).agg(F.min("start").alias("late_start"), F.sum("sum").alias("late_sum"))
+    start = F.least("start", "late_start").alias("session_start_ms")
+    total = (F.col("sum") + F.coalesce("late_sum", F.lit(0))).alias("sum")
+    return found.join(added, session, "left").select(*keys, start, F.col("session").alias("session_last_ms"), total)
 
 
 def session_rows(sessions: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.errors.exceptions.captured import StreamingQueryException
 from pyspark.sql import functions as F
 
 from keyedflow.sources.tables import SCHEMAS
+from keyedflow.streaming import event_sessions
 from keyedflow.streaming import jobs as J
 from keyedflow.streaming import processors as P
 from keyedflow.streaming.runner import write_batch
@@ -254,6 +255,15 @@ def test_late_rows_move_the_start_of_an_open_session_in_turn(spark, work, by_sen
     assert not os.path.exists(os.path.join(ck, "state"))
 
 
+def test_open_sessions_are_looked_up_only_for_rows_behind_the_watermark(spark):
+    events = [100000, 101000, 130000, 131000, 117000, 160000]
+    rows = spark.createDataFrame([(i, at(i), 1, event, 1) for i, event in enumerate(events)], "seq long, arrived_at timestamp, sensor_id long, event_ms long, value long")
+    known = spark.createDataFrame([], f"sensor_id long, {event_sessions.OPEN_SESSIONS}")
+    traced = event_sessions.traced_rows(rows, known, ["sensor_id"], 60_000)
+    located = event_sessions.located_rows(traced, ["sensor_id"], 10000, 3500, 60_000)
+    assert {r["largest"] for r in located.filter("probe = 1").collect()} == {131000}
+
+
 def test_arrival_sessions_continue_across_runs(spark, work):
     src, out, ck = (os.path.join(work, p) for p in ("in", "out", "ck"))
     first = [(1, at(0), "Jan,a,c,x,1"), (2, at(2000), "Feb,b,c,x,2"), (3, at(9000), "Jan,a,c,x,4")]
