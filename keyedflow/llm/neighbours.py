op8_neighbours: begin each search with the radius the last one needed

Symptom: the neighbour search spent nearly all its time in Python, and its CPU time grew faster than the number of vectors.
Evidence: 2170 CPU seconds a GB, 1994 seconds a GB measured in Python (0.02 GB, 51,282 vectors). In a profile each query counted collisions in all 128 directions about seven times, once for each radius that turned out too small, and copied most vectors to verify them.
Fix: wider windows hold all that narrower ones do, so a query begins with the radius that the one before it needed and leaves out radii below the distance found; most queries count once. Windows are looked up for 64 queries together, vectors are multiplied in place when most are candidates, and only the best are sorted.
Effect: at 0.6 GB of input CPU 226 -> 172 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 10424 -> 3077 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 467 -> 142 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 218 -> 170 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -2,9 +2,10 @@
 
 Vectors are scaled to length one and projected on 128 random directions. Every block of vectors keeps one sorted array
 for each direction. Around a query's own projection a window is laid in each array; a vector that stands in enough of
-the windows is verified with its exact cosine. Windows widen step by step (virtual rehashing) until the k-th best found
-is closer than the radius for which the windows were made, or they cover everything. A vector within the radius is
-missed with a probability under 1%.
+the windows is verified with its exact cosine. The answer comes from the narrowest windows (virtual rehashing) for which the
+k-th best found is closer than the radius they were made for, or they cover everything. A vector within the radius is
+missed with a probability under 1%. Wider windows hold all that narrower ones do, so the search begins with the radius
+that the query before needed, and leaves out all that are less than the distance found.
 
 Vectors that are null or zero, or that hold null or non-finite numbers, take no part. Vectors of different lengths are never
 compared: each length is searched on its own.
@@ -24,8 +25,11 @@ DIRECTIONS = 128
 LEAST_COLLISIONS = int(DIRECTIONS * 0.683 - 2.5 * (DIRECTIONS * 0.683 * 0.317) ** 0.5)
 RADII = [0.05, *(0.5 * 1.2**k for k in range(9))]
 _EDGES = np.array([*(-r for r in RADII), *RADII])
+_SQUARES = np.square(RADII)
 BLOCK = 1 << 15
 QUERY_BLOCK = 20_000
+# Queries whose windows are looked up together.
+LOOKED_UP = 64
 
 
 def usable(vectors: DataFrame, vector: str) -> DataFrame:
@@ -60,29 +64,42 @@ class Block:
         np.less(self._shifted, wide[:, None], out=self._inside)
         return np.add.reduce(self._inside.view(np.uint8), axis=0, dtype=np.uint8)
 
-    def nearest(self, query: np.ndarray, unit: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the k nearest found, nearest first."""
-        centre = unit @ self.directions
-        # The windows of all radii, with one search of each array.
-        edges = centre[:, None] + _EDGES
-        places = np.array([np.searchsorted(a, e) for a, e in zip(self.sorted, edges, strict=True)])
+    def windows(self, units: np.ndarray) -> np.ndarray:
+        """For each query and direction, the places where the windows of all radii begin and end."""
+        edges = (units @ self.directions).T[:, :, None] + _EDGES
+        return np.stack([np.searchsorted(a, e) for a, e in zip(self.sorted, edges, strict=True)], axis=1)
+
+    def nearest(self, places: np.ndarray, unit: np.ndarray, k: int, step: int = 0) -> tuple[np.ndarray, np.ndarray, int]:
+        """Places and cosines of the k nearest found, nearest first, and the step of the radius that gave them.
+
+        ``places`` are the query's windows; any ``step`` to begin with gives the same answer."""
+        last = len(RADII) - 1
         cosines = np.full(len(self.ids), np.nan)
-        near = np.zeros(0, np.int64)
-        for step, radius in enumerate(RADII):
-            last = step == len(RADII) - 1
-            if last:
+
+        def within(step: int) -> tuple[np.ndarray, float]:
+            """The vectors in enough windows, and the squared distance of the k-th best of them."""
+            if step == last:
                 near = np.arange(len(self.ids))
             else:
                 near = np.flatnonzero(self._collisions(places[:, step], places[:, step + len(RADII)]) >= LEAST_COLLISIONS)
                 if len(near) < k:
-                    continue
+                    return near, np.inf
             new = near[np.isnan(cosines[near])]
-            cosines[new] = self.unit[new] @ unit
-            if last or 2 - 2 * np.partition(cosines[near], -k)[-k] <= radius**2:
-                break
-        cosines = cosines[near]
-        best = np.lexsort((self.ids[near], -cosines))[:k]
-        return near[best], cosines[best]
+            # Copying most vectors takes longer than multiplying all where they are.
+            cosines[new] = (self.unit @ unit)[new] if 2 * len(new) > len(self.ids) else self.unit[new] @ unit
+            return near, 2 - 2 * np.partition(cosines[near], -k)[-k] if len(near) >= k else np.inf
+
+        near, distance = within(step)
+        narrowest = int(np.searchsorted(_SQUARES, distance))
+        if narrowest < step:
+            step = narrowest
+            near, distance = within(step)
+        while step < last and distance > _SQUARES[step]:
+            step += 1
+            near, distance = within(step)
+        near = near[2 - 2 * cosines[near] <= distance]
+        best = near[np.lexsort((self.ids[near], -cosines[near]))[:k]]
+        return best, cosines[best], step
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -111,12 +128,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key:
 
             def answers() -> pd.DataFrame:
                 index = Block(np.concatenate([x for x, _ in held]), np.concatenate([x for _, x in held]))
-                out = []
-                for n in range(len(ids)):
-                    near, cosines = index.nearest(rows[n], units[n], k + 1)
-                    same = (index.ids[near] == ids[n]) & (index.rows[near] == rows[n]).all(1)
-                    out.append(pd.DataFrame({"query": n, "query_id": ids[n], "vec_id": index.ids[near], "score": cosines, "own": same}))
-                return pd.concat(out).assign(block=block)
+                found, scores, own, step = [], [], [], 0
+                for first in range(0, len(ids), LOOKED_UP):
+                    for n, places in enumerate(index.windows(units[first : first + LOOKED_UP]), first):
+                        near, cosines, step = index.nearest(places, units[n], k + 1, step)
+                        found.append(index.ids[near])
+                        scores.append(cosines)
+                        own.append((index.ids[near] == ids[n]) & (index.rows[near] == rows[n]).all(1))
+                query = np.repeat(np.arange(len(ids)), [len(x) for x in found])
+                out = {"query": query, "query_id": ids[query], "vec_id": np.concatenate(found), "score": np.concatenate(scores)}
+                return pd.DataFrame(out | {"own": np.concatenate(own), "block": block})
 
             for batch in batches:
                 batch = batch[batch["v"].map(len) == rows.shape[1]]

@@ -271,6 +271,28 @@ def test_neighbours_reach_brute_force_and_skip_unusable_vectors(spark):
     assert hits >= 0.9 * 5 * len(found) and found[0][0][0] == 900
 
 
+def test_search_may_begin_with_any_radius(monkeypatch):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(40, 16))
+    rows = np.repeat(centres, 25, axis=0) + rng.normal(size=(1000, 16)) * np.repeat([0, 0.01, 0.2, 1], 250)[:, None]
+    index = neighbours.Block(np.arange(1000), rows)
+    windows = index.windows(index.unit[::50])
+    counted, count = [], index._collisions
+    monkeypatch.setattr(index, "_collisions", lambda *window: counted.append(1) or count(*window))
+    needed = set()
+    for unit, places in zip(index.unit[::50], windows, strict=True):
+        near, cosines, step = index.nearest(places, unit, 6)
+        needed.add(step)
+        for begin in range(len(neighbours.RADII)):
+            again, same, end = index.nearest(places, unit, 6, begin)
+            assert (again.tolist(), end) == (near.tolist(), step) and same == pytest.approx(cosines, abs=1e-12)
+        counted.clear()
+        index.nearest(places, unit, 6, step)
+        # All directions are counted for the radius needed, and again only if a narrower one could have done.
+        assert len(counted) <= 2
+    assert len(needed) > 2
+
+
 def test_vectors_of_each_length_are_searched_on_their_own(spark):
     rng = np.random.default_rng(2)
     table = [(k, rng.normal(size=3 if k < 4 else 8).tolist()) for k in range(40)]
