profit_running_average_stream_job: look for copies only among invalid lines

Symptom: setting aside the few invalid profit lines shuffled the whole feed a second time and kept every delivery in the stream's state.
Evidence: over 1.4 million lines (0.02 GB) the job wrote 143 MB of shuffle; each run's deduplication stage took in about 466,700 rows to give about 9,200, and the executors' peak was 1872 MB.
Fix: lines are checked first, and copies are looked for only among the invalid ones, so the state grows with these alone.
Effect: at 1 GB of input CPU 1196 -> 1170 s, shuffle 1.58 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.44 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5782 -> 3073 s, shuffle 9.12 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 21.73 -> 20.94 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 922 -> 1074 s, shuffle 1.58 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -108,9 +108,11 @@ def every_nth_job(
 
 
 def profit_quarantine_job(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
-    """Invalid deliveries of the streamed profit feed with their reason, set aside instead of failing."""
-    feed = deduplicated(stream_table(spark, source, "profit_feed"))
-    run_available(_file_sink(profits.quarantine(feed, dedup=False), output), checkpoint)
+    """Invalid deliveries of the streamed profit feed with their reason, set aside instead of failing.
+
+    Copies are looked for among the invalid deliveries only, so the state does not grow with the valid ones."""
+    invalid = profits.quarantine(stream_table(spark, source, "profit_feed"), dedup=False)
+    run_available(_file_sink(deduplicated(invalid), output), checkpoint)
 
 
 def arrival_window_job(spark: SparkSession, source: str, output: str, checkpoint: str, size: str = "2 seconds") -> None:

@@ -48,6 +48,18 @@ def test_running_reduce_continues_across_runs(spark, work):
     }
 
 
+def test_only_invalid_profit_lines_are_remembered_when_set_aside(spark, work):
+    src, out, ck = (os.path.join(work, p) for p in ("in", "out", "ck"))
+    rows = [(1, at(0), "Jan,bat,sport,x,10"), (2, at(500), "Jan,bad"), (2, at(500), "Jan,bad"), (3, at(600), None), (4, at(700), "Feb,pen,office,x,1.5")]
+    land(spark, src, "profit_feed", rows)
+    J.profit_quarantine_job(spark, src, out, ck)
+    land(spark, src, "profit_feed", [rows[1], rows[3], (5, at(800), ""), (6, at(900), "Feb,pen,office,x,7"), (7, None, "Feb"), (7, None, "Feb")])
+    J.profit_quarantine_job(spark, src, out, ck)
+    got = sorted((r.seq, r.line, r.reason) for r in spark.read.parquet(out).collect())
+    assert got == [(2, "Jan,bad", "short"), (3, None, "null"), (4, "Feb,pen,office,x,1.5", "bad_profit"), (5, "", "empty"), (7, "Feb", "short")]
+    assert spark.read.format("statestore").load(ck).count() == 5
+
+
 def test_files_that_land_late_count_once(spark, work):
     src, out, ck = (os.path.join(work, p) for p in ("in", "out", "ck"))
     hour = 3_600_000
